@@ -210,3 +210,44 @@ def rental_current(snapshots: DataFrame, load_day, history: DataFrame | None = N
             "first_seen_dt", F.coalesce("_fs", "first_seen_dt")
         ).drop("_fs")
     return rental_conform(kept), extra
+
+
+# DuckDB SQL stating first-seen dates without numbering runs: a unit's
+# first-seen date on a load is its earliest presence after the latest earlier
+# load that lacked it.
+FIRST_SEEN_HISTORY_SQL = r"""
+WITH kept AS (
+  SELECT * FROM rental_feed
+  WHERE coalesce("type" NOT IN ('Office Space', 'Parking Spot', 'Storage', 'Shared'), true)
+    AND avdate IS DISTINCT FROM 'No Vacancy'
+), valid AS (
+  SELECT *, regexp_extract(link, '([^/]*)$', 1) AS seg FROM kept
+  WHERE id IS NOT NULL AND link IS NOT NULL
+    AND regexp_full_match(regexp_extract(link, '([^/]*)$', 1), '[0-9_]*')
+    AND length(regexp_extract(link, '([^/]*)$', 1)) - length(replace(regexp_extract(link, '([^/]*)$', 1), '_', '')) <= 1
+    AND (price IS NULL OR regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (baths IS NULL OR baths = 'none' OR regexp_full_match(baths, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (bedrooms IS NULL OR regexp_full_match(
+         CASE WHEN replace(bedrooms, ' + Den', '') IN ('bachelor', 'none') THEN '0' ELSE replace(bedrooms, ' + Den', '') END,
+         '[+-]?[0-9]+'))
+    AND (longitude IS NULL OR regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (latitude IS NULL OR regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+), p AS (
+  SELECT DISTINCT
+    CASE WHEN length(seg) - length(replace(seg, '_', '')) = 1 THEN seg ELSE CAST(id AS VARCHAR) || '_0' END AS rfaster_id,
+    scrape_day AS scrape_dt
+  FROM valid
+), loads AS (SELECT DISTINCT scrape_dt FROM p),
+gaps AS (
+  SELECT p.rfaster_id, p.scrape_dt,
+         (SELECT max(l.scrape_dt) FROM loads l
+           WHERE l.scrape_dt < p.scrape_dt
+             AND NOT EXISTS (SELECT 1 FROM p q WHERE q.rfaster_id = p.rfaster_id AND q.scrape_dt = l.scrape_dt)) AS last_gap
+  FROM p
+)
+SELECT g.rfaster_id, g.scrape_dt,
+       (SELECT min(q.scrape_dt) FROM p q
+         WHERE q.rfaster_id = g.rfaster_id AND q.scrape_dt <= g.scrape_dt
+           AND (g.last_gap IS NULL OR q.scrape_dt > g.last_gap)) AS first_seen_dt
+FROM gaps g
+"""

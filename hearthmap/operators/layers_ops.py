@@ -138,3 +138,43 @@ def dissolve_zones(flood_zones: DataFrame, flood_edges: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("shared"), 1)).alias("outline_edges"),
     )
     return parts.join(edges, "period", "left")
+
+
+# DuckDB SQL stating the default 19 x 19 search tiles over the city box.
+STORE_GRID_TILES_SQL = """
+WITH t AS (SELECT n, n // 19 AS i, n % 19 AS j FROM range(361) r(n))
+SELECT CAST(n AS INTEGER) AS tile_no, CAST(i AS INTEGER) AS row_no, CAST(j AS INTEGER) AS col_no,
+       CAST(44.43 AS DOUBLE) - i * ((CAST(44.43 AS DOUBLE) - CAST(44.11 AS DOUBLE)) / 19) AS north,
+       CAST(44.43 AS DOUBLE) - (i + 1) * ((CAST(44.43 AS DOUBLE) - CAST(44.11 AS DOUBLE)) / 19) AS south,
+       CAST(-96.96 AS DOUBLE) - j * ((CAST(-96.96 AS DOUBLE) - CAST(-97.42 AS DOUBLE)) / 19) AS east,
+       CAST(-96.96 AS DOUBLE) - (j + 1) * ((CAST(-96.96 AS DOUBLE) - CAST(-97.42 AS DOUBLE)) / 19) AS west,
+       n IN (SELECT tile_no FROM store_search) AS searched
+FROM t
+"""
+
+# DuckDB SQL stating the largest result count per tile and the cap flag.
+SATURATED_TILES_SQL = """
+SELECT tile_no, CAST(max(n) AS INTEGER) AS n_results, max(n) >= 50 AS saturated
+FROM (
+  SELECT tile_no,
+         CASE WHEN json_valid(body) AND json_type(json_extract(body, '$.results')) = 'ARRAY'
+              THEN json_array_length(json_extract(body, '$.results')) ELSE 0 END AS n
+  FROM store_search
+)
+GROUP BY tile_no
+"""
+
+# DuckDB SQL stating the ways clipped to the city box, with all their nodes.
+CLIP_COMPLETE_WAYS_SQL = """
+WITH pos AS (
+  SELECT way_id, CAST(generate_subscripts(node_ids, 1) - 1 AS INTEGER) AS seq, unnest(node_ids) AS node_id
+  FROM street_ways
+), inside AS (
+  SELECT node_id FROM street_nodes
+  WHERE lon BETWEEN -97.42 AND -96.96 AND lat BETWEEN 44.11 AND 44.43
+), kept AS (
+  SELECT DISTINCT way_id FROM pos WHERE node_id IN (SELECT node_id FROM inside)
+)
+SELECT p.way_id, p.seq, p.node_id, n.lon, n.lat
+FROM pos p JOIN kept k ON p.way_id = k.way_id LEFT JOIN street_nodes n ON p.node_id = n.node_id
+"""

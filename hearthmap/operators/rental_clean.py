@@ -176,3 +176,47 @@ def rental_clean(feed: DataFrame, rental_origin: str) -> tuple[DataFrame, DataFr
 
 def rental_daily_snapshots(feed: DataFrame, rental_origin: str) -> DataFrame:
     return rental_clean(feed, rental_origin)[0]
+
+
+_KEEP_HOUSING_FROM = """
+FROM rental_feed
+WHERE coalesce("type" NOT IN ('Office Space', 'Parking Spot', 'Storage', 'Shared'), true)
+  AND avdate IS DISTINCT FROM 'No Vacancy'
+"""
+
+# DuckDB SQL stating the kept housing records, over a view rental_feed.
+RENTAL_KEEP_HOUSING_SQL = (
+    """
+SELECT scrape_day, page_no, id, link, userId AS user_id, "type" AS listing_type,
+       location AS neighbourhood, title, price, sq_feet, avdate, availability, bedrooms, den,
+       baths, utilities_included, rented, cats, dogs, smoking, lease_term, garage_size,
+       longitude, latitude
+"""
+    + _KEEP_HOUSING_FROM
+)
+
+_RENTAL_REASON = r"""
+CASE
+  WHEN id IS NULL THEN 'null_id'
+  WHEN link IS NULL THEN 'null_link'
+  WHEN NOT regexp_full_match(regexp_extract(link, '([^/]*)$', 1), '[0-9_]*')
+       OR length(regexp_extract(link, '([^/]*)$', 1)) - length(replace(regexp_extract(link, '([^/]*)$', 1), '_', '')) > 1
+       THEN 'bad_link'
+  WHEN price IS NOT NULL AND NOT regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_price'
+  WHEN baths IS NOT NULL AND baths <> 'none' AND NOT regexp_full_match(baths, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_baths'
+  WHEN bedrooms IS NOT NULL AND NOT regexp_full_match(
+       CASE WHEN replace(bedrooms, ' + Den', '') IN ('bachelor', 'none') THEN '0' ELSE replace(bedrooms, ' + Den', '') END,
+       '[+-]?[0-9]+') THEN 'bad_bedrooms'
+  WHEN (longitude IS NOT NULL AND NOT regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    OR (latitude IS NOT NULL AND NOT regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) THEN 'bad_point'
+END
+"""
+
+# DuckDB SQL stating the refused rental records and their first reason.
+RENTAL_REJECTS_SQL = (
+    "SELECT scrape_day, page_no, id, link, reason FROM (SELECT *, "
+    + _RENTAL_REASON
+    + " AS reason "
+    + _KEEP_HOUSING_FROM
+    + ") WHERE reason IS NOT NULL"
+)

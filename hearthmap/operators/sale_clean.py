@@ -205,3 +205,53 @@ def sale_clean(feed: DataFrame, sale_origin: str) -> tuple[DataFrame, DataFrame]
 
 def sale_daily_snapshots(feed: DataFrame, sale_origin: str) -> DataFrame:
     return sale_clean(feed, sale_origin)[0]
+
+
+# DuckDB SQL stating the flattened non-vacant records, over a view sale_feed.
+SALE_FLATTEN_SQL = """
+SELECT Id AS id_text, MlsNumber AS mls_number, PublicRemarks AS listing_description,
+       PostalCode AS postal_code, RelativeDetailsURL AS rel_link,
+       PriceChangeDateUTC AS price_change_text, InsertedDateUTC AS insert_ticks,
+       nullif(Building.StoriesTotal, '') AS stories, Building.Bedrooms AS bedrooms_text,
+       Building.BathroomTotal AS bathrooms, Building.SizeInterior AS size_text,
+       Building."Type" AS listing_type, Building.Ammenities AS amenities,
+       Property.PriceUnformattedValue AS price, Property."Type" AS property_type,
+       Property.OwnershipType AS ownership_type, Property.ParkingType AS parking,
+       Property.ParkingSpaceTotal AS parking_spaces, Property.Address.AddressText AS listing_address,
+       Property.Address.Longitude AS longitude, Property.Address.Latitude AS latitude,
+       Land.SizeTotal AS lot_size, scrape_day AS scrape_dt
+FROM sale_feed
+WHERE Property."Type" IS DISTINCT FROM 'Vacant Land'
+"""
+
+# DuckDB SQL stating the refused records and the first failing check.
+SALE_REJECTS_SQL = r"""
+WITH f AS (
+  SELECT scrape_day, page_key, Id AS id_text, MlsNumber AS mls_number,
+         Property.PriceUnformattedValue AS price, Building.BathroomTotal AS bathrooms,
+         Property.ParkingSpaceTotal AS parking_spaces, Property.Address.Longitude AS longitude,
+         Property.Address.Latitude AS latitude, nullif(Building.StoriesTotal, '') AS stories,
+         InsertedDateUTC AS insert_ticks, Building.SizeInterior AS size_text, Building.Bedrooms AS bedrooms_text
+  FROM sale_feed
+  WHERE Property."Type" IS DISTINCT FROM 'Vacant Land'
+), r AS (
+  SELECT *, CASE
+    WHEN id_text IS NULL THEN 'null_id'
+    WHEN NOT regexp_full_match(id_text, '[+-]?[0-9]+') OR TRY_CAST(id_text AS BIGINT) IS NULL THEN 'bad_id'
+    WHEN mls_number IS NULL THEN 'null_number'
+    WHEN price IS NOT NULL AND NOT regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_price'
+    WHEN bathrooms IS NOT NULL AND NOT regexp_full_match(bathrooms, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_bathrooms'
+    WHEN parking_spaces IS NOT NULL AND NOT regexp_full_match(parking_spaces, '[+-]?[0-9]+') THEN 'bad_parking_spaces'
+    WHEN longitude IS NOT NULL AND NOT regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_longitude'
+    WHEN latitude IS NOT NULL AND NOT regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_latitude'
+    WHEN stories IS NOT NULL AND NOT regexp_full_match(stories, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_stories'
+    WHEN insert_ticks IS NOT NULL AND NOT regexp_full_match(insert_ticks, '[0-9]+') THEN 'bad_inserted'
+    WHEN size_text IS NOT NULL AND NOT regexp_full_match(
+        trim(CASE WHEN contains(size_text, 'm2') THEN replace(size_text, 'm2', '') ELSE replace(size_text, ' sqft', '') END),
+        '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_size'
+    WHEN contains(bedrooms_text, ' + ') AND NOT regexp_full_match(bedrooms_text, '[0-9]+ \+ [0-9]+') THEN 'bad_bedrooms'
+  END AS reason
+  FROM f
+)
+SELECT scrape_day, page_key, id_text AS "Id", reason FROM r WHERE reason IS NOT NULL
+"""

@@ -139,3 +139,33 @@ def bbox_filter(
 
 def day_partition(df: DataFrame, day: dt.date, col: str = "scrape_dt") -> DataFrame:
     return df.where(F.col(col) == F.lit(day))
+
+
+# DuckDB SQL stating pages and records per feed and scrape day.
+SCRAPE_DAYS_SQL = """
+SELECT 'sale' AS feed, scrape_day, count(DISTINCT page_key) AS pages, count(*) AS records
+FROM sale_feed GROUP BY scrape_day
+UNION ALL
+SELECT 'rental' AS feed, scrape_day, count(DISTINCT page_no) AS pages, count(*) AS records
+FROM rental_feed GROUP BY scrape_day
+"""
+
+# DuckDB SQL stating each page's price ceiling and the next page's floor.
+PAGE_PRICE_CEILING_SQL = r"""
+SELECT scrape_day, page_key, records, ceiling, CAST(round_even(ceiling, 0) - 1 AS BIGINT) AS next_floor
+FROM (
+  SELECT scrape_day, page_key, count(*) AS records,
+         max(CASE WHEN regexp_full_match(Property.PriceUnformattedValue, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                  THEN TRY_CAST(Property.PriceUnformattedValue AS DOUBLE) END) AS ceiling
+  FROM sale_feed GROUP BY scrape_day, page_key
+)
+"""
+
+# DuckDB SQL stating the pages landed after a 02:00 cleaning run.
+LATE_PAGES_SQL = """
+SELECT 'sale' AS feed, scrape_day, page_key AS page, count(*) AS late_rows, min(landed_at) AS first_late
+FROM sale_feed WHERE landed_at > scrape_day + INTERVAL 2 HOUR GROUP BY scrape_day, page_key
+UNION ALL
+SELECT 'rental' AS feed, scrape_day, CAST(page_no AS VARCHAR) AS page, count(*) AS late_rows, min(landed_at) AS first_late
+FROM rental_feed WHERE landed_at > scrape_day + INTERVAL 2 HOUR GROUP BY scrape_day, page_no
+"""

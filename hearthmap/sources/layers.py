@@ -153,3 +153,28 @@ def layer_rejects(isochrones: DataFrame, features: DataFrame, search: DataFrame)
         .unionByName(flood_zones_with_rejects(features)[1])
         .unionByName(store_points_with_rejects(search)[1])
     )
+
+
+# DuckDB SQL stating the places as rows (the source writes latitude first).
+PLACES_LOAD_SQL = """
+SELECT place_name,
+       CASE WHEN len(coordinate) >= 2 THEN coordinate[1] END AS latitude,
+       CASE WHEN len(coordinate) >= 2 THEN coordinate[2] END AS longitude,
+       "time" AS clock_time, weekday
+FROM places
+"""
+
+# DuckDB SQL stating one store point per search result, repeats kept.
+STORE_POINTS_SQL = """
+WITH b AS (
+  SELECT tile_no, body FROM store_search
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.results')) = 'ARRAY'
+), e AS (
+  SELECT tile_no, body, unnest(range(CAST(json_array_length(json_extract(body, '$.results')) AS BIGINT))) AS i FROM b
+)
+SELECT tile_no, CAST(i AS INTEGER) AS result_no,
+       json_extract_string(body, '$.results[' || i || '].name') AS name,
+       CAST(json_extract(body, '$.results[' || i || '].geocodes.main.latitude') AS DOUBLE) AS latitude,
+       CAST(json_extract(body, '$.results[' || i || '].geocodes.main.longitude') AS DOUBLE) AS longitude
+FROM e
+"""
