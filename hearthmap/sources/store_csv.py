@@ -1,9 +1,9 @@
-"""Store points as CSV files with a header, read back with an explicit schema.
+r"""Store points as CSV files with a header, read back with an explicit schema.
 
 Options are set on both sides so text survives exactly: whitespace is kept
-(the writer trims by default), quotes are escaped by doubling, NULLs are
-written as empty unquoted fields and read back as NULL, and doubles are
-written in their shortest round-tripping form.
+(the writer trims by default), quotes are escaped by doubling, NULL is
+written as the marker ``\N`` so it stays apart from an empty name (written
+as ``""``), and doubles are written in their shortest round-tripping form.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
     "multiLine": "true",
 }
