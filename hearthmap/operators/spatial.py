@@ -128,7 +128,7 @@ def zone_index(
     limit the index is rebuilt with square longitude cells so the shuffle join
     spreads over many keys, and adaptive execution splits hot cells.
     """
-    edges = materialize(zone_edges(zones, key_cols, shared_within))
+    edges = zone_edges(zones, key_cols, shared_within)
     index = materialize(build_zone_index(edges, key_cols, band_deg, None))
     if _index_bytes(index) <= broadcast_bytes:
         return ZoneIndex(index, band_deg, None, True)

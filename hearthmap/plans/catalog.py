@@ -127,13 +127,42 @@ def layer_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+_LAYER_TABLES = ["places", "isochrones", "flood_features", "store_search"]
+_layer_cache: dict[tuple, EN.Layers] = {}
+
+
+def _layer_files_key(spark: SparkSession, base_dir: str) -> tuple:
+    """Identity of the layer inputs: their files' paths, sizes and times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [spark.sparkContext.applicationId, base_dir]
+    for name in _LAYER_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
+            parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(parts)
+
+
 def layers(spark: SparkSession, base_dir: str) -> EN.Layers:
-    return EN.build_layers(
-        isochrone_zones(spark, base_dir),
-        flood_zones(spark, base_dir),
-        store_points(spark, base_dir),
-        _t(spark, base_dir, "places"),
-    )
+    """Indexes over the location layers, built once per session and layer files.
+
+    The layers are small, fixed-size tables that change rarely, while every
+    enrichment reads them; their indexes are checkpointed, so reusing them
+    across queries of one session is safe for as long as the files are
+    unchanged (the key includes their sizes and modification times).
+    """
+    key = _layer_files_key(spark, base_dir)
+    hit = _layer_cache.get(key)
+    if hit is None:
+        hit = EN.build_layers(
+            isochrone_zones(spark, base_dir),
+            flood_zones(spark, base_dir),
+            store_points(spark, base_dir),
+            _t(spark, base_dir, "places"),
+        )
+        _layer_cache[key] = hit
+    return hit
 
 
 # --- spatial features of current for-sale listings ----------------------------
@@ -141,8 +170,7 @@ def layers(spark: SparkSession, base_dir: str) -> EN.Layers:
 
 def point_in_zone(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
-    idx = EN.zone_lookup(isochrone_zones(spark, base_dir))
-    found = EN.with_inside_zones(cur, idx)
+    found = EN.with_inside_zones(cur, layers(spark, base_dir).zones)
     return found.select("mls_id", F.explode("_inside").alias("z")).select(
         "mls_id", "z.place_name", "z.commute_mode", "z.cutoff_time"
     )
@@ -150,8 +178,8 @@ def point_in_zone(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
 
 def _inside_for_current(spark: SparkSession, base_dir: str, load_day) -> tuple[DataFrame, list[str]]:
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
-    idx = EN.zone_lookup(isochrone_zones(spark, base_dir))
-    return EN.with_inside_zones(cur, idx), C.place_names(_t(spark, base_dir, "places"))
+    lay = layers(spark, base_dir)
+    return EN.with_inside_zones(cur, lay.zones), lay.places
 
 
 def commute_flags(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
@@ -175,14 +203,14 @@ def commute_pivot(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
 
 def flood_risk(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
-    idx = EN.flood_lookup(flood_zones(spark, base_dir))
-    return EN.with_flood_risk(cur, idx).select("mls_id", "flood_risk")
+    return EN.with_flood_risk(cur, layers(spark, base_dir).flood).select("mls_id", "flood_risk")
 
 
 def nearest_store(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
-    idx = EN.SP.store_index(store_points(spark, base_dir))
-    return EN.with_nearest_store(cur, idx).select("mls_id", "grocery_store_name", "m_to_grocery")
+    return EN.with_nearest_store(cur, layers(spark, base_dir).stores).select(
+        "mls_id", "grocery_store_name", "m_to_grocery"
+    )
 
 
 def sale_enriched_wide(spark: SparkSession, base_dir: str, load_day=None, lay: EN.Layers | None = None) -> DataFrame:
@@ -358,8 +386,7 @@ def dissolve_zones(spark: SparkSession, base_dir: str) -> DataFrame:
 def zone_listing_counts(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
     cur = sale_current_table(spark, base_dir, load_day)
     zones = isochrone_zones(spark, base_dir)
-    idx = EN.zone_lookup(zones)
-    pairs = EN.with_inside_zones(cur.select("mls_id", "lon", "lat"), idx).select(
+    pairs = EN.with_inside_zones(cur.select("mls_id", "lon", "lat"), layers(spark, base_dir).zones).select(
         "mls_id", F.explode("_inside").alias("z")
     ).select("mls_id", "z.*")
     return ST.zone_listing_counts(zones, pairs, cur)

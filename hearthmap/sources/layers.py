@@ -30,7 +30,9 @@ def isochrone_zones_with_rejects(isochrones: DataFrame) -> tuple[DataFrame, Data
     """Travel-time areas as one polygon set per (place, mode, cutoff).
 
     Exact repeats count once; a key that still carries two different shapes is
-    left out and reported, since choosing one would be a guess.
+    left out and reported, since choosing one would be a guess. One
+    aggregation per key settles both, and only the kept shape is parsed again
+    for the zone table.
     """
     cand = _zone_candidates(isochrones)
     key_text = F.concat_ws("|", "place_name", "commute_mode", F.col("cutoff_time").cast("string"))
@@ -39,25 +41,21 @@ def isochrone_zones_with_rejects(isochrones: DataFrame) -> tuple[DataFrame, Data
         key_text.alias("source_key"),
         F.when(F.col("shape").isNull(), "null_shape").otherwise("bad_shape").alias("reason"),
     )
-    distinct_ok = cand.where(F.col("parts").isNotNull()).select(*ZONE_KEY, "shape", "parts").dropDuplicates(
-        [*ZONE_KEY, "shape"]
+    ok = cand.where(F.col("parts").isNotNull()).select(*ZONE_KEY, "shape")
+    per_key = ok.groupBy(*ZONE_KEY).agg(F.countDistinct("shape").alias("variants"), F.min("shape").alias("shape"))
+    conflicts = (
+        ok.join(per_key.where(F.col("variants") > 1).select(*ZONE_KEY), ZONE_KEY, "left_semi")
+        .dropDuplicates([*ZONE_KEY, "shape"])
+        .select(F.lit("zones").alias("layer"), key_text.alias("source_key"), F.lit("conflicting_key").alias("reason"))
     )
-    counted = distinct_ok.withColumn(
-        "variants", F.count(F.lit(1)).over(_key_window())
+    zones = (
+        per_key.where(F.col("variants") == 1)
+        .select(*ZONE_KEY, geojson_parts(F.col("shape")).alias("parts"))
+        .select(*ZONE_KEY, "parts", *parts_bbox(F.col("parts")))
     )
-    conflicts = counted.where(F.col("variants") > 1).select(
-        F.lit("zones").alias("layer"), key_text.alias("source_key"), F.lit("conflicting_key").alias("reason")
-    )
-    zones = counted.where(F.col("variants") == 1).select(*ZONE_KEY, "parts", *parts_bbox(F.col("parts")))
     return zones, bad.unionByName(conflicts)
 
 
-def _key_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*ZONE_KEY)
-
-
 def isochrone_zones(isochrones: DataFrame) -> DataFrame:
     return isochrone_zones_with_rejects(isochrones)[0]
 
