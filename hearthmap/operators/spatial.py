@@ -13,7 +13,8 @@ grid keys:
 * Stores are replicated into the 3 x 3 block of grid cells around their own
   cell. A point looks up its cell and takes the nearest candidate when it is
   closer than the edge of the block; otherwise it retries on a coarser grid,
-  and the last level holds every store. The answer is exact at every level.
+  and the last grid's cells are wider than the globe, so its block holds
+  every store. The answer is exact at every level.
 
 Every lookup keeps the point row whole and adds columns, so enriching a
 listing table costs no shuffle of the listings when the index is broadcast.
@@ -205,15 +206,34 @@ def with_union_membership(
 
 @dataclass
 class StoreIndex:
-    levels: list[tuple[float, DataFrame]]  # (cell degrees, cy, cx, stores)
-    everything: DataFrame  # one row: _all = 0, stores
+    levels: list[tuple[float, DataFrame]]  # (cell degrees, table of cy, cx, stores)
+
+
+# A last grid level with cells wider than the globe: every point's 3 x 3
+# block then holds every store, so the level needs no acceptance test.
+WHOLE_GLOBE_DEG = 1000.0
+
+
+def _replicated_cells(pts: DataFrame, size: float) -> DataFrame:
+    store = F.struct("lat", "lon", "name")
+    rep = (
+        pts.withColumn("dy", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+        .withColumn("dx", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+        .select(
+            (F.floor(F.col("lat") / size) + F.col("dy")).alias("cy"),
+            (F.floor(F.col("lon") / size) + F.col("dx")).alias("cx"),
+            store.alias("s"),
+        )
+    )
+    return materialize(rep.groupBy("cy", "cx").agg(F.collect_list("s").alias("stores")))
 
 
 def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELLS) -> StoreIndex:
-    """Grid levels of replicated store lists, plus one all-stores row.
+    """Grid levels of replicated store lists, the last one holding every store.
 
     The store table is counted first: its size is bounded by the search that
-    produced it, and the all-stores level is only built within that bound.
+    produced it, and the levels are only built (and broadcast) within that
+    bound.
     """
     pts = materialize(
         stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -223,21 +243,8 @@ def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELL
     n = pts.count()
     if n > MAX_STORES:
         raise ValueError(f"{n} stores exceed the nearest-store bound of {MAX_STORES}")
-    store = F.struct("lat", "lon", "name")
-    levels = []
-    for size in cells:
-        rep = (
-            pts.withColumn("dy", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-            .withColumn("dx", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-            .select(
-                (F.floor(F.col("lat") / size) + F.col("dy")).alias("cy"),
-                (F.floor(F.col("lon") / size) + F.col("dx")).alias("cx"),
-                store.alias("s"),
-            )
-        )
-        levels.append((size, rep.groupBy("cy", "cx").agg(F.collect_list("s").alias("stores"))))
-    everything = pts.groupBy(F.lit(0).alias("_all")).agg(F.collect_list(store).alias("stores"))
-    return StoreIndex(levels, everything)
+    levels = [(size, _replicated_cells(pts, size)) for size in (*cells, WHOLE_GLOBE_DEG)]
+    return StoreIndex(levels)
 
 
 def _best(stores: Column, py: Column, px: Column) -> Column:
@@ -263,11 +270,13 @@ def _block_radius_m(py: Column, px: Column, size: float) -> Column:
 def with_nearest_store(points: DataFrame, idx: StoreIndex, lon: str, lat: str, name_out: str, dist_out: str) -> DataFrame:
     """Add the nearest store's name and great-circle distance in metres.
 
-    Equal distances go to the smaller name; a NULL point gets NULLs.
+    Equal distances go to the smaller name; a NULL point gets NULLs. Each
+    level looks up only the points the finer levels could not settle.
     """
     px, py = F.col(lon), F.col(lat)
     has_point = px.isNotNull() & py.isNotNull()
     cur = points.withColumn("_best", F.lit(None).cast("struct<d:double,name:string>"))
+    last = len(idx.levels) - 1
     for i, (size, table) in enumerate(idx.levels):
         need = has_point & F.col("_best").isNull()
         cy = F.when(need, F.floor(py / size))
@@ -275,13 +284,7 @@ def with_nearest_store(points: DataFrame, idx: StoreIndex, lon: str, lat: str, n
         t = F.broadcast(table.withColumnRenamed("cy", "_cy").withColumnRenamed("cx", "_cx"))
         cur = cur.withColumn("_cy", cy).withColumn("_cx", cx).join(t, on=["_cy", "_cx"], how="left")
         cand = _best(F.col("stores"), py, px)
-        accept = cand["d"] < _block_radius_m(py, px, size)
+        accept = F.lit(True) if i == last else cand["d"] < _block_radius_m(py, px, size)
         cur = cur.withColumn("_best", F.when(need & F.coalesce(accept, F.lit(False)), cand).otherwise(F.col("_best")))
         cur = cur.drop("_cy", "_cx", "stores")
-    need = has_point & F.col("_best").isNull()
-    t = F.broadcast(idx.everything.withColumnRenamed("_all", "_k"))
-    cur = cur.withColumn("_k", F.when(need, F.lit(0))).join(t, on="_k", how="left")
-    cur = cur.withColumn("_best", F.when(need, _best(F.col("stores"), py, px)).otherwise(F.col("_best")))
-    return cur.withColumn(name_out, F.col("_best.name")).withColumn(dist_out, F.col("_best.d")).drop(
-        "_k", "stores", "_best"
-    )
+    return cur.withColumn(name_out, F.col("_best.name")).withColumn(dist_out, F.col("_best.d")).drop("_best")
