@@ -78,14 +78,14 @@ def travel_requests(places: DataFrame, run_date: dt.date, tz: str) -> DataFrame:
 
     Departure is a week after the run, moved to the next Monday when a
     weekday trip falls on a weekend, or to the next Saturday when a weekend
-    trip falls on a weekday, at the place's clock time in ``tz``.
+    trip falls on a weekday, at the place's clock time in ``tz``. Without a
+    weekday flag the date is not moved and no departure time is given.
     """
     base = F.date_add(F.lit(run_date), 7)
     dow = F.dayofweek(base)  # 1 = Sunday .. 7 = Saturday
     weekend = dow.isin(1, 7)
     depart = (
-        F.when(F.col("weekday").isNull(), F.lit(None))
-        .when(F.col("weekday") & weekend, F.next_day(base, "Mon"))
+        F.when(F.col("weekday") & weekend, F.next_day(base, "Mon"))
         .when(~F.col("weekday") & ~weekend, F.next_day(base, "Sat"))
         .otherwise(base)
     )
@@ -98,7 +98,7 @@ def travel_requests(places: DataFrame, run_date: dt.date, tz: str) -> DataFrame:
         places.select("place_name", "time", "weekday")
         .withColumn("mode", F.explode(modes))
         .withColumn("cutoff_time", F.explode(cutoffs))
-        .withColumn("depart_date", F.when(F.col("weekday").isNotNull(), depart))
+        .withColumn("depart_date", depart)
         .withColumn("depart_local", F.when(F.col("weekday").isNotNull(), local_ntz))
     )
     return out.select(
