@@ -60,13 +60,36 @@ def flag_keys(places: list[str]) -> list[tuple[str, str, int]]:
     return [(p, m, c) for p in places for m in COMMUTE_MODES for c in CUTOFFS]
 
 
+def _mode_label_col(mode: Column) -> Column:
+    return F.lower(F.replace(mode, F.lit(", "), F.lit("_")))
+
+
 def flags_map(inside: Column, places: list[str]) -> Column:
-    """map<flag name, inside?> with every place, commute mode and cutoff."""
+    """map<flag name, inside?> with every place, commute mode and cutoff.
+
+    An all-false map of every flag name is merged by key with a map of the
+    flags the listing's zones set, so each row does one pass over its zones
+    and one over the flag names.
+    """
     keys = flag_keys(places)
-    names = F.array(*[F.lit(flag_name(*k)) for k in keys])
-    texts = F.array(*[F.lit("\u0001".join([k[0], k[1], str(k[2])])) for k in keys])
-    got = inside_key_texts(inside)
-    return F.map_from_arrays(names, F.transform(texts, lambda t: F.array_contains(got, t)))
+    names = [flag_name(*k) for k in keys]
+    all_false = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(False)] * len(names)))
+    flagged = F.filter(
+        inside,
+        lambda z: z["commute_mode"].isin(*COMMUTE_MODES)
+        & z["cutoff_time"].isin(*CUTOFFS)
+        & z["place_name"].isin(*places),
+    )
+    set_names = F.array_distinct(
+        F.transform(
+            flagged,
+            lambda z: F.concat_ws(
+                "_", z["place_name"], _mode_label_col(z["commute_mode"]), z["cutoff_time"].cast("string")
+            ),
+        )
+    )
+    set_map = F.map_from_arrays(set_names, F.transform(set_names, lambda n: F.lit(True)))
+    return F.map_zip_with(all_false, set_map, lambda k, a, b: F.coalesce(b, F.lit(False)))
 
 
 def band_value(inside: Column, place: str, mode: str) -> Column:

@@ -66,7 +66,7 @@ def sale_day_snapshot(spark: SparkSession, base_dir: str, day, sale_origin: str
 
 def sale_current_table(spark: SparkSession, base_dir: str, load_day=None, sale_origin: str = SALE_ORIGIN) -> DataFrame:
     day = load_day or _latest_scrape_day(spark, base_dir, "sale_feed")
-    return materialize(CUR.sale_current(sale_day_snapshot(spark, base_dir, day, sale_origin), day)[0])
+    return CUR.sale_current(sale_day_snapshot(spark, base_dir, day, sale_origin), day)[0]
 
 
 # --- rental cleaning ------------------------------------------------------------
@@ -99,7 +99,7 @@ def rental_current_table(
     feed = _t(spark, base_dir, "rental_feed").where(F.col("scrape_day") <= F.lit(day))
     snaps = RC.rental_daily_snapshots(feed, rental_origin)
     history = CUR.first_seen_history(snaps)
-    return materialize(CUR.rental_current(snaps, day, history)[0])
+    return CUR.rental_current(snaps, day, history)[0]
 
 
 # --- location layers -------------------------------------------------------------

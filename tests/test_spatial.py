@@ -287,3 +287,23 @@ def test_flood_seams_between_touching_parts(spark):
     assert got[4] == "1 in 100 flood risk"
     assert got[5] == "Outside flood map"
     assert got[6] == "1 in 100 flood risk"  # seam end on the outline
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_pivot_maps_agree_with_long_forms(spark, request, folder):
+    from hearthmap.operators import commute as C
+
+    base = request.getfixturevalue(folder)
+    pivot = {r["mls_id"]: r for r in catalog.commute_pivot(spark, base).collect()}
+    flags = catalog.commute_flags(spark, base).collect()
+    bands = catalog.commute_band(spark, base).collect()
+    assert len(flags) == len(pivot) * len(C.flag_keys(sorted({f["place_name"] for f in flags})))
+    for f in flags:
+        name = C.flag_name(f["place_name"], f["commute_mode"], f["cutoff_time"])
+        assert pivot[f["mls_id"]]["flags"][name] == f["inside"]
+    for b in bands:
+        assert pivot[b["mls_id"]]["bands"][C.band_name(b["place_name"], b["commute_mode"])] == b["band"]
+    some_true = any(v for r in pivot.values() for v in r["flags"].values())
+    assert some_true
+    for r in pivot.values():
+        assert len(r["flags"]) == 165 and len(r["bands"]) == 15
