@@ -307,3 +307,25 @@ def test_pivot_maps_agree_with_long_forms(spark, request, folder):
     assert some_true
     for r in pivot.values():
         assert len(r["flags"]) == 165 and len(r["bands"]) == 15
+
+
+def test_cell_split_index_equals_broadcast_index(spark, sf001):
+    """Beyond the broadcast limit the index is split into longitude cells and
+    joined with a shuffle; it must find the same pairs."""
+    cur = catalog.sale_current_table(spark, sf001).selectExpr("mls_id AS id", "lon", "lat")
+    zones = catalog.isochrone_zones(spark, sf001)
+    small = SP.zone_index(zones, L.ZONE_KEY)
+    split = SP.zone_index(zones, L.ZONE_KEY, broadcast_bytes=0)
+    assert small.broadcast and not split.broadcast and split.cell_deg is not None
+
+    def pairs(idx):
+        rows = SP.with_zones_containing(cur, idx, "lon", "lat", "_in").selectExpr("id", "explode(_in) AS z").collect()
+        return {(r["id"], tuple(r["z"])) for r in rows}
+
+    assert pairs(split) == pairs(small)
+    flood = catalog.flood_zones(spark, sf001)
+    f_small = SP.zone_index(flood, ["period", "feature_no"], shared_within=["period"])
+    f_split = SP.zone_index(flood, ["period", "feature_no"], shared_within=["period"], broadcast_bytes=0)
+    a = {r["id"]: r["flood_risk"] for r in EN.with_flood_risk(cur, f_small).collect()}
+    b = {r["id"]: r["flood_risk"] for r in EN.with_flood_risk(cur, f_split).collect()}
+    assert a == b
