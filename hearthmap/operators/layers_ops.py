@@ -35,6 +35,21 @@ def grid_tiles(spark: SparkSession, west: float, east: float, south: float, nort
     )
 
 
+def assign_tiles(points: DataFrame, lon: str, lat: str, west: float, east: float, south: float, north: float, steps: int = 20) -> DataFrame:
+    """Add ``tile_no`` of the grid tile holding each point (NULL outside the box).
+
+    Tiles are numbered as in :func:`grid_tiles`; a point on an inner edge
+    belongs to the tile north and east of it.
+    """
+    n = steps - 1
+    row = F.floor((F.lit(north) - F.col(lat)) / F.lit((north - south) / n))
+    col = F.floor((F.lit(east) - F.col(lon)) / F.lit((east - west) / n))
+    row = F.least(row, F.lit(n - 1))
+    col = F.least(col, F.lit(n - 1))
+    inside = F.col(lon).between(west, east) & F.col(lat).between(south, north)
+    return points.withColumn("tile_no", F.when(inside, (row * n + col).cast("int")))
+
+
 def store_grid_tiles(
     spark: SparkSession, search: DataFrame, west: float, east: float, south: float, north: float, steps: int = 20
 ) -> DataFrame:
@@ -73,7 +88,7 @@ def clip_complete_ways(nodes: DataFrame, ways: DataFrame, west: float, east: flo
     )
 
 
-def travel_requests(places: DataFrame, run_date: dt.date, tz: str) -> DataFrame:
+def travel_requests(places: DataFrame, run_date: dt.date, tz: str, modes: list[str] | None = None) -> DataFrame:
     """Travel-time areas to request: place x mode x cutoff, with departure time.
 
     Departure is a week after the run, moved to the next Monday when a
@@ -92,7 +107,7 @@ def travel_requests(places: DataFrame, run_date: dt.date, tz: str) -> DataFrame:
     clock = F.upper(F.regexp_replace(F.col("time"), r"\s+", ""))
     local = F.try_to_timestamp(F.concat(F.col("depart_date").cast("string"), F.lit(" "), clock), F.lit("yyyy-MM-dd h:mma"))
     local_ntz = local.cast("timestamp_ntz")
-    modes = F.array(*[F.lit(m) for m in REQUEST_MODES])
+    modes = F.array(*[F.lit(m) for m in (modes or REQUEST_MODES)])
     cutoffs = F.array(*[F.lit(c) for c in CUTOFFS])
     out = (
         places.select("place_name", "time", "weekday")

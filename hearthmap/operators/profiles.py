@@ -211,3 +211,27 @@ def newest(ranked: DataFrame, profile: Profile) -> DataFrame:
         key = "rfaster_id"
     top = r.agg(F.max("recency").alias("_top"))
     return r.join(F.broadcast(top), F.col("recency") == F.col("_top")).select(key, "recency")
+
+
+def view_name(profile: Profile) -> str:
+    return f"candidates_{profile.name}"
+
+
+def register_profile_views(wide_sale: DataFrame | None, wide_rental: DataFrame | None) -> list[str]:
+    """Register every saved search as a temporary view named after it.
+
+    A requestor's matches are then ``spark.table("candidates_<name>")``, with
+    ``position`` giving the newest-first order.
+    """
+    names = []
+    for p in SALE_PROFILES + RENTAL_PROFILES:
+        wide = wide_sale if p.feed == "sale" else wide_rental
+        if wide is None:
+            continue
+        run_profile(wide, p).createOrReplaceTempView(view_name(p))
+        names.append(view_name(p))
+    return names
+
+
+def read_profile_view(spark, profile_name: str) -> DataFrame:
+    return spark.table(f"candidates_{profile_name}")

@@ -195,3 +195,31 @@ def test_first_seen_gaps(spark):
     assert [h2[("u", x)] for x in (d[0], d[1], d[3])] == [d[0], d[0], d[0]]
     resets = CUR.first_seen_resets(CUR.first_seen_history(snaps)).collect()
     assert [(r["rfaster_id"], r["scrape_dt"], r["previous_load"], r["missed_loads"]) for r in resets] == [("u", d[3], d[1], 1)]
+
+
+def test_tile_assignment_matches_tile_corners(spark):
+    from hearthmap.operators.layers_ops import assign_tiles, grid_tiles
+
+    box = (-97.42, -96.96, 44.11, 44.43)
+    tiles = {r["tile_no"]: r for r in grid_tiles(spark, *box).collect()}
+    # made-up points: tile centres, a box corner and a point outside
+    pts = [(t, (r["east"] + r["west"]) / 2, (r["north"] + r["south"]) / 2) for t, r in tiles.items()]
+    pts += [(1000, -97.42, 44.11), (1001, -90.0, 44.2)]
+    df = spark.createDataFrame(pts, "id int, lon double, lat double")
+    got = {r["id"]: r["tile_no"] for r in assign_tiles(df, "lon", "lat", *box).collect()}
+    for t in tiles:
+        assert got[t] == t
+    assert got[1000] == 360 and got[1001] is None
+
+
+def test_profile_views_are_registered(spark, sf0001):
+    from hearthmap.operators import profiles as PR
+    from hearthmap.plans import catalog
+
+    lay = catalog.layers(spark, sf0001)
+    names = PR.register_profile_views(
+        catalog.sale_enriched_wide(spark, sf0001, lay=lay), catalog.rental_enriched_wide(spark, sf0001, lay=lay)
+    )
+    assert names == ["candidates_commuter", "candidates_compact", "candidates_large", "candidates_rental"]
+    got = {r["mls_id"] for r in PR.read_profile_view(spark, "commuter").collect()}
+    assert got == {r["mls_id"] for r in catalog.profile_sale_commuter(spark, sf0001).collect()}
