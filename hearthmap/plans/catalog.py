@@ -365,7 +365,7 @@ def saturated_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return LO.saturated_tiles(_t(spark, base_dir, "store_search"))
 
 
-# The zone the reference's departure times are written in.
+# Time zone the departure times are written in.
 TRAVEL_TZ = "America/Edmonton"
 
 
