@@ -90,6 +90,58 @@ def one_row_per_id(day_rows: DataFrame, id_col: str) -> tuple[DataFrame, DataFra
     return kept, extra
 
 
+def one_row_per_id_per_day(rows: DataFrame, id_col: str, day_col: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`one_row_per_id` for several days at once: one row per (id, day)."""
+    others = [c for c in rows.columns if c not in (id_col, day_col)]
+    row = F.struct(*others)
+    picked = rows.groupBy(id_col, day_col).agg(F.min(row).alias("_keep"), F.count(F.lit(1)).alias("_n"))
+    kept = picked.select(id_col, day_col, "_keep.*").select(*rows.columns)
+    repeated = picked.where(F.col("_n") > 1).select(id_col, day_col, "_keep")
+    extra = (
+        rows.join(repeated, on=[id_col, day_col], how="inner")
+        .where(~row.eqNullSafe(F.col("_keep")))
+        .drop("_keep")
+        .withColumn("reason", F.lit("repeated_id"))
+    )
+    return kept, extra
+
+
+def carry_first_seen_over_loads(kept: DataFrame, previous: DataFrame | None, loads: list) -> DataFrame:
+    """First-seen dates for rows of consecutive ``loads`` (in order), carried
+    from ``previous``, the current table of the load just before them.
+
+    The previous table is load 0; a unit's run of consecutive loads that
+    reaches back to load 0 keeps the carried date, any other run starts at
+    its first load. ``loads`` is a short list of days, numbered in place.
+    """
+    order = F.array(*[F.lit(d) for d in loads])
+    cur = kept.withColumn("_load", F.array_position(order, F.col("scrape_dt")).cast("int")).withColumn(
+        "_seed", F.lit(None).cast("date")
+    )
+    marks = cur.select("rfaster_id", "_load", "_seed")
+    if previous is not None:
+        marks = marks.unionByName(
+            previous.select("rfaster_id", F.lit(0).alias("_load"), F.col("first_seen_dt").alias("_seed"))
+        )
+    by_unit = Window.partitionBy("rfaster_id").orderBy("_load")
+    runs = marks.withColumn("_run", F.col("_load") - F.row_number().over(by_unit))
+    in_run = Window.partitionBy("rfaster_id", "_run")
+    runs = runs.withColumn("_carried", F.max("_seed").over(in_run)).withColumn(
+        "_start", F.min("_load").over(in_run)
+    ).where(F.col("_load") > 0)
+    start_day = F.get(order, F.col("_start") - 1)
+    dated = runs.select(
+        "rfaster_id",
+        "_load",
+        F.when(F.col("_start") == 0, F.col("_carried")).otherwise(start_day).alias("_first"),
+    )
+    return (
+        cur.join(dated, ["rfaster_id", "_load"], "left")
+        .withColumn("first_seen_dt", F.col("_first"))
+        .drop("_load", "_seed", "_first")
+    )
+
+
 def point_columns(lon: Column, lat: Column) -> list[Column]:
     both = lon.isNotNull() & lat.isNotNull()
     return [F.when(both, lon).alias("lon"), F.when(both, lat).alias("lat")]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hearthmap.operators import current as CUR
 from hearthmap.operators import rental_clean as RC
 from hearthmap.operators import sale_clean as SC
+from hearthmap.session import materialize
 from hearthmap.sources import versioned as V
 from hearthmap.sources.schemas import RENTAL_FEED, SALE_FEED
 from hearthmap.streaming.day_loads import run_day_stream
@@ -53,23 +54,31 @@ def sale_snapshot_stream(
     return snaps, loader.late_counts()
 
 
-def load_rental_day(spark: SparkSession, work_root: str, day: dt.date) -> None:
-    """Replace the current rental table with ``day``'s load, carrying first-seen.
+def load_rental_days(spark: SparkSession, work_root: str, days: list[dt.date]) -> None:
+    """Load consecutive rental days into the current table, one version per day.
 
-    Skipped when the committed version already holds this day or a later one,
-    so a replayed batch does not load a day twice.
+    All days of a batch are settled in one distributed pass: one row per unit
+    and day is kept, and first-seen dates run over the previous load's table
+    (load 0) and the new loads with the gaps-and-islands rule, so a unit
+    present since before the batch keeps its carried date. Days the committed
+    table already holds are skipped, so a replayed batch loads nothing twice.
     """
     root = f"{work_root}/current/rental"
     last = V.latest_commit(spark, root)
-    prev = None
-    if last is not None:
-        if dt.date.fromisoformat(last["note"]) >= day:
-            return
-        prev = spark.read.parquet(last["path"])
-    rows = spark.read.parquet(f"{work_root}/snapshots/rental").where(F.col("scrape_dt") == F.lit(day))
-    kept, extra = CUR.one_row_per_id(rows, "rfaster_id")
+    done = dt.date.fromisoformat(last["note"]) if last is not None else None
+    todo = [d for d in sorted(days) if done is None or d > done]
+    if not todo:
+        return
+    prev = spark.read.parquet(last["path"]) if last is not None else None
+    rows = spark.read.parquet(f"{work_root}/snapshots/rental").where(F.col("scrape_dt").isin(todo))
+    kept, extra = CUR.one_row_per_id_per_day(rows, "rfaster_id", "scrape_dt")
     extra.write.mode("append").parquet(f"{work_root}/quarantine/rental_repeated_ids")
-    V.write_version(CUR.rental_conform(CUR.carry_first_seen(kept, prev)), root, note=str(day))
+    dated = materialize(CUR.carry_first_seen_over_loads(kept, prev, todo))
+    version = int(last["version"]) if last is not None else 0
+    for d in todo:
+        version += 1
+        day_rows = dated.where(F.col("scrape_dt") == F.lit(d))
+        V.write_version(CUR.rental_conform(day_rows), root, note=str(d), version=version)
 
 
 def rental_first_seen_stream(
@@ -80,8 +89,7 @@ def rental_first_seen_stream(
     def on_complete(rows: DataFrame, days: list[dt.date]) -> None:
         snapshot, quarantine = RC.rental_clean(rows, rental_origin)
         _write_days(snapshot, quarantine, work_root, "rental")
-        for day in days:
-            load_rental_day(spark, work_root, day)
+        load_rental_days(spark, work_root, days)
 
     loader = run_day_stream(spark, source_dir, RENTAL_FEED, f"{work_root}/stream/rental", on_complete, files_per_batch)
     current = V.read_current(spark, f"{work_root}/current/rental")
