@@ -142,6 +142,13 @@ def carry_first_seen_over_loads(kept: DataFrame, previous: DataFrame | None, loa
     )
 
 
+def assert_unique(df: DataFrame, key: str) -> None:
+    """Raise when ``key`` repeats in ``df`` (one small aggregate job)."""
+    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
+    if dup:
+        raise ValueError(f"{key} {dup[0][key]!r} occurs {dup[0]['n']} times; refusing to publish")
+
+
 def point_columns(lon: Column, lat: Column) -> list[Column]:
     both = lon.isNotNull() & lat.isNotNull()
     return [F.when(both, lon).alias("lon"), F.when(both, lat).alias("lat")]

@@ -21,6 +21,7 @@ from hearthmap.operators import profiles as PR
 from hearthmap.operators import rental_clean as RC
 from hearthmap.operators import report as RP
 from hearthmap.operators import sale_clean as SC
+from hearthmap.session import materialize
 from hearthmap.sources import layers as L
 from hearthmap.sources import pages as PG
 from hearthmap.sources import store_csv as CSV
@@ -293,6 +294,8 @@ def daily_refresh(
         profiles = PR.RENTAL_PROFILES
 
     extra.write.mode("append").parquet(f"{work_root}/quarantine/{feed}_repeated_ids")
+    current = materialize(current)
+    CUR.assert_unique(current, "mls_id" if feed == "sale" else "rfaster_id")
     current = V.write_version(current, f"{work_root}/current/{feed}", note=str(load_day))
     wide = refresh_wide(current, lay, work_root, feed)
     rows, reports = profile_outputs(wide, profiles)
