@@ -206,7 +206,8 @@ def with_union_membership(
 
 @dataclass
 class StoreIndex:
-    levels: list[tuple[float, DataFrame]]  # (cell degrees, table of cy, cx, stores)
+    sizes: list[float]  # cell degrees per level, finest first
+    table: DataFrame  # level, cy, cx, stores
 
 
 # A last grid level with cells wider than the globe: every point's 3 x 3
@@ -214,26 +215,13 @@ class StoreIndex:
 WHOLE_GLOBE_DEG = 1000.0
 
 
-def _replicated_cells(pts: DataFrame, size: float) -> DataFrame:
-    store = F.struct("lat", "lon", "name")
-    rep = (
-        pts.withColumn("dy", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-        .withColumn("dx", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-        .select(
-            (F.floor(F.col("lat") / size) + F.col("dy")).alias("cy"),
-            (F.floor(F.col("lon") / size) + F.col("dx")).alias("cx"),
-            store.alias("s"),
-        )
-    )
-    return materialize(rep.groupBy("cy", "cx").agg(F.collect_list("s").alias("stores")))
-
-
 def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELLS) -> StoreIndex:
-    """Grid levels of replicated store lists, the last one holding every store.
+    """Grid levels of replicated store lists in one table, the last level
+    holding every store.
 
     The store table is counted first: its size is bounded by the search that
     produced it, and the levels are only built (and broadcast) within that
-    bound.
+    bound. All levels are built by one aggregation and stored once.
     """
     pts = materialize(
         stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -243,8 +231,22 @@ def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELL
     n = pts.count()
     if n > MAX_STORES:
         raise ValueError(f"{n} stores exceed the nearest-store bound of {MAX_STORES}")
-    levels = [(size, _replicated_cells(pts, size)) for size in (*cells, WHOLE_GLOBE_DEG)]
-    return StoreIndex(levels)
+    sizes = [*cells, WHOLE_GLOBE_DEG]
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(sz).alias("size")) for i, sz in enumerate(sizes)])
+    offsets = F.sequence(F.lit(-1), F.lit(1))
+    rep = (
+        pts.withColumn("g", F.explode(levels))
+        .withColumn("dy", F.explode(offsets))
+        .withColumn("dx", F.explode(offsets))
+        .select(
+            F.col("g.level").alias("level"),
+            (F.floor(F.col("lat") / F.col("g.size")) + F.col("dy")).alias("cy"),
+            (F.floor(F.col("lon") / F.col("g.size")) + F.col("dx")).alias("cx"),
+            F.struct("lat", "lon", "name").alias("s"),
+        )
+    )
+    table = materialize(rep.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("stores")))
+    return StoreIndex(sizes, table)
 
 
 def _best(stores: Column, py: Column, px: Column) -> Column:
@@ -276,12 +278,13 @@ def with_nearest_store(points: DataFrame, idx: StoreIndex, lon: str, lat: str, n
     px, py = F.col(lon), F.col(lat)
     has_point = px.isNotNull() & py.isNotNull()
     cur = points.withColumn("_best", F.lit(None).cast("struct<d:double,name:string>"))
-    last = len(idx.levels) - 1
-    for i, (size, table) in enumerate(idx.levels):
+    last = len(idx.sizes) - 1
+    for i, size in enumerate(idx.sizes):
         need = has_point & F.col("_best").isNull()
         cy = F.when(need, F.floor(py / size))
         cx = F.when(need, F.floor(px / size))
-        t = F.broadcast(table.withColumnRenamed("cy", "_cy").withColumnRenamed("cx", "_cx"))
+        level = idx.table.where(F.col("level") == i).select(F.col("cy").alias("_cy"), F.col("cx").alias("_cx"), "stores")
+        t = F.broadcast(level)
         cur = cur.withColumn("_cy", cy).withColumn("_cx", cx).join(t, on=["_cy", "_cx"], how="left")
         cand = _best(F.col("stores"), py, px)
         accept = F.lit(True) if i == last else cand["d"] < _block_radius_m(py, px, size)
