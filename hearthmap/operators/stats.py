@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.functions import parsing as P
@@ -137,6 +137,35 @@ def bbox_filter(
     return current.where(cond).select("mls_id", "price", "listing_type", "lon", "lat")
 
 
+def price_drops(snapshots: DataFrame) -> DataFrame:
+    """For-sale price cuts between consecutive days a listing was seen.
+
+    A listing's price on a day is the lowest price it was seen at that day
+    (days without a price are skipped). One row per listing and day whose
+    price is below the listing's price on its previous priced day. The window
+    is partitioned by listing, which holds at most one row per day after the
+    per-day aggregation.
+    """
+    daily = snapshots.groupBy("mls_id", "scrape_dt").agg(F.min("price").alias("price"))
+    by_listing = Window.partitionBy("mls_id").orderBy("scrape_dt")
+    seen = daily.where(F.col("price").isNotNull()).select(
+        "mls_id",
+        "scrape_dt",
+        "price",
+        F.lag("scrape_dt").over(by_listing).alias("previous_day"),
+        F.lag("price").over(by_listing).alias("previous_price"),
+    )
+    return seen.where(F.col("price") < F.col("previous_price")).select(
+        "mls_id",
+        "scrape_dt",
+        "previous_day",
+        "previous_price",
+        "price",
+        (F.col("previous_price") - F.col("price")).alias("drop"),
+        F.round((F.col("previous_price") - F.col("price")) / F.col("previous_price") * 100, 2).alias("drop_pct"),
+    )
+
+
 def day_partition(df: DataFrame, day: dt.date, col: str = "scrape_dt") -> DataFrame:
     return df.where(F.col(col) == F.lit(day))
 

@@ -422,6 +422,10 @@ def sale_duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.sale_duplicate_counts(feed, rejects, snap)
 
 
+def price_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.price_drops(sale_daily_snapshots(spark, base_dir))
+
+
 # --- jobs that write, run in a fresh folder under the shared checkpoint folder ---
 
 

@@ -141,3 +141,26 @@ def test_daily_refresh_is_idempotent(spark, sf0001):
     assert a == b
     want = _bag(catalog.all_profile_matches(spark, sf0001).where(F.col("profile") == "rental"))
     assert a == want
+
+
+def test_price_drops_match_a_plain_scan(spark, sf001):
+    snaps = catalog.sale_daily_snapshots(spark, sf001).select("mls_id", "scrape_dt", "price").collect()
+    per_day = {}
+    for r in snaps:
+        key = (r["mls_id"], r["scrape_dt"])
+        if key not in per_day or (r["price"] is not None and (per_day[key] is None or r["price"] < per_day[key])):
+            per_day[key] = r["price"] if key not in per_day else min(x for x in (per_day[key], r["price"]) if x is not None)
+    want = set()
+    by_id = {}
+    for (i, d), p in sorted(per_day.items(), key=lambda kv: (kv[0][0], kv[0][1])):
+        if p is None:
+            continue
+        prev = by_id.get(i)
+        if prev is not None and p < prev[1]:
+            want.add((i, d, prev[0], prev[1], p))
+        by_id[i] = (d, p)
+    got = {
+        (r["mls_id"], r["scrape_dt"], r["previous_day"], r["previous_price"], r["price"])
+        for r in catalog.price_drops(spark, sf001).collect()
+    }
+    assert got == want
