@@ -166,6 +166,26 @@ def price_drops(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def rental_supply(day_snapshot: DataFrame, current: DataFrame, recent_days: int = 7) -> DataFrame:
+    """Rental supply per neighbourhood on a load day.
+
+    Units come from the current rental table; their neighbourhood from the
+    day's snapshot (a unit listed under several neighbourhoods that day counts
+    under the smallest name). Per neighbourhood: units, the approximate
+    median price (a mergeable quantile sketch, so a neighbourhood holding most
+    units never gathers its prices in one task), and the share of units first
+    seen within the last ``recent_days`` days.
+    """
+    hood = day_snapshot.groupBy("rfaster_id").agg(F.min("neighbourhood").alias("neighbourhood"))
+    units = current.join(hood, "rfaster_id", "left")
+    recent = F.col("first_seen_dt") > F.date_sub(F.col("scrape_dt"), recent_days)
+    return units.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.percentile_approx("price", 0.5, 10000).alias("median_price_approx"),
+        F.round(F.avg(F.when(recent, 1.0).otherwise(0.0)), 4).alias("share_new"),
+    )
+
+
 def day_partition(df: DataFrame, day: dt.date, col: str = "scrape_dt") -> DataFrame:
     return df.where(F.col(col) == F.lit(day))
 

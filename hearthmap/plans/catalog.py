@@ -426,6 +426,14 @@ def price_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.price_drops(sale_daily_snapshots(spark, base_dir))
 
 
+def rental_supply(spark: SparkSession, base_dir: str, load_day=None, recent_days: int = 7) -> DataFrame:
+    day = load_day or _latest_scrape_day(spark, base_dir, "rental_feed")
+    snap = RC.rental_daily_snapshots(
+        _t(spark, base_dir, "rental_feed").where(F.col("scrape_day") == F.lit(day)), RENTAL_ORIGIN
+    )
+    return ST.rental_supply(snap, rental_current_table(spark, base_dir, day), recent_days)
+
+
 # --- jobs that write, run in a fresh folder under the shared checkpoint folder ---
 
 

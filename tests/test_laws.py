@@ -164,3 +164,11 @@ def test_price_drops_match_a_plain_scan(spark, sf001):
         for r in catalog.price_drops(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_rental_supply_counts_every_current_unit(spark, odd):
+    cur = catalog.rental_current_table(spark, odd)
+    supply = catalog.rental_supply(spark, odd).collect()
+    assert sum(r["units"] for r in supply) == cur.count()
+    for r in supply:
+        assert 0.0 <= r["share_new"] <= 1.0
