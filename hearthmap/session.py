@@ -7,6 +7,7 @@ executors and survives the loss of any one of them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "heart
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not fall back to a folder
-    that only one machine can see.
+    Raises when a cluster session names none: a job must not fall back to a
+    folder that only one machine can see. A local-mode session runs on one
+    machine, so there a fresh scratch folder is named when none is set.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jdir.get() if jdir.isDefined() else None
+    d = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return d.rstrip("/")
@@ -54,13 +53,20 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the context's checkpoint folder at ``spark.checkpoint.dir`` if only
-    the session setting names it; return the folder, or None when unset."""
+    """The context's checkpoint folder, pointed at ``spark.checkpoint.dir`` if
+    only the session setting names it.
+
+    When neither names one: a local-mode session gets a fresh scratch folder
+    (one machine, so it is shared by every task); a cluster session gets
+    None.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="run-")
     if d:
         sc.setCheckpointDir(d)
         return sc.getCheckpointDir()
