@@ -220,3 +220,61 @@ RENTAL_REJECTS_SQL = (
     + _KEEP_HOUSING_FROM
     + ") WHERE reason IS NOT NULL"
 )
+
+
+# DuckDB SQL stating the rental day snapshots with the default site origin:
+# kept housing records that pass every check, parsed, with no de-duplication.
+RENTAL_DAILY_SNAPSHOTS_SQL = (
+    r"""
+WITH valid AS (
+  SELECT *, regexp_extract(link, '([^/]*)$', 1) AS seg,
+         regexp_replace(sq_feet, '[A-Za-z ~.<>,]', '', 'g') AS sq_digits,
+         lower(regexp_extract(availability, '^([A-Za-z]+) ([0-9]{1,2})$', 1)) AS av_month,
+         TRY_CAST(regexp_extract(availability, '^([A-Za-z]+) ([0-9]{1,2})$', 2) AS INTEGER) AS av_day
+  FROM (SELECT *, """
+    + _RENTAL_REASON
+    + r""" AS reason """
+    + _KEEP_HOUSING_FROM
+    + r""")
+  WHERE reason IS NULL
+), dated AS (
+  SELECT *,
+    list_position(['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august',
+                   'september', 'october', 'november', 'december'], av_month) AS av_m
+  FROM valid
+), typed AS (
+  SELECT *,
+    CASE WHEN av_m IS NOT NULL AND av_day BETWEEN 1 AND [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][av_m]
+         THEN make_date(year(scrape_day), av_m, av_day) END AS av_this
+  FROM dated
+)
+SELECT
+  CASE WHEN length(seg) - length(replace(seg, '_', '')) = 1 THEN seg ELSE CAST(id AS VARCHAR) || '_0' END AS rfaster_id,
+  'https://www.rentfaster.ca' || link AS link,
+  userId AS user_id, "type" AS listing_type, location AS neighbourhood, title,
+  CAST(price AS DOUBLE) AS price,
+  CASE WHEN NOT contains(lower(sq_feet), 'plus') AND regexp_full_match(sq_digits, '[0-9]+') AND sq_digits <> '0'
+       THEN TRY_CAST(sq_digits AS BIGINT) END AS sq_feet,
+  sq_feet AS raw_sq_feet,
+  availability,
+  CASE WHEN availability = 'Immediate' THEN scrape_day
+       WHEN av_this IS NULL THEN NULL
+       WHEN av_this >= scrape_day THEN av_this
+       ELSE make_date(year(scrape_day) + 1, av_m, av_day) END AS avdate,
+  CAST(CASE WHEN replace(bedrooms, ' + Den', '') IN ('bachelor', 'none') THEN '0'
+            ELSE replace(bedrooms, ' + Den', '') END AS INTEGER) AS bedrooms,
+  CASE WHEN contains(bedrooms, ' + Den') THEN true WHEN den = 'Yes' THEN true WHEN den IN ('No', '') THEN false END AS den,
+  CASE WHEN baths = 'none' THEN NULL ELSE CAST(baths AS DOUBLE) END AS baths,
+  coalesce(contains(utilities_included, 'Electricity'), false) AS electricity,
+  coalesce(contains(utilities_included, 'Water'), false) AS water,
+  coalesce(contains(utilities_included, 'Heat'), false) AS heat,
+  coalesce(contains(utilities_included, 'Internet'), false) AS internet,
+  coalesce(contains(utilities_included, 'Cable'), false) AS cable,
+  coalesce(contains(utilities_included, 'See Full Description'), false) AS util_check_listing,
+  rented IS DISTINCT FROM 'Not-Rented' AS rented,
+  cats, dogs, smoking, lease_term, garage_size,
+  CAST(longitude AS DOUBLE) AS longitude, CAST(latitude AS DOUBLE) AS latitude,
+  scrape_day AS scrape_dt, scrape_day AS first_seen_dt
+FROM typed
+"""
+)

@@ -255,3 +255,65 @@ WITH f AS (
 )
 SELECT scrape_day, page_key, id_text AS "Id", reason FROM r WHERE reason IS NOT NULL
 """
+
+
+# DuckDB SQL stating the day snapshots: valid non-vacant records parsed to
+# typed columns, one row per distinct record and day, with the default site
+# origin of the listing links.
+SALE_DAILY_SNAPSHOTS_SQL = r"""
+WITH f AS (
+  SELECT Id AS id_text, MlsNumber AS mls_number, PublicRemarks AS listing_description,
+         PostalCode AS postal_code, RelativeDetailsURL AS rel_link,
+         PriceChangeDateUTC AS price_change_text, InsertedDateUTC AS insert_ticks,
+         nullif(Building.StoriesTotal, '') AS stories, Building.Bedrooms AS bedrooms_text,
+         Building.BathroomTotal AS bathrooms, Building.SizeInterior AS size_text,
+         Building."Type" AS listing_type, Building.Ammenities AS amenities,
+         Property.PriceUnformattedValue AS price, Property."Type" AS property_type,
+         Property.OwnershipType AS ownership_type, Property.ParkingType AS parking,
+         Property.ParkingSpaceTotal AS parking_spaces, Property.Address.AddressText AS listing_address,
+         Property.Address.Longitude AS longitude, Property.Address.Latitude AS latitude,
+         Land.SizeTotal AS lot_size, scrape_day AS scrape_dt
+  FROM sale_feed
+  WHERE Property."Type" IS DISTINCT FROM 'Vacant Land'
+), valid AS (
+  SELECT * FROM f
+  WHERE id_text IS NOT NULL AND regexp_full_match(id_text, '[+-]?[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL
+    AND mls_number IS NOT NULL
+    AND (price IS NULL OR regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (bathrooms IS NULL OR regexp_full_match(bathrooms, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (parking_spaces IS NULL OR regexp_full_match(parking_spaces, '[+-]?[0-9]+'))
+    AND (longitude IS NULL OR regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (latitude IS NULL OR regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (stories IS NULL OR regexp_full_match(stories, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (insert_ticks IS NULL OR regexp_full_match(insert_ticks, '[0-9]+'))
+    AND (size_text IS NULL OR regexp_full_match(
+        trim(CASE WHEN contains(size_text, 'm2') THEN replace(size_text, 'm2', '') ELSE replace(size_text, ' sqft', '') END),
+        '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND NOT coalesce(contains(bedrooms_text, ' + ') AND NOT regexp_full_match(bedrooms_text, '[0-9]+ \+ [0-9]+'), false)
+)
+SELECT DISTINCT
+  CAST(id_text AS BIGINT) AS mls_id, mls_number, listing_description, postal_code,
+  'https://www.realtor.ca' || rel_link AS link,
+  try_strptime(regexp_replace(price_change_text, '\s*[AaPp][Mm]\s*$', ''), '%Y-%m-%d %-H:%M:%S') AS price_change_dt,
+  make_timestamp(CAST(insert_ticks AS BIGINT) // 10 - 62135596800000000) AS mls_insert_dt,
+  CAST(stories AS DOUBLE) AS stories,
+  CASE WHEN bedrooms_text IS NULL THEN NULL
+       WHEN regexp_full_match(bedrooms_text, '[0-9]+ \+ [0-9]+') THEN CAST(split_part(bedrooms_text, ' + ', 1) AS INTEGER)
+       WHEN regexp_full_match(bedrooms_text, '[0-9]+') THEN CAST(bedrooms_text AS INTEGER)
+       ELSE 0 END AS bedrooms_above,
+  CASE WHEN bedrooms_text IS NULL THEN NULL
+       WHEN regexp_full_match(bedrooms_text, '[0-9]+ \+ [0-9]+') THEN CAST(split_part(bedrooms_text, ' + ', 2) AS INTEGER)
+       ELSE 0 END AS bedrooms_below,
+  CASE WHEN bedrooms_text IS NULL THEN NULL
+       WHEN regexp_full_match(bedrooms_text, '[0-9]+ \+ [0-9]+')
+         THEN CAST(split_part(bedrooms_text, ' + ', 1) AS INTEGER) + CAST(split_part(bedrooms_text, ' + ', 2) AS INTEGER)
+       WHEN regexp_full_match(bedrooms_text, '[0-9]+') THEN CAST(bedrooms_text AS INTEGER)
+       ELSE 0 END AS bedrooms,
+  CAST(bathrooms AS DOUBLE) AS bathrooms,
+  CASE WHEN contains(size_text, 'm2') THEN CAST(trim(replace(size_text, 'm2', '')) AS DOUBLE) * 10.7639
+       ELSE CAST(trim(replace(size_text, ' sqft', '')) AS DOUBLE) END AS sq_feet_in,
+  listing_type, amenities, CAST(price AS DOUBLE) AS price, property_type, ownership_type, parking,
+  CAST(parking_spaces AS INTEGER) AS parking_spaces, listing_address,
+  CAST(longitude AS DOUBLE) AS longitude, CAST(latitude AS DOUBLE) AS latitude, lot_size, scrape_dt
+FROM valid
+"""

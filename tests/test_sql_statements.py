@@ -12,8 +12,10 @@ from tests.compare import assert_same_rows
 CASES = [
     (catalog.sale_flatten, sale_clean.SALE_FLATTEN_SQL),
     (catalog.sale_rejects, sale_clean.SALE_REJECTS_SQL),
+    (catalog.sale_daily_snapshots, sale_clean.SALE_DAILY_SNAPSHOTS_SQL),
     (catalog.rental_keep_housing, rental_clean.RENTAL_KEEP_HOUSING_SQL),
     (catalog.rental_rejects, rental_clean.RENTAL_REJECTS_SQL),
+    (catalog.rental_daily_snapshots, rental_clean.RENTAL_DAILY_SNAPSHOTS_SQL),
     (catalog.first_seen_history, current.FIRST_SEEN_HISTORY_SQL),
     (catalog.scrape_days, stats.SCRAPE_DAYS_SQL),
     (catalog.page_price_ceiling, stats.PAGE_PRICE_CEILING_SQL),
