@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.functions import parsing as P
-from hearthmap.operators.sale_clean import VACANT_LAND
+from hearthmap.operators.rental_clean import RENTAL_DAILY_SNAPSHOTS_SQL
+from hearthmap.operators.sale_clean import SALE_DAILY_SNAPSHOTS_SQL, SALE_REJECTS_SQL, VACANT_LAND
 
 
 def scrape_days(sale_feed: DataFrame, rental_feed: DataFrame) -> DataFrame:
@@ -218,3 +219,44 @@ UNION ALL
 SELECT 'rental' AS feed, scrape_day, CAST(page_no AS VARCHAR) AS page, count(*) AS late_rows, min(landed_at) AS first_late
 FROM rental_feed WHERE landed_at > scrape_day + INTERVAL 2 HOUR GROUP BY scrape_day, page_no
 """
+
+
+# DuckDB SQL stating per-day raw, vacant, rejected and kept for-sale counts.
+SALE_DUPLICATE_COUNTS_SQL = (
+    "WITH snaps AS ("
+    + SALE_DAILY_SNAPSHOTS_SQL
+    + "), rej AS ("
+    + SALE_REJECTS_SQL
+    + """)
+SELECT r.scrape_day, r.raw_rows, r.vacant,
+       CAST(coalesce(j.n, 0) AS BIGINT) AS rejected, CAST(coalesce(k.n, 0) AS BIGINT) AS kept
+FROM (SELECT scrape_day, count(*) AS raw_rows,
+             count(*) FILTER (WHERE Property."Type" = 'Vacant Land') AS vacant
+      FROM sale_feed GROUP BY scrape_day) r
+LEFT JOIN (SELECT scrape_day, count(*) AS n FROM rej GROUP BY scrape_day) j ON j.scrape_day = r.scrape_day
+LEFT JOIN (SELECT scrape_dt, count(*) AS n FROM snaps GROUP BY scrape_dt) k ON k.scrape_dt = r.scrape_day
+"""
+)
+
+# DuckDB SQL stating ids with several cleaned rows on a day, per feed.
+REPEATED_LISTING_IDS_SQL = (
+    "WITH sale AS ("
+    + SALE_DAILY_SNAPSHOTS_SQL
+    + "), rental AS ("
+    + RENTAL_DAILY_SNAPSHOTS_SQL
+    + """), s AS (
+  SELECT n.scrape_dt, n.listing_id, n.rows, v.variants FROM
+    (SELECT scrape_dt, CAST(mls_id AS VARCHAR) AS listing_id, count(*) AS rows FROM sale GROUP BY ALL) n
+    JOIN (SELECT scrape_dt, CAST(mls_id AS VARCHAR) AS listing_id, count(*) AS variants
+          FROM (SELECT DISTINCT * FROM sale) GROUP BY ALL) v USING (scrape_dt, listing_id)
+), r AS (
+  SELECT n.scrape_dt, n.listing_id, n.rows, v.variants FROM
+    (SELECT scrape_dt, rfaster_id AS listing_id, count(*) AS rows FROM rental GROUP BY ALL) n
+    JOIN (SELECT scrape_dt, rfaster_id AS listing_id, count(*) AS variants
+          FROM (SELECT DISTINCT * FROM rental) GROUP BY ALL) v USING (scrape_dt, listing_id)
+)
+SELECT 'sale' AS feed, scrape_dt, listing_id, rows, variants FROM s WHERE rows >= 2
+UNION ALL
+SELECT 'rental' AS feed, scrape_dt, listing_id, rows, variants FROM r WHERE rows >= 2
+"""
+)

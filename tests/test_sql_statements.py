@@ -18,6 +18,8 @@ CASES = [
     (catalog.rental_daily_snapshots, rental_clean.RENTAL_DAILY_SNAPSHOTS_SQL),
     (catalog.first_seen_history, current.FIRST_SEEN_HISTORY_SQL),
     (catalog.scrape_days, stats.SCRAPE_DAYS_SQL),
+    (catalog.sale_duplicate_counts, stats.SALE_DUPLICATE_COUNTS_SQL),
+    (catalog.repeated_listing_ids, stats.REPEATED_LISTING_IDS_SQL),
     (catalog.page_price_ceiling, stats.PAGE_PRICE_CEILING_SQL),
     (catalog.late_pages, stats.LATE_PAGES_SQL),
     (catalog.store_grid_tiles, layers_ops.STORE_GRID_TILES_SQL),
