@@ -329,3 +329,38 @@ def test_cell_split_index_equals_broadcast_index(spark, sf001):
     a = {r["id"]: r["flood_risk"] for r in EN.with_flood_risk(cur, f_small).collect()}
     b = {r["id"]: r["flood_risk"] for r in EN.with_flood_risk(cur, f_split).collect()}
     assert a == b
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    stores=st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", "c", "d"]),
+            st.integers(min_value=-300, max_value=300),
+            st.integers(min_value=-300, max_value=300),
+        ),
+        min_size=0,
+        max_size=12,
+    ),
+    pts=st.lists(
+        st.tuples(st.integers(min_value=-3000, max_value=3000), st.integers(min_value=-3000, max_value=3000)),
+        min_size=1,
+        max_size=12,
+    ),
+)
+def test_grid_nearest_equals_all_pairs_with_fine_cells(spark, stores, pts):
+    """Fine cells force most points through the coarser levels; the answer
+    must still be the exact nearest store with ties to the smaller name."""
+    store_rows = [(n, 44.0 + y / 10000, -97.0 + x / 10000) for n, x, y in stores]
+    sdf = spark.createDataFrame(store_rows, "name string, latitude double, longitude double")
+    prow = [(i, -97.0 + x / 10000, 44.0 + y / 10000) for i, (x, y) in enumerate(pts)]
+    pdf = spark.createDataFrame(prow, "id int, lon double, lat double")
+    idx = SP.store_index(sdf, cells=(0.0005, 0.002))
+    got = {r["id"]: (r["grocery_store_name"], r["m_to_grocery"]) for r in EN.with_nearest_store(pdf, idx).collect()}
+    want = _brute_nearest(prow, [(n, la, lo) for n, la, lo in store_rows])
+    for k, (name, d) in want.items():
+        assert got[k][0] == name
+        if d is None:
+            assert got[k][1] is None
+        else:
+            assert got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
