@@ -117,22 +117,28 @@ def bands_map(inside: Column, places: list[str]) -> Column:
 
 
 def commute_flags_long(points: DataFrame, id_col: str, inside: str, places: list[str]) -> DataFrame:
-    """One row per listing, place, commute mode and cutoff with ``inside``."""
-    keys = F.array(
+    """One row per listing, place, commute mode and cutoff with ``inside``.
+
+    The flags map is built once per listing and exploded; a literal map from
+    flag name to its (place, mode, cutoff) key restores the key columns.
+    """
+    keys = F.create_map(
         *[
-            F.struct(F.lit(p).alias("place_name"), F.lit(m).alias("commute_mode"), F.lit(c).alias("cutoff_time"))
+            x
             for p, m, c in flag_keys(places)
+            for x in (
+                F.lit(flag_name(p, m, c)),
+                F.struct(F.lit(p).alias("place_name"), F.lit(m).alias("commute_mode"), F.lit(c).alias("cutoff_time")),
+            )
         ]
     )
-    got = inside_key_texts(F.col(inside))
-    return points.select(id_col, F.explode(keys).alias("k"), got.alias("_got")).select(
+    exploded = points.select(id_col, F.explode(flags_map(F.col(inside), places)).alias("_name", "inside"))
+    return exploded.select(
         id_col,
-        "k.place_name",
-        "k.commute_mode",
-        "k.cutoff_time",
-        F.array_contains(
-            "_got", _key_text(F.col("k.place_name"), F.col("k.commute_mode"), F.col("k.cutoff_time"))
-        ).alias("inside"),
+        keys[F.col("_name")]["place_name"].alias("place_name"),
+        keys[F.col("_name")]["commute_mode"].alias("commute_mode"),
+        keys[F.col("_name")]["cutoff_time"].alias("cutoff_time"),
+        "inside",
     )
 
 

@@ -290,21 +290,26 @@ def test_flood_seams_between_touching_parts(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_pivot_maps_agree_with_long_forms(spark, request, folder):
+def test_flags_and_bands_follow_the_pairs(spark, request, folder):
+    """Flags and bands, long and pivoted, are what the containment pairs say."""
     from hearthmap.operators import commute as C
 
     base = request.getfixturevalue(folder)
+    pairs = {tuple(r) for r in catalog.point_in_zone(spark, base).collect()}
     pivot = {r["mls_id"]: r for r in catalog.commute_pivot(spark, base).collect()}
+    places = sorted(r["place_name"] for r in catalog.places_load(spark, base).collect())
     flags = catalog.commute_flags(spark, base).collect()
-    bands = catalog.commute_band(spark, base).collect()
-    assert len(flags) == len(pivot) * len(C.flag_keys(sorted({f["place_name"] for f in flags})))
+    assert len(flags) == len(pivot) * len(C.flag_keys(places))
     for f in flags:
-        name = C.flag_name(f["place_name"], f["commute_mode"], f["cutoff_time"])
-        assert pivot[f["mls_id"]]["flags"][name] == f["inside"]
-    for b in bands:
-        assert pivot[b["mls_id"]]["bands"][C.band_name(b["place_name"], b["commute_mode"])] == b["band"]
-    some_true = any(v for r in pivot.values() for v in r["flags"].values())
-    assert some_true
+        key = (f["mls_id"], f["place_name"], f["commute_mode"], f["cutoff_time"])
+        assert f["inside"] == (key in pairs)
+        assert pivot[f["mls_id"]]["flags"][C.flag_name(*key[1:])] == (key in pairs)
+    for b in catalog.commute_band(spark, base).collect():
+        cuts = [c for c in C.CUTOFFS if (b["mls_id"], b["place_name"], b["commute_mode"], c) in pairs]
+        want = f"up_to_{min(cuts)}_min" if cuts else "over_60_or_unknown"
+        assert b["band"] == want
+        assert pivot[b["mls_id"]]["bands"][C.band_name(b["place_name"], b["commute_mode"])] == want
+    assert any(v for r in pivot.values() for v in r["flags"].values())
     for r in pivot.values():
         assert len(r["flags"]) == 165 and len(r["bands"]) == 15
 
