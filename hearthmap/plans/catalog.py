@@ -262,29 +262,56 @@ def rental_by_recency(spark: SparkSession, base_dir: str, load_day=None) -> Data
 
 
 def _all_matches(wide_sale: DataFrame | None, wide_rental: DataFrame | None) -> DataFrame:
-    """Every profile's matches with position and newest flag, labelled by profile."""
-    out = None
+    """Every profile's matches with position and newest flag, labelled by profile.
+
+    All profiles' matches are ranked by one shared sort (positions restart per
+    profile), and the latest recency per profile is a one-row-per-profile
+    table joined back by broadcast.
+    """
+    parts = []
     todo = []
     if wide_sale is not None:
         todo += [(p, wide_sale) for p in PR.SALE_PROFILES]
     if wide_rental is not None:
         todo += [(p, wide_rental) for p in PR.RENTAL_PROFILES]
     for p, wide in todo:
-        ranked = PR.run_profile(wide, p)
-        key = "mls_id" if p.feed == "sale" else "rfaster_id"
-        extra = ["mls_insert_dt", "price_change_dt"] if p.feed == "sale" else ["first_seen_dt"]
-        top = PR.newest(ranked.select(key, *extra), p).select(key, F.lit(True).alias("newest"))
-        rows = ranked.join(top, on=key, how="left").select(
-            F.lit(p.name).alias("profile"),
-            F.col(key).cast("string").alias("listing_id"),
-            "position",
-            "link",
-            "price",
-            "flood_risk",
-            F.coalesce("newest", F.lit(False)).alias("newest"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        m = PR.matches(wide, p)
+        if p.feed == "sale":
+            rows = m.select(
+                F.col("mls_id").alias("_sale_id"),
+                F.lit(None).cast("string").alias("_rental_id"),
+                PR.sale_recency().alias("_recency"),
+                "link",
+                "price",
+                "flood_risk",
+            )
+        else:
+            rows = m.select(
+                F.lit(None).cast("bigint").alias("_sale_id"),
+                F.col("rfaster_id").alias("_rental_id"),
+                F.col("first_seen_dt").cast("timestamp_ntz").alias("_recency"),
+                "link",
+                "price",
+                "flood_risk",
+            )
+        parts.append(rows.withColumn("profile", F.lit(p.name)))
+    if not parts:
+        return None
+    union = parts[0]
+    for r in parts[1:]:
+        union = union.unionByName(r)
+    order = [F.col("_recency").desc_nulls_first(), F.col("_sale_id").asc(), F.col("_rental_id").asc()]
+    ranked = with_positions(union, order, partition_by=["profile"])
+    top = ranked.groupBy("profile").agg(F.max("_recency").alias("_top"))
+    return ranked.join(F.broadcast(top), "profile", "left").select(
+        "profile",
+        F.coalesce(F.col("_sale_id").cast("string"), F.col("_rental_id")).alias("listing_id"),
+        "position",
+        "link",
+        "price",
+        "flood_risk",
+        F.coalesce(F.col("_recency") == F.col("_top"), F.lit(False)).alias("newest"),
+    )
 
 
 def sale_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:

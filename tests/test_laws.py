@@ -172,3 +172,21 @@ def test_rental_supply_counts_every_current_unit(spark, odd):
     assert sum(r["units"] for r in supply) == cur.count()
     for r in supply:
         assert 0.0 <= r["share_new"] <= 1.0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_all_matches_equal_each_profile(spark, request, folder):
+    """The shared ranking of every profile equals ranking each profile alone."""
+    from hearthmap.operators import profiles as PR
+
+    base = request.getfixturevalue(folder)
+    lay = catalog.layers(spark, base)
+    ws = catalog.sale_enriched_wide(spark, base, lay=lay)
+    wr = catalog.rental_enriched_wide(spark, base, lay=lay)
+    got = _bag(catalog._all_matches(ws, wr))
+    want = Counter()
+    for p in PR.SALE_PROFILES + PR.RENTAL_PROFILES:
+        rows, _ = JB.profile_outputs(ws if p.feed == "sale" else wr, [p])
+        want += _bag(rows)
+    assert got == want
+    assert sum(got.values()) > 0
