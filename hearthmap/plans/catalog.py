@@ -315,18 +315,19 @@ def _all_matches(wide_sale: DataFrame | None, wide_rental: DataFrame | None) ->
 
 
 def sale_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Each for-sale profile's matches tied at its latest recency; needs no ranking."""
     wide = sale_enriched_wide(spark, base_dir, load_day)
     out = None
     for p in PR.SALE_PROFILES:
-        ranked = PR.run_profile(wide, p).select("mls_id", "mls_insert_dt", "price_change_dt")
-        rows = PR.newest(ranked, p).select(F.lit(p.name).alias("profile"), "mls_id", "recency")
+        m = PR.matches(wide, p).select("mls_id", "mls_insert_dt", "price_change_dt")
+        rows = PR.newest(m, p).select(F.lit(p.name).alias("profile"), "mls_id", "recency")
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
 def rental_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
-    ranked = profile_rental(spark, base_dir, load_day)
-    return PR.newest(ranked, PR.RENTAL).select("rfaster_id", F.col("recency").alias("first_seen_dt"))
+    m = PR.matches(rental_enriched_wide(spark, base_dir, load_day), PR.RENTAL).select("rfaster_id", "first_seen_dt")
+    return PR.newest(m, PR.RENTAL).select("rfaster_id", F.col("recency").alias("first_seen_dt"))
 
 
 def all_profile_matches(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:

@@ -190,3 +190,11 @@ def test_all_matches_equal_each_profile(spark, request, folder):
         want += _bag(rows)
     assert got == want
     assert sum(got.values()) > 0
+
+
+def test_newest_agrees_with_the_newest_flags(spark, sf001):
+    matches = catalog.all_profile_matches(spark, sf001).where("newest").collect()
+    sale = {(r["profile"], str(r["mls_id"])) for r in catalog.sale_newest(spark, sf001).collect()}
+    rental = {r["rfaster_id"] for r in catalog.rental_newest(spark, sf001).collect()}
+    assert sale == {(r["profile"], r["listing_id"]) for r in matches if r["profile"] != "rental"}
+    assert rental == {r["listing_id"] for r in matches if r["profile"] == "rental"}
