@@ -1,0 +1 @@
+"""Geospatial analytics on property listings, as Spark DataFrame jobs."""
