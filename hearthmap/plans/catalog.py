@@ -47,14 +47,17 @@ def _latest_scrape_day(spark: SparkSession, base_dir: str, feed: str) -> dt.date
 
 
 def sale_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-vacant raw for-sale records as named text columns, values unchanged."""
     return SC.sale_flatten(_t(spark, base_dir, "sale_feed"))
 
 
 def sale_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For-sale records a clean load refuses, with the first failing check."""
     return SC.sale_rejects(_t(spark, base_dir, "sale_feed"))
 
 
 def sale_daily_snapshots(spark: SparkSession, base_dir: str, sale_origin: str = SALE_ORIGIN) -> DataFrame:
+    """Every landed for-sale record cleaned into typed day snapshots, repeats collapsed."""
     return SC.sale_daily_snapshots(_t(spark, base_dir, "sale_feed"), sale_origin)
 
 
@@ -65,6 +68,7 @@ def sale_day_snapshot(spark: SparkSession, base_dir: str, day, sale_origin: str
 
 
 def sale_current_table(spark: SparkSession, base_dir: str, load_day=None, sale_origin: str = SALE_ORIGIN) -> DataFrame:
+    """The for-sale listings of one load day (default: the latest), one row per id, with points."""
     day = load_day or _latest_scrape_day(spark, base_dir, "sale_feed")
     return CUR.sale_current(sale_day_snapshot(spark, base_dir, day, sale_origin), day)[0]
 
@@ -73,28 +77,34 @@ def sale_current_table(spark: SparkSession, base_dir: str, load_day=None, sale_o
 
 
 def rental_keep_housing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental records that are housing with a vacancy, columns renamed, values unchanged."""
     return RC.rental_keep_housing(_t(spark, base_dir, "rental_feed"))
 
 
 def rental_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental records a clean load refuses, with the first failing check."""
     return RC.rental_rejects(_t(spark, base_dir, "rental_feed"))
 
 
 def rental_daily_snapshots(spark: SparkSession, base_dir: str, rental_origin: str = RENTAL_ORIGIN) -> DataFrame:
+    """Every kept rental record cleaned into typed day snapshots (no de-duplication)."""
     return RC.rental_daily_snapshots(_t(spark, base_dir, "rental_feed"), rental_origin)
 
 
 def first_seen_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-seen date of every rental unit on every load it is present in."""
     return CUR.first_seen_history(rental_daily_snapshots(spark, base_dir)).drop("load_no")
 
 
 def first_seen_resets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental units whose first-seen date restarted after missing loads."""
     return CUR.first_seen_resets(CUR.first_seen_history(rental_daily_snapshots(spark, base_dir)))
 
 
 def rental_current_table(
     spark: SparkSession, base_dir: str, load_day=None, rental_origin: str = RENTAL_ORIGIN
 ) -> DataFrame:
+    """The rental units of one load day, one row per unit, with first-seen dates."""
     day = load_day or _latest_scrape_day(spark, base_dir, "rental_feed")
     feed = _t(spark, base_dir, "rental_feed").where(F.col("scrape_day") <= F.lit(day))
     snaps = RC.rental_daily_snapshots(feed, rental_origin)
@@ -106,22 +116,27 @@ def rental_current_table(
 
 
 def isochrone_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validated travel-time areas, one polygon set and bounding box per key."""
     return L.isochrone_zones(_t(spark, base_dir, "isochrones"))
 
 
 def flood_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flood map parts of both scenarios, labelled, kept separate."""
     return L.flood_zones(_t(spark, base_dir, "flood_features"))
 
 
 def store_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store points from the place-search responses, repeats kept."""
     return L.store_points(_t(spark, base_dir, "store_search"))
 
 
 def places_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commute destinations as rows, latitude and longitude split out."""
     return L.places_load(_t(spark, base_dir, "places"))
 
 
 def layer_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location-layer rows refused on load, with reasons."""
     return L.layer_rejects(
         _t(spark, base_dir, "isochrones"), _t(spark, base_dir, "flood_features"), _t(spark, base_dir, "store_search")
     )
@@ -169,6 +184,7 @@ def layers(spark: SparkSession, base_dir: str) -> EN.Layers:
 
 
 def point_in_zone(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Every (current for-sale listing, travel-time area) pair with the listing strictly inside."""
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
     found = EN.with_inside_zones(cur, layers(spark, base_dir).zones)
     return found.select("mls_id", F.explode("_inside").alias("z")).select(
@@ -183,16 +199,19 @@ def _inside_for_current(spark: SparkSession, base_dir: str, load_day) -> tuple[D
 
 
 def commute_flags(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Inside-or-not per current listing, place, commute mode and cutoff."""
     found, places = _inside_for_current(spark, base_dir, load_day)
     return C.commute_flags_long(found, "mls_id", "_inside", places)
 
 
 def commute_band(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Smallest containing cutoff per current listing, place and commute mode, as a band label."""
     found, places = _inside_for_current(spark, base_dir, load_day)
     return C.commute_band_long(found, "mls_id", "_inside", places)
 
 
 def commute_pivot(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """All commute flags and bands of each current listing as two maps."""
     found, places = _inside_for_current(spark, base_dir, load_day)
     return found.select(
         "mls_id",
@@ -202,11 +221,13 @@ def commute_pivot(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
 
 
 def flood_risk(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Flood class of each current for-sale listing."""
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
     return EN.with_flood_risk(cur, layers(spark, base_dir).flood).select("mls_id", "flood_risk")
 
 
 def nearest_store(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Closest store and its great-circle distance for each current for-sale listing."""
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
     return EN.with_nearest_store(cur, layers(spark, base_dir).stores).select(
         "mls_id", "grocery_store_name", "m_to_grocery"
@@ -214,11 +235,13 @@ def nearest_store(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
 
 
 def sale_enriched_wide(spark: SparkSession, base_dir: str, load_day=None, lay: EN.Layers | None = None) -> DataFrame:
+    """The wide for-sale table: current listings with commute maps, nearest store and flood class."""
     lay = lay or layers(spark, base_dir)
     return materialize(EN.enrich(sale_current_table(spark, base_dir, load_day), lay))
 
 
 def rental_enriched_wide(spark: SparkSession, base_dir: str, load_day=None, lay: EN.Layers | None = None) -> DataFrame:
+    """The wide rental table: current units with commute maps, nearest store and flood class."""
     lay = lay or layers(spark, base_dir)
     return materialize(EN.enrich(rental_current_table(spark, base_dir, load_day), lay))
 
@@ -235,28 +258,34 @@ def _profile(spark: SparkSession, base_dir: str, profile: PR.Profile, load_day=N
 
 
 def profile_sale_commuter(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Saved search: mid-priced family homes within the set commute limits, newest first."""
     return _profile(spark, base_dir, PR.COMMUTER, load_day)
 
 
 def profile_sale_compact(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Saved search: smaller homes or apartments near one workplace by car, newest first."""
     return _profile(spark, base_dir, PR.COMPACT, load_day)
 
 
 def profile_sale_large(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Saved search: large houses near the centre, away from one place, newest first."""
     return _profile(spark, base_dir, PR.LARGE, load_day)
 
 
 def profile_rental(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Saved search: dog-friendly two-bath rentals within the commute limits, newest first."""
     return _profile(spark, base_dir, PR.RENTAL, load_day)
 
 
 def sale_by_recency(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """All current for-sale listings ordered by their latest insert or price change."""
     cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "mls_insert_dt", "price_change_dt")
     ranked = with_positions(cur, PR.sale_order())
     return ranked.select("position", "mls_id", PR.sale_recency().alias("recency"))
 
 
 def rental_by_recency(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """All current rental units ordered by first-seen date."""
     cur = rental_current_table(spark, base_dir, load_day).select("rfaster_id", "first_seen_dt")
     return with_positions(cur, PR.rental_order()).select("position", "rfaster_id", "first_seen_dt")
 
@@ -331,6 +360,7 @@ def rental_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
 
 
 def all_profile_matches(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Every saved search's matches with position and newest flag."""
     lay = layers(spark, base_dir)
     return _all_matches(
         sale_enriched_wide(spark, base_dir, load_day, lay), rental_enriched_wide(spark, base_dir, load_day, lay)
@@ -357,6 +387,7 @@ PROFILE_ZONE_KEYS = [
 
 
 def select_zones(spark: SparkSession, base_dir: str, keys: list[tuple[str, str, int]] | None = None) -> DataFrame:
+    """Travel-time areas named by a selection of keys (default: those the saved searches test)."""
     sel = spark.createDataFrame(keys or PROFILE_ZONE_KEYS, "place_name string, commute_mode string, cutoff_time int")
     return L.select_zones(isochrone_zones(spark, base_dir), sel)
 
@@ -370,12 +401,14 @@ def bbox_filter(
     price_max: float | None = None,
     listing_types: list[str] | None = None,
 ) -> DataFrame:
+    """Current for-sale listings inside a box (default: the city box), optionally by price and type."""
     b = box or CITY_BOX
     cur = sale_current_table(spark, base_dir, load_day)
     return ST.bbox_filter(cur, b["west"], b["east"], b["south"], b["north"], price_min, price_max, listing_types)
 
 
 def clip_complete_ways(spark: SparkSession, base_dir: str, box: dict | None = None) -> DataFrame:
+    """Street ways with a node inside the box, with all their nodes in order."""
     b = box or CITY_BOX
     return LO.clip_complete_ways(
         _t(spark, base_dir, "street_nodes"), _t(spark, base_dir, "street_ways"), b["west"], b["east"], b["south"], b["north"]
@@ -383,6 +416,7 @@ def clip_complete_ways(spark: SparkSession, base_dir: str, box: dict | None = No
 
 
 def store_grid_tiles(spark: SparkSession, base_dir: str, box: dict | None = None, steps: int = SEARCH_STEPS) -> DataFrame:
+    """The place-search grid tiles with corners and whether each was searched."""
     b = box or CITY_BOX
     return LO.store_grid_tiles(
         spark, _t(spark, base_dir, "store_search"), b["west"], b["east"], b["south"], b["north"], steps
@@ -390,6 +424,7 @@ def store_grid_tiles(spark: SparkSession, base_dir: str, box: dict | None = None
 
 
 def saturated_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results per search tile and whether the source's cap may have cut them."""
     return LO.saturated_tiles(_t(spark, base_dir, "store_search"))
 
 
@@ -398,11 +433,13 @@ TRAVEL_TZ = "America/Edmonton"
 
 
 def travel_requests(spark: SparkSession, base_dir: str, run_date=None, tz: str = TRAVEL_TZ) -> DataFrame:
+    """Travel-time areas to request, with time budgets and departure times."""
     day = run_date or _latest_scrape_day(spark, base_dir, "sale_feed")
     return LO.travel_requests(_t(spark, base_dir, "places"), day, tz)
 
 
 def dissolve_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each flood scenario's region: its parts, bounding box and seam and outline edge counts."""
     flood = flood_zones(spark, base_dir)
     edges = EN.SP.zone_edges(flood, ["period", "feature_no"], shared_within=["period"])
     return LO.dissolve_zones(flood, edges)
@@ -412,6 +449,7 @@ def dissolve_zones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_listing_counts(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Current for-sale listings and their mean price inside each travel-time area."""
     cur = sale_current_table(spark, base_dir, load_day)
     zones = isochrone_zones(spark, base_dir)
     pairs = EN.with_inside_zones(cur.select("mls_id", "lon", "lat"), layers(spark, base_dir).zones).select(
@@ -421,14 +459,17 @@ def zone_listing_counts(spark: SparkSession, base_dir: str, load_day=None) -> Da
 
 
 def store_catchment(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Listings that have each store as nearest, with mean and largest distance."""
     return ST.store_catchment(nearest_store(spark, base_dir, load_day))
 
 
 def scrape_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages and records per feed and scrape day."""
     return ST.scrape_days(_t(spark, base_dir, "sale_feed"), _t(spark, base_dir, "rental_feed"))
 
 
 def page_price_ceiling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each landed for-sale page's top price and the next page's price floor."""
     return ST.page_price_ceiling(_t(spark, base_dir, "sale_feed"))
 
 
@@ -437,24 +478,29 @@ CLEANING_RUN_TIME = "02:00:00"
 
 
 def late_pages(spark: SparkSession, base_dir: str, run_time: str = CLEANING_RUN_TIME) -> DataFrame:
+    """Pages with rows landed after their day's scheduled cleaning run."""
     return ST.late_pages(_t(spark, base_dir, "sale_feed"), _t(spark, base_dir, "rental_feed"), run_time)
 
 
 def repeated_listing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids with several cleaned rows on a day, per feed."""
     return ST.repeated_listing_ids(sale_daily_snapshots(spark, base_dir), rental_daily_snapshots(spark, base_dir))
 
 
 def sale_duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scrape day: raw, vacant, refused and kept for-sale rows."""
     feed = _t(spark, base_dir, "sale_feed")
     snap, rejects = SC.sale_clean(feed, SALE_ORIGIN)
     return ST.sale_duplicate_counts(feed, rejects, snap)
 
 
 def price_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For-sale price cuts between consecutive days a listing was seen."""
     return ST.price_drops(sale_daily_snapshots(spark, base_dir))
 
 
 def rental_supply(spark: SparkSession, base_dir: str, load_day=None, recent_days: int = 7) -> DataFrame:
+    """Current rental units per neighbourhood with approximate median price and share new."""
     day = load_day or _latest_scrape_day(spark, base_dir, "rental_feed")
     snap = RC.rental_daily_snapshots(
         _t(spark, base_dir, "rental_feed").where(F.col("scrape_day") == F.lit(day)), RENTAL_ORIGIN
@@ -476,6 +522,7 @@ def snapshot_for_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
 
 
 def raw_pages_land(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land both feeds as compressed JSON pages; returns records per page."""
     root = run_folder(spark, "landing")
     sale = PG.land_pages(_t(spark, base_dir, "sale_feed"), "sale", root)
     rental = PG.land_pages(_t(spark, base_dir, "rental_feed"), "rental", root)
@@ -483,17 +530,20 @@ def raw_pages_land(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_pages_scan(spark: SparkSession, base_dir: str, days: list | None = None) -> DataFrame:
+    """Land the for-sale pages, then read them back as raw records."""
     root = run_folder(spark, "landing")
     PG.land_pages(_t(spark, base_dir, "sale_feed"), "sale", root)
     return PG.scan_pages(spark, root, "sale", days)
 
 
 def store_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store points written as CSV with a header and read back with a schema."""
     path = run_folder(spark, "stores-csv")
     return CSV.store_csv_roundtrip(store_points(spark, base_dir), path)
 
 
 def location_layers_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load and store every location layer; rows written and refused per layer."""
     root = run_folder(spark, "layers")
     return JB.location_layers_load(
         spark,
@@ -518,6 +568,7 @@ def default_backfill_runs(spark: SparkSession, base_dir: str) -> list[tuple[dt.d
 
 
 def snapshot_backfill(spark: SparkSession, base_dir: str, runs: list[tuple[dt.datetime, bool]] | None = None) -> DataFrame:
+    """Apply backfill runs (default: two scheduled runs) and report who wrote each day."""
     root = run_folder(spark, "backfill")
     feeds = {
         "sale": (_t(spark, base_dir, "sale_feed"), SALE_ORIGIN),
@@ -535,12 +586,14 @@ def _daily(spark: SparkSession, base_dir: str, feed: str, load_day, origin: str)
 
 
 def daily_sale_refresh(spark: SparkSession, base_dir: str, load_day=None, sale_origin: str = SALE_ORIGIN) -> DataFrame:
+    """The daily for-sale job end to end for one day; returns its saved-search rows."""
     return _daily(spark, base_dir, "sale", load_day, sale_origin)
 
 
 def daily_rental_refresh(
     spark: SparkSession, base_dir: str, load_day=None, rental_origin: str = RENTAL_ORIGIN
 ) -> DataFrame:
+    """The daily rental job end to end for one day; returns its saved-search rows."""
     return _daily(spark, base_dir, "rental", load_day, rental_origin)
 
 
