@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.llm import language, quality
+from hearthmap.llm.decontaminate import find_leaks
+from hearthmap.llm.mixture import mix_sources
+from hearthmap.llm.simhash import near_duplicates
 from hearthmap.llm.token_counts import count_tokens
 from hearthmap.session import run_folder
 
@@ -55,3 +58,19 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = quality.train(docs.where(~held_out()).join(labels, "doc_id"))
     scored = quality.score(docs.select("doc_id", "text", held_out().alias("held_out")), weights).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    taken = mix_sources(read_table(spark, base_dir, "documents")).taken()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint of three-word shingles and its group of near duplicates."""
+    return near_duplicates(read_table(spark, base_dir, "documents"), shingle=3, max_bits=2)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the share of each item's shingles."""
+    return find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
