@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 #: Labelled documents learned, about.
 TRAINING_DOCS = 12_000
-SHARDS = 4
-PASSES = 3
+DOCS_PER_SHARD = 3_000
+
+#: Updates per shard, about, in 3 to 30 passes over its documents.
+UPDATES = 15_000
 
 #: Hashed features; weights take 1 MB as float32.
 FEATURES = 1 << 18
 
 #: Step size and its smoothing, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.02, 0.1
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
@@ -57,7 +59,7 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.append(index[index != BIAS], BIAS).astype(np.int64), np.append(value[index != BIAS], 1.0)
 
 
-def follow_leader(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
+def follow_leader(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     """Weights after FTRL-proximal updates over the examples, several times."""
     z, n = np.zeros(FEATURES), np.zeros(FEATURES)
 
@@ -66,7 +68,7 @@ def follow_leader(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: in
         pull = np.sign(zi) * L1 - zi
         return np.where(np.abs(zi) <= L1, 0.0, pull / ((BETA + np.sqrt(n[at])) / ALPHA + L2))
 
-    for _ in range(passes):
+    for _ in range(min(30, max(3, UPDATES // max(1, len(examples))))):
         for at, x, label in examples:
             w = weights(at)
             g = (_sigmoid(w @ x) - label) * x
@@ -83,7 +85,9 @@ def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray
     row all weights are zero, and every text scores 0.5.
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    share = min(1.0, training_docs / max(1, rows.count()))
+    labelled_docs = rows.count()
+    share = min(1.0, training_docs / max(1, labelled_docs))
+    shards = -(-min(training_docs, labelled_docs) // DOCS_PER_SHARD) or 1
     hashed = F.xxhash64("text")
     sample = rows.withColumn("h", hashed).where(F.pmod("h", F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
 
@@ -93,7 +97,7 @@ def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray
         at = np.union1d(np.flatnonzero(w), [BIAS])
         return pd.DataFrame({"at": at, "w": w[at], "docs": len(shard)})
 
-    shard = F.pmod(F.shiftright("h", 32), F.lit(SHARDS))
+    shard = F.pmod(F.shiftright("h", 32), F.lit(shards))
     learned = sample.withColumn("shard", shard).groupBy("shard").applyInPandas(learn, "at long, w double, docs long")
     shards = learned.toPandas()
     total = np.zeros(FEATURES)
