@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.llm import language, quality
+from hearthmap.llm import language, licenses, lm_score, quality, url_filter
 from hearthmap.llm.decontaminate import find_leaks
 from hearthmap.llm.mixture import mix_sources
+from hearthmap.llm.nearest import nearest
 from hearthmap.llm.simhash import near_duplicates
 from hearthmap.llm.token_counts import count_tokens
 from hearthmap.session import run_folder
@@ -23,6 +24,14 @@ TOKEN_LIMIT = 4096
 #: Scores from here on count as good text: keeping a poor text costs less than losing a good one.
 QUALITY_THRESHOLD = 0.3
 
+#: Host, path and verdict of the rules that pages are judged by.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -74,3 +83,28 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents that hold benchmark items, with the share of each item's shingles."""
     return find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors to every twentieth."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How predictable every document is by the words of all documents."""
+    docs = read_table(spark, base_dir, "documents")
+    return lm_score.score(docs, docs)
+
+
+def license_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's canonical digest, and the licence that its whole text is, if any."""
+    scanned = licenses.scan(read_table(spark, base_dir, "documents"), licenses.known_licenses(spark))
+    return scanned.select("doc_id", "digest", "license")
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every page's url is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = url_filter.judge(read_table(spark, base_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
