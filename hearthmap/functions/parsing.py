@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional fraction. No thousands
 # separators, no exponent, no surrounding spaces.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 # Full English month names, January to December, used by availability text.
 MONTH_NAMES = [
@@ -112,18 +112,31 @@ def price_change_ts(text: Column, twelve_hour: bool = False) -> Column:
     how the listing source's own loader reads the field. ``twelve_hour=True``
     honours the marker instead.
     """
+    day, clock = F.substring_index(text, " ", 1), F.regexp_replace(text, r"^[^ ]* ", "")
     if twelve_hour:
-        ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd h:mm:ss a"))
-    else:
-        bare = F.regexp_replace(text, r"\s*[AaPp][Mm]\s*$", "")
-        ts = F.try_to_timestamp(bare, F.lit("yyyy-MM-dd H:mm:ss"))
-    return ts.cast("timestamp_ntz")
+        return clock_ts(day, clock)
+    return _wall_clock(day, F.regexp_replace(clock, r"\s*[AaPp][Mm]\s*\z", ""))
+
+
+def clock_ts(day: Column, clock: Column) -> Column:
+    """A ``YYYY-MM-DD`` day and a 12-hour clock text such as ``7:30am`` as a wall-clock timestamp."""
+    pattern = r"^([0-9]{1,2})(:[0-9]{2}(?::[0-9]{2})?)\s*([AaPp])[Mm]\z"
+    hour = F.regexp_extract(clock, pattern, 1).try_cast("int")
+    noon = F.when(F.lower(F.regexp_extract(clock, pattern, 3)) == "p", 12).otherwise(0)
+    written = F.concat((hour % 12 + noon).cast("string"), F.regexp_extract(clock, pattern, 2))
+    return F.when(hour.between(1, 12), _wall_clock(day, written))
+
+
+def _wall_clock(day: Column, time: Column) -> Column:
+    """Read straight into a type without a time zone, so no clock change can move the hour."""
+    whole = day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & time.rlike(r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\z")
+    return F.when(whole, F.concat(day, F.lit(" "), time).try_cast("timestamp_ntz"))
 
 
 def ticks_ts(ticks_text: Column) -> Column:
     """100 ns ticks since 0001-01-01 00:00 UTC, as a UTC wall-clock timestamp."""
     ticks = to_long(ticks_text)
-    micros = F.floor(ticks / F.lit(10)) - F.lit(TICKS_EPOCH_OFFSET_MICROS)
+    micros = F.call_function("div", ticks, F.lit(10)) - F.lit(TICKS_EPOCH_OFFSET_MICROS)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", micros, epoch)
 

@@ -19,7 +19,6 @@ REQUEST_MODES = ["CAR", "WALK, TRANSIT", "WALK", "BICYCLE", "WALK, BICYCLE, TRAN
 # Travel-time cutoffs in minutes: 10, 15, .., 60.
 CUTOFFS = list(range(10, 61, 5))
 OVER_BAND = "over_60_or_unknown"
-MAX_PLACES = 1000
 
 
 def mode_label(mode: str) -> str:
@@ -36,16 +35,13 @@ def band_name(place: str, mode: str) -> str:
 
 
 def place_names(places: DataFrame) -> list[str]:
-    """Names of the commute destinations (a small, bounded dimension).
+    """Names of the commute destinations.
 
-    They name the output columns of the pivot, so they are needed on the
-    driver, like the explicit values of a pivot; the count is checked first.
+    They name the keys of every listing's flags and bands, so they are needed
+    on the driver, like the explicit values of a pivot.
     """
     names = places.select("place_name").where(F.col("place_name").isNotNull()).distinct()
-    rows = names.limit(MAX_PLACES + 1).collect()
-    if len(rows) > MAX_PLACES:
-        raise ValueError(f"more than {MAX_PLACES} places")
-    return sorted(r["place_name"] for r in rows)
+    return sorted(r["place_name"] for r in names.collect())
 
 
 def _key_text(place: Column, mode: Column, cutoff: Column) -> Column:

@@ -8,7 +8,9 @@ on the listing id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +25,31 @@ OUTSIDE_FLOOD = "Outside flood map"
 
 @dataclass
 class Layers:
-    zones: SP.ZoneIndex
-    flood: SP.ZoneIndex
-    stores: SP.StoreIndex
-    places: list[str]
-
-
-def build_layers(
-    zones: DataFrame, flood: DataFrame, store_points: DataFrame, places: DataFrame
-) -> Layers:
-    """Indexes over the loaded layers: zone table, flood parts, stores, places."""
-    return Layers(
-        zones=zone_lookup(zones),
-        flood=flood_lookup(flood),
-        stores=SP.store_index(store_points),
-        places=C.place_names(places),
-    )
+    """Indexes over the loaded layers, each read and built on first use.
+
+    The fields give the zone table, flood parts, store points and places.
+    """
+
+    read_zones: Callable[[], DataFrame]
+    read_flood: Callable[[], DataFrame]
+    read_stores: Callable[[], DataFrame]
+    read_places: Callable[[], DataFrame]
+
+    @cached_property
+    def zones(self) -> SP.ZoneIndex:
+        return zone_lookup(self.read_zones())
+
+    @cached_property
+    def flood(self) -> SP.ZoneIndex:
+        return flood_lookup(self.read_flood())
+
+    @cached_property
+    def stores(self) -> SP.StoreIndex:
+        return SP.store_index(self.read_stores())
+
+    @cached_property
+    def places(self) -> list[str]:
+        return C.place_names(self.read_places())
 
 
 def zone_lookup(zones: DataFrame) -> SP.ZoneIndex:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.functions.parsing import clock_ts
 from hearthmap.operators.commute import CUTOFFS, REQUEST_MODES
 
 # Place searches cap each response at this many results.
@@ -105,9 +106,8 @@ def travel_requests(places: DataFrame, run_date: dt.date, tz: str, modes: list[s
         .otherwise(base)
     )
     clock = F.upper(F.regexp_replace(F.col("time"), r"\s+", ""))
-    local = F.try_to_timestamp(F.concat(F.col("depart_date").cast("string"), F.lit(" "), clock), F.lit("yyyy-MM-dd h:mma"))
-    local_ntz = local.cast("timestamp_ntz")
-    modes = F.array(*[F.lit(m) for m in (modes or REQUEST_MODES)])
+    local_ntz = clock_ts(F.col("depart_date").cast("string"), clock)
+    modes = F.array(*[F.lit(m) for m in (REQUEST_MODES if modes is None else modes)]).cast("array<string>")
     cutoffs = F.array(*[F.lit(c) for c in CUTOFFS])
     out = (
         places.select("place_name", "time", "weekday")

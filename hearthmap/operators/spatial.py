@@ -44,11 +44,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Bytes per stored edge or store in an index row, for the size estimate.
 _EDGE_BYTES = 48
 # Store grid: cell sizes (degrees) tried in turn before the all-stores level.
-DEFAULT_STORE_CELLS = (0.01, 0.05, 0.25)
-# Largest store table the grid levels and the all-stores row may hold: each
-# store is replicated into 9 cells per level, and every level is broadcast, so
-# this bounds each broadcast at roughly 9 x 150k x 48 bytes (about 65 MB).
-MAX_STORES = 150_000
+DEFAULT_STORE_CELLS = (0.01, 0.05, 0.25, 1.5)
+# Largest store table whose grid levels are broadcast: each store is replicated
+# into 9 cells per level, so this bounds each broadcast at roughly
+# 9 x 150k x 48 bytes (about 65 MB). Larger ones are joined by a shuffle.
+BROADCAST_STORES = 150_000
 
 
 @dataclass
@@ -208,6 +208,7 @@ def with_union_membership(
 class StoreIndex:
     sizes: list[float]  # cell degrees per level, finest first
     table: DataFrame  # level, cy, cx, stores
+    broadcast: bool = True
 
 
 # A last grid level with cells wider than the globe: every point's 3 x 3
@@ -219,18 +220,16 @@ def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELL
     """Grid levels of replicated store lists in one table, the last level
     holding every store.
 
-    The store table is counted first: its size is bounded by the search that
-    produced it, and the levels are only built (and broadcast) within that
-    bound. All levels are built by one aggregation and stored once.
+    The stores are counted first: the levels of a larger table are joined by
+    a shuffle instead of a broadcast. All levels are built by one aggregation
+    and stored once.
     """
     pts = materialize(
         stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .select(F.col("name"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
         .distinct()
     )
-    n = pts.count()
-    if n > MAX_STORES:
-        raise ValueError(f"{n} stores exceed the nearest-store bound of {MAX_STORES}")
+    small = pts.count() <= BROADCAST_STORES
     sizes = [*cells, WHOLE_GLOBE_DEG]
     levels = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(sz).alias("size")) for i, sz in enumerate(sizes)])
     offsets = F.sequence(F.lit(-1), F.lit(1))
@@ -246,7 +245,7 @@ def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELL
         )
     )
     table = materialize(rep.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("stores")))
-    return StoreIndex(sizes, table)
+    return StoreIndex(sizes, table, small)
 
 
 def _best(stores: Column, py: Column, px: Column) -> Column:
@@ -284,7 +283,7 @@ def with_nearest_store(points: DataFrame, idx: StoreIndex, lon: str, lat: str, n
         cy = F.when(need, F.floor(py / size))
         cx = F.when(need, F.floor(px / size))
         level = idx.table.where(F.col("level") == i).select(F.col("cy").alias("_cy"), F.col("cx").alias("_cx"), "stores")
-        t = F.broadcast(level)
+        t = F.broadcast(level) if idx.broadcast else level
         cur = cur.withColumn("_cy", cy).withColumn("_cx", cx).join(t, on=["_cy", "_cx"], how="left")
         cand = _best(F.col("stores"), py, px)
         accept = F.lit(True) if i == last else cand["d"] < _block_radius_m(py, px, size)

@@ -154,13 +154,15 @@ def _layer_files_key(spark: SparkSession, base_dir: str) -> tuple:
     for name in _LAYER_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
+        if not fs.exists(path):  # only an index that needs this layer will miss it
+            continue
         for st in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
             parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return tuple(parts)
 
 
 def layers(spark: SparkSession, base_dir: str) -> EN.Layers:
-    """Indexes over the location layers, built once per session and layer files.
+    """Indexes over the location layers, each built once per session and layer files.
 
     The layers are small, fixed-size tables that change rarely, while every
     enrichment reads them; their indexes are checkpointed, so reusing them
@@ -170,11 +172,11 @@ def layers(spark: SparkSession, base_dir: str) -> EN.Layers:
     key = _layer_files_key(spark, base_dir)
     hit = _layer_cache.get(key)
     if hit is None:
-        hit = EN.build_layers(
-            isochrone_zones(spark, base_dir),
-            flood_zones(spark, base_dir),
-            store_points(spark, base_dir),
-            _t(spark, base_dir, "places"),
+        hit = EN.Layers(
+            lambda: isochrone_zones(spark, base_dir),
+            lambda: flood_zones(spark, base_dir),
+            lambda: store_points(spark, base_dir),
+            lambda: _t(spark, base_dir, "places"),
         )
         _layer_cache[key] = hit
     return hit
@@ -388,7 +390,7 @@ PROFILE_ZONE_KEYS = [
 
 def select_zones(spark: SparkSession, base_dir: str, keys: list[tuple[str, str, int]] | None = None) -> DataFrame:
     """Travel-time areas named by a selection of keys (default: those the saved searches test)."""
-    sel = spark.createDataFrame(keys or PROFILE_ZONE_KEYS, "place_name string, commute_mode string, cutoff_time int")
+    sel = spark.createDataFrame(PROFILE_ZONE_KEYS if keys is None else keys, "place_name string, commute_mode string, cutoff_time int")
     return L.select_zones(isochrone_zones(spark, base_dir), sel)
 
 
@@ -574,7 +576,7 @@ def snapshot_backfill(spark: SparkSession, base_dir: str, runs: list[tuple[dt.da
         "sale": (_t(spark, base_dir, "sale_feed"), SALE_ORIGIN),
         "rental": (_t(spark, base_dir, "rental_feed"), RENTAL_ORIGIN),
     }
-    return JB.snapshot_backfill(spark, feeds, runs or default_backfill_runs(spark, base_dir), root)
+    return JB.snapshot_backfill(spark, feeds, default_backfill_runs(spark, base_dir) if runs is None else runs, root)
 
 
 def _daily(spark: SparkSession, base_dir: str, feed: str, load_day, origin: str) -> DataFrame:

@@ -82,14 +82,6 @@ def location_layers_load(
     )
 
 
-def stored_layers(spark: SparkSession, work_root: str) -> EN.Layers | None:
-    """Indexes over the stored layer tables, or None if they were never loaded."""
-    tables = {name: V.read_current(spark, f"{work_root}/{name}") for name in ("places", "zones", "flood", "stores")}
-    if any(t is None for t in tables.values()):
-        return None
-    return EN.build_layers(tables["zones"], tables["flood"], tables["stores"], tables["places"])
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -126,7 +118,8 @@ def write_day_snapshots(
     in the manifest; the latest manifest entry of a day names its run.
     """
     spark = raw.sparkSession
-    seen = raw.where(F.col("landed_at") <= F.lit(run_instant))
+    instant = F.lit(run_instant.isoformat(sep=" ")).cast("timestamp_ntz")  # as text, no time zone is applied
+    seen = raw.where(F.col("landed_at") <= instant)
     days = seen.select(F.col("scrape_day").alias("scrape_dt")).distinct()
     if not force:
         done = _manifest(spark, work_root).where(F.col("feed") == feed).select("scrape_dt")
@@ -137,14 +130,14 @@ def write_day_snapshots(
     rows = seen.where(F.col("scrape_day").isin(todo))
     snapshot, quarantine = _clean(feed, rows, origin)
     (
-        snapshot.repartition("scrape_dt")
+        snapshot.hint("rebalance", "scrape_dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_dt")
         .parquet(f"{work_root}/snapshots/{feed}")
     )
     (
-        quarantine.repartition("scrape_day")
+        quarantine.hint("rebalance", "scrape_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_day")
@@ -160,7 +153,7 @@ def write_day_snapshots(
     entries.select(
         F.lit(feed).alias("feed"),
         "scrape_dt",
-        F.lit(run_instant).cast("timestamp_ntz").alias("written_for"),
+        instant.alias("written_for"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.lit(_now()).cast("timestamp_ntz").alias("recorded_at"),
     ).coalesce(1).write.mode("append").parquet(f"{work_root}/manifest")
@@ -186,6 +179,11 @@ def snapshot_backfill(
     return latest.select("feed", "scrape_dt", "w.written_for", "w.rows")
 
 
+def write_repeated_ids(extra: DataFrame, path: str) -> None:
+    """Keep the rows that lost to another of their id; a day written again replaces its rows."""
+    extra.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scrape_dt").parquet(path)
+
+
 def read_snapshot_day(spark: SparkSession, work_root: str, feed: str, day: dt.date) -> DataFrame:
     """One day's snapshot; the day filter prunes to that partition's files."""
     return spark.read.parquet(f"{work_root}/snapshots/{feed}").where(F.col("scrape_dt") == F.lit(day))
@@ -293,7 +291,7 @@ def daily_refresh(
             current = CUR.rental_current(snaps, load_day, history)[0]
         profiles = PR.RENTAL_PROFILES
 
-    extra.write.mode("append").parquet(f"{work_root}/quarantine/{feed}_repeated_ids")
+    write_repeated_ids(extra, f"{work_root}/quarantine/{feed}_repeated_ids")
     current = materialize(current)
     CUR.assert_unique(current, "mls_id" if feed == "sale" else "rfaster_id")
     current = V.write_version(current, f"{work_root}/current/{feed}", note=str(load_day))

@@ -9,6 +9,7 @@ as ``""``), and doubles are written in their shortest round-tripping form.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmap.sources.schemas import STORES_CSV
 
@@ -25,8 +26,10 @@ CSV_OPTIONS = {
 
 
 def write_stores_csv(stores: DataFrame, path: str) -> None:
+    # a name that starts with a backslash gets another, so none can look like the NULL marker
+    name = F.when(F.col("name").startswith("\\"), F.concat(F.lit("\\"), "name")).otherwise(F.col("name"))
     (
-        stores.select("name", "latitude", "longitude")
+        stores.select(name.alias("name"), "latitude", "longitude")
         .write.mode("errorifexists")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
         .option("quoteAll", "false")
@@ -35,7 +38,8 @@ def write_stores_csv(stores: DataFrame, path: str) -> None:
 
 
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORES_CSV).options(**CSV_OPTIONS).csv(path)
+    stores = spark.read.schema(STORES_CSV).options(**CSV_OPTIONS).csv(path)
+    return stores.withColumn("name", F.regexp_replace("name", r"^\\", ""))
 
 
 def store_csv_roundtrip(stores: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Continuous day loads: process each scrape day once it is complete.
 
 Pages land as files. A scrape day is complete when a row of a later scrape
-day lands, or when the stream ends; its load is the day's rows landed by
-then. Rows that land after their day completed are not applied; they are
+day lands; its load is the day's rows landed by then. When a run ends, the days
+still open are loaded with what has landed so far and stay open: the next run
+adds their later rows and loads them again, so several runs give the same days
+as one. Rows that land after their day completed are not applied; they are
 counted per day in a side table.
 
 The stream is a file source read with ``foreachBatch``. Completion is a
@@ -37,7 +39,6 @@ BATCH_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("max_day", T.DateType()),
         T.StructField("pending", T.StringType()),
-        T.StructField("final", T.BooleanType()),
     ]
 )
 WRITTEN_SCHEMA = T.StructType([T.StructField("scrape_day", T.DateType()), T.StructField("batch_id", T.LongType())])
@@ -93,7 +94,7 @@ class DayLoader:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last = self._last_batch()
-        if last is not None and (batch_id <= last["batch_id"] or last["final"]):
+        if last is not None and batch_id <= last["batch_id"]:
             return
         spark = self.spark
         prev_max = last["max_day"] if last is not None else None
@@ -129,29 +130,27 @@ class DayLoader:
         self._record(
             "late", late.select("scrape_day", F.lit(batch_id).cast("bigint").alias("batch_id"), "late_rows")
         )
-        self._record("batches", spark.createDataFrame([(batch_id, new_max, pending_path, False)], BATCH_SCHEMA))
+        self._record("batches", spark.createDataFrame([(batch_id, new_max, pending_path)], BATCH_SCHEMA))
 
-    def _complete(self, rows: DataFrame | None, batch_id: int) -> None:
-        if rows is None:
-            return
+    def _load(self, rows: DataFrame) -> list[dt.date]:
         days = sorted(r["scrape_day"] for r in rows.select("scrape_day").distinct().collect())
-        if not days:
-            return
-        self.on_complete(rows, days)
-        self._record("written", self.spark.createDataFrame([(d, batch_id) for d in days], WRITTEN_SCHEMA))
+        if days:
+            self.on_complete(rows, days)
+        return days
+
+    def _complete(self, rows: DataFrame | None, batch_id: int) -> None:
+        days = self._load(rows) if rows is not None else []
+        if days:
+            self._record("written", self.spark.createDataFrame([(d, batch_id) for d in days], WRITTEN_SCHEMA))
 
     def finish(self) -> None:
-        """The stream ended: every still-open day is complete."""
-        last = self._last_batch()
-        if last is not None and last["final"]:
-            return
-        final_id = (last["batch_id"] + 1) if last is not None else 0
-        self._complete(self._pending(last), final_id)
-        max_day = last["max_day"] if last is not None else None
-        self._record("batches", self.spark.createDataFrame([(final_id, max_day, None, True)], BATCH_SCHEMA))
+        """The run ended: load the days still open as they are, and leave them open for the next run."""
+        self._load(self._pending(self._last_batch()))
 
     def late_counts(self) -> DataFrame:
         late = _read(self.spark, f"{self.root}/late", LATE_SCHEMA)
+        # a batch that was stopped and ran again has recorded its counts twice
+        late = late.groupBy("scrape_day", "batch_id").agg(F.max("late_rows").alias("late_rows"))
         return late.groupBy("scrape_day").agg(F.sum("late_rows").cast("bigint").alias("late_rows"))
 
 
@@ -164,7 +163,7 @@ def run_day_stream(
     files_per_batch: int = 10,
     finish: bool = True,
 ) -> DayLoader:
-    """Run the landed-files stream until no files are left, then close open days.
+    """Run the landed-files stream until no files are left, then load the open days too.
 
     ``source_dir`` holds Parquet files of landed rows; files are taken in
     arrival order. Rerunning with the same ``state_root`` resumes from the

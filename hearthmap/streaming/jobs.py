@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hearthmap.operators import current as CUR
 from hearthmap.operators import rental_clean as RC
 from hearthmap.operators import sale_clean as SC
+from hearthmap.plans.jobs import write_repeated_ids
 from hearthmap.session import materialize
 from hearthmap.sources import versioned as V
 from hearthmap.sources.schemas import RENTAL_FEED, SALE_FEED
@@ -25,14 +26,14 @@ from hearthmap.streaming.day_loads import run_day_stream
 
 def _write_days(snapshot: DataFrame, quarantine: DataFrame, root: str, feed: str) -> None:
     (
-        snapshot.repartition("scrape_dt")
+        snapshot.hint("rebalance", "scrape_dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_dt")
         .parquet(f"{root}/snapshots/{feed}")
     )
     (
-        quarantine.repartition("scrape_day")
+        quarantine.hint("rebalance", "scrape_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_day")
@@ -60,19 +61,19 @@ def load_rental_days(spark: SparkSession, work_root: str, days: list[dt.date]) -
     All days of a batch are settled in one distributed pass: one row per unit
     and day is kept, and first-seen dates run over the previous load's table
     (load 0) and the new loads with the gaps-and-islands rule, so a unit
-    present since before the batch keeps its carried date. Days the committed
-    table already holds are skipped, so a replayed batch loads nothing twice.
+    present since before the batch keeps its carried date. Loading a day again
+    replaces what it gave before. A day without any clean row is not a load.
     """
     root = f"{work_root}/current/rental"
-    last = V.latest_commit(spark, root)
-    done = dt.date.fromisoformat(last["note"]) if last is not None else None
-    todo = [d for d in sorted(days) if done is None or d > done]
+    rows = spark.read.parquet(f"{work_root}/snapshots/rental").where(F.col("scrape_dt").isin(days))
+    todo = sorted(r["scrape_dt"] for r in rows.select("scrape_dt").distinct().collect())
     if not todo:
         return
-    prev = spark.read.parquet(last["path"]) if last is not None else None
-    rows = spark.read.parquet(f"{work_root}/snapshots/rental").where(F.col("scrape_dt").isin(todo))
+    last = V.latest_commit(spark, root)
+    before = V.latest_commit(spark, root, F.col("note") < F.lit(str(todo[0])))
+    prev = spark.read.parquet(before["path"]) if before is not None else None
     kept, extra = CUR.one_row_per_id_per_day(rows, "rfaster_id", "scrape_dt")
-    extra.write.mode("append").parquet(f"{work_root}/quarantine/rental_repeated_ids")
+    write_repeated_ids(extra, f"{work_root}/quarantine/rental_repeated_ids")
     dated = materialize(CUR.carry_first_seen_over_loads(kept, prev, todo))
     version = int(last["version"]) if last is not None else 0
     for d in todo:

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmap.functions import parsing as P
 from hearthmap.operators import current as CUR
 from hearthmap.operators import rental_clean as RC
 from hearthmap.plans import catalog
@@ -18,6 +19,7 @@ from hearthmap.sources import pages as PG
 from hearthmap.sources import store_csv as CSV
 from hearthmap.sources import versioned as V
 from hearthmap.sources.tables import read_table
+from hearthmap.streaming import jobs as stream_jobs
 
 
 def _fresh() -> str:
@@ -198,3 +200,44 @@ def test_newest_agrees_with_the_newest_flags(spark, sf001):
     rental = {r["rfaster_id"] for r in catalog.rental_newest(spark, sf001).collect()}
     assert sale == {(r["profile"], r["listing_id"]) for r in matches if r["profile"] != "rental"}
     assert rental == {r["listing_id"] for r in matches if r["profile"] == "rental"}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Edmonton"])
+def test_wall_clock_times_ignore_the_session_zone(spark, zone):
+    """2:30 on 8 March 2026 does not exist in Edmonton, where clocks skip an hour."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.createDataFrame([("2026-03-08 2:30:00 AM", "2:30am", "639084402001234567")], "c string, t string, n string")
+        changed, departs, inserted = row.select(
+            P.price_change_ts(F.col("c")), P.clock_ts(F.lit("2026-03-08"), F.col("t")), P.ticks_ts(F.col("n"))
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert changed == departs == dt.datetime(2026, 3, 8, 2, 30)
+    assert inserted == dt.datetime(1, 1, 1) + dt.timedelta(microseconds=63908440200123456)
+
+
+def test_large_days_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("sha2(string(id), 256) text", "date'2026-05-01' scrape_dt", "date'2026-05-01' scrape_day")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        stream_jobs._write_days(rows.drop("scrape_day"), rows.drop("scrape_dt"), str(tmp_path), "sale")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list((tmp_path / "snapshots/sale/scrape_dt=2026-05-01").glob("*.parquet"))) > 3
+
+
+def test_a_page_on_one_line_and_no_days_at_all(spark, tmp_path):
+    folder = tmp_path / "sale/scrape_day=2026-05-01/page=00000100"
+    folder.mkdir(parents=True)
+    (folder / "page.txt").write_text('[{"Id": "1"}, {"Id": "2"}]')  # made up for the test
+    assert [r["Id"] for r in PG.scan_pages(spark, str(tmp_path), "sale").orderBy("Id").collect()] == ["1", "2"]
+    assert PG.scan_pages(spark, str(tmp_path), "sale", days=[]).count() == 0
+
+
+def test_store_names_that_look_like_markers_survive_csv(spark, tmp_path):
+    names = [None, "", "\\N", "\\\\N", "\\", ' "a", \n b ']
+    stores = spark.createDataFrame([(n, 1.0, 2.0) for n in names], "name string, latitude double, longitude double")
+    assert {r["name"] for r in CSV.store_csv_roundtrip(stores, str(tmp_path / "stores")).collect()} == set(names)
