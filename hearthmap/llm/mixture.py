@@ -173,6 +173,8 @@ def _slots(spark, sources: DataFrame, seed: int) -> DataFrame:
     excess = _intervals(balance, "over", passed_on).select("taken_source", F.col("low").alias("over_low")).distinct()
     places = (
         counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        # each count becomes many slots, so the few counts are first dealt to as many tasks as a shuffle has
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "taken_source")
         .withColumn("place", F.explode(F.expr("sequence(first, first + n - 1)")))
         .join(balance.select("taken_source", "due", "blocks"), "taken_source")
     )
