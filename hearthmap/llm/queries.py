@@ -93,8 +93,7 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How predictable every document is by the words of all documents."""
-    docs = read_table(spark, base_dir, "documents")
-    return lm_score.score(docs, docs)
+    return lm_score.score(read_table(spark, base_dir, "documents"))
 
 
 def license_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hearthmap.llm import lm_score
 from hearthmap.llm import nearest as nearest_module
 from hearthmap.llm.lm_score import score
 from hearthmap.llm.mixture import mix_sources
@@ -91,7 +92,10 @@ def test_urls_equal_every_rule_tried(spark):
     assert parts["x://y://z/a"] == ("y:", "//z/a") and parts["http://a/\n/b"] == ("a", "/\n/b")
 
 
-def test_scores_equal_plain_backoff(spark, sf001):
+@pytest.mark.parametrize("chunk_words, partition_words", [(1 << 20, 1 << 21), (997, 20_000)])
+def test_scores_equal_plain_backoff(spark, sf001, monkeypatch, chunk_words, partition_words):
+    monkeypatch.setattr(lm_score, "CHUNK_WORDS", chunk_words)
+    monkeypatch.setattr(lm_score, "WORDS_PER_PARTITION", partition_words)
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     words = {r["doc_id"]: "".join(r["text"] or "").lower().encode().split() for r in docs.collect()}
     one = Counter(w for text in words.values() for w in text)
@@ -105,12 +109,22 @@ def test_scores_equal_plain_backoff(spark, sf001):
         ]
         return sum(logs) / len(logs) if logs else None
 
-    found = {r["doc_id"]: r["score"] for r in score(docs, docs).collect()}
-    assert found == pytest.approx({k: plain(text) for k, text in words.items()})
+    expected = pytest.approx({k: plain(text) for k, text in words.items()})
+    assert {r["doc_id"]: r["score"] for r in score(docs).collect()} == expected
+    assert {r["doc_id"]: r["score"] for r in score(docs, docs).collect()} == expected
+
+
+def test_scores_of_a_text_against_another_corpus(spark):
+    corpus = spark.createDataFrame([(1, "a b a b c"), (2, "a b")], "doc_id long, text string")
+    texts = spark.createDataFrame([("x", "A b z")], "doc_id string, text string")
+    row = score(texts, corpus).first()
+    assert (row["doc_id"], row["n_words"]) == ("x", 3)
+    assert row["score"] == pytest.approx((math.log(0.4 * 3 / 7) + math.log(3 / 3) + math.log(0.4 / 7)) / 3)
+    assert score(texts, corpus.limit(0)).first()["score"] == pytest.approx(math.log(0.4))
 
 
 def test_scores_of_odd_documents(spark):
-    rows = score(odd_docs(spark), odd_docs(spark)).collect()
+    rows = score(odd_docs(spark)).collect()
     assert len(rows) == len({i for i, *_ in ODD_DOCS})
     assert {r["doc_id"] for r in rows if r["score"] is None} == {1, 2, 3}
-    assert score(no_docs(spark), no_docs(spark)).count() == 0
+    assert score(no_docs(spark)).count() == 0
