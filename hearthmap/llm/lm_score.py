@@ -127,9 +127,10 @@ def score(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
 def _chunks(docs: DataFrame) -> DataFrame:
     """The documents packed into chunks, written to the shared folder and reread.
 
-    ``words`` are the hashes of a chunk's different words, sorted, and
-    ``tokens`` the texts as positions in them. A chunk that starts inside a
-    text carries the word before it along, as the first half of a pair.
+    ``words`` are the hashes of a chunk's different words, most frequent first,
+    and ``tokens`` the texts as positions in them, so most are small. A chunk
+    that starts inside a text carries the word before it along, as the first
+    half of a pair.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,15 +145,17 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 to = min(at + CHUNK_WORDS, len(words))
                 inside = np.clip(ends, at, to) - np.clip(starts, at, to)
                 held = (inside > 0) | ((lengths == 0) & (at == 0))
-                carried = int(not (starts == at).any())
-                different, tokens = np.unique(words[at - carried : to], return_inverse=True)
+                carried = int(at > 0 and not (starts == at).any())
+                different, tokens, n = np.unique(words[at - carried : to], return_inverse=True, return_counts=True)
+                by_frequency = np.argsort(-n, kind="stable")
+                rank = np.argsort(by_frequency)
                 row = {
                     "chunk": chunk,
                     "doc_ids": ids.filter(pa.array(held)).to_pylist(),
                     "lengths": _pack(inside[held]),
                     "carried": carried,
-                    "words": _pack(different),
-                    "tokens": _pack(tokens.astype(np.uint32)),
+                    "words": _pack(different[by_frequency]),
+                    "tokens": _pack(rank[tokens].astype(np.uint32)),
                     "n_words": to - at,
                 }
                 yield pa.RecordBatch.from_pylist([row], schema=arrow_chunk)
