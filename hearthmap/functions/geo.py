@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthmap.functions.parsing import whole_json
+
 # Mean Earth radius used for great-circle distances, in metres.
 EARTH_RADIUS_M = 6371008.7714
 
@@ -26,7 +28,7 @@ def geojson_parts(text: Column) -> Column:
     A Polygon becomes one part. Text that is not one of the two types, or whose
     coordinates do not parse, gives NULL.
     """
-    head = F.from_json(text, "struct<type:string,coordinates:string>")
+    head = F.from_json(whole_json(text), "struct<type:string,coordinates:string>")
     coords = head["coordinates"]
     parts = (
         F.when(head["type"] == "MultiPolygon", F.from_json(coords, _MULTIPOLYGON))

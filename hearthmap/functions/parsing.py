@@ -205,3 +205,13 @@ def available_date(text: Column, as_of: Column) -> Column:
 
 def contains_flag(text: Column, word: str) -> Column:
     return F.coalesce(text.contains(word), F.lit(False))
+
+
+def whole_json(text: Column) -> Column:
+    """``text`` if it is one JSON value with nothing after it, else NULL.
+
+    ``from_json`` alone stops reading at the end of the first value. Set as a
+    member of an object, a value with more text behind it breaks the object.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    return F.when(F.from_json(wrapped, "struct<complete:boolean>")["complete"], text)

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions.parsing import clock_ts
+from hearthmap.functions.parsing import clock_ts, whole_json
 from hearthmap.operators.commute import CUTOFFS, REQUEST_MODES
 
 # Place searches cap each response at this many results.
@@ -62,7 +62,7 @@ def store_grid_tiles(
 
 def saturated_tiles(search: DataFrame) -> DataFrame:
     """Largest result count per tile; tiles at the cap may have lost results."""
-    results = F.from_json(F.col("body"), "struct<results:array<string>>")["results"]
+    results = F.from_json(whole_json(F.col("body")), "struct<results:array<string>>")["results"]
     n = F.coalesce(F.size(results), F.lit(0))
     n = F.when(n < 0, F.lit(0)).otherwise(n)
     return (

@@ -1,14 +1,18 @@
 """Saved searches over the wide tables, ordered newest first.
 
-A profile is data: a name, the feed it reads, a predicate over the wide
-table and the columns it returns. Flags and bands are read from the wide
-table's maps by name, so a profile can name any place, mode and cutoff.
+A profile is data: a name, the feed it reads, conditions on the listing itself
+and on its commute flags, and the columns it returns. Flags and bands are read
+from the wide table's maps by name, so a profile can name any place, mode and
+cutoff. Conditions on the listing need no location features, so they can be
+applied before the listings are located.
 Comparisons are three-valued SQL: a NULL in a tested column drops the row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +51,8 @@ def rental_order() -> list[Column]:
 class Profile:
     name: str
     feed: str  # "sale" or "rental"
-    predicate: Callable[[], Column]
+    listed: Callable[[], Column]  # over the columns of the current table
+    reachable: Callable[[], Column]  # over the commute flags
     columns: list  # names (str) or (alias, Column builder)
 
     def select_list(self) -> list[Column]:
@@ -65,6 +70,14 @@ def _bands(*names: str) -> list:
     return [(n, (lambda n=n: band(n))) for n in names]
 
 
+def _near_campus_plant_and_centre() -> Column:
+    return flag("north_campus_car_30") & flag("east_plant_car_40") & flag("city_centre_walk_transit_40")
+
+
+def _near_centre_not_lake() -> Column:
+    return (flag("city_centre_car_25") | flag("city_centre_walk_30")) & ~F.coalesce(flag("lake_club_car_10"), F.lit(False))
+
+
 def _commuter() -> Column:
     return (
         F.col("price").between(300000, 650000)
@@ -72,9 +85,6 @@ def _commuter() -> Column:
         & (F.col("bathrooms") >= 2)
         & covered_parking(F.col("parking"))
         & ~F.col("listing_type").isin("Mobile Home", "Apartment")
-        & flag("north_campus_car_30")
-        & flag("east_plant_car_40")
-        & flag("city_centre_walk_transit_40")
     )
 
 
@@ -87,7 +97,6 @@ def _compact() -> Column:
         & (F.col("bedrooms_above") >= 2)
         & (F.col("bedrooms") <= 3)
         & covered_parking(F.col("parking"))
-        & flag("east_plant_car_20")
         & ((t == "Apartment") | ((t != "Apartment") & (F.col("stories") < 3)))
     )
 
@@ -101,8 +110,6 @@ def _large() -> Column:
         & (F.col("parking_spaces") >= 2)
         & (F.col("sq_feet_in") >= 2000)
         & ((t == "House") | t.isNull())
-        & (flag("city_centre_car_25") | flag("city_centre_walk_30"))
-        & ~F.coalesce(flag("lake_club_car_10"), F.lit(False))
     )
 
 
@@ -115,9 +122,6 @@ def _rental() -> Column:
         & (F.col("dogs") == F.lit(True))
         & (F.col("smoking") == "Non-Smoking")
         & (F.col("garage_size") != "street parking")
-        & flag("north_campus_car_30")
-        & flag("east_plant_car_40")
-        & flag("city_centre_walk_transit_40")
     )
 
 
@@ -127,6 +131,7 @@ COMMUTER = Profile(
     "commuter",
     "sale",
     _commuter,
+    _near_campus_plant_and_centre,
     _SALE_HEAD
     + _bands(
         "city_centre_walk_time",
@@ -142,6 +147,7 @@ COMPACT = Profile(
     "compact",
     "sale",
     _compact,
+    lambda: flag("east_plant_car_20"),
     _SALE_HEAD
     + _bands("east_plant_car_time", "city_centre_car_time", "north_campus_car_time")
     + ["grocery_store_name", "m_to_grocery", "listing_description"],
@@ -151,6 +157,7 @@ LARGE = Profile(
     "large",
     "sale",
     _large,
+    _near_centre_not_lake,
     _SALE_HEAD
     + ["mls_number", "listing_description"]
     + _bands(
@@ -167,6 +174,7 @@ RENTAL = Profile(
     "rental",
     "rental",
     _rental,
+    _near_campus_plant_and_centre,
     ["rfaster_id", "link", "price", "first_seen_dt", "scrape_dt", "flood_risk"]
     + _bands(
         "city_centre_walk_time",
@@ -181,10 +189,15 @@ SALE_PROFILES = [COMMUTER, COMPACT, LARGE]
 RENTAL_PROFILES = [RENTAL]
 
 
+def open_to(current: DataFrame, profiles: list[Profile]) -> DataFrame:
+    """The listings that at least one profile can still match once they are located."""
+    return current.where(reduce(or_, [F.coalesce(p.listed(), F.lit(False)) for p in profiles]))
+
+
 def matches(wide: DataFrame, profile: Profile) -> DataFrame:
     """A profile's matching rows with its columns, unordered."""
     order_cols = ["mls_insert_dt", "price_change_dt"] if profile.feed == "sale" else []
-    return wide.where(F.coalesce(profile.predicate(), F.lit(False))).select(
+    return wide.where(F.coalesce(profile.listed() & profile.reachable(), F.lit(False))).select(
         *profile.select_list(), *[c for c in order_cols if c not in _names(profile)]
     )
 

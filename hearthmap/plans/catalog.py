@@ -251,12 +251,18 @@ def rental_enriched_wide(spark: SparkSession, base_dir: str, load_day=None, lay:
 # --- saved searches ------------------------------------------------------------------
 
 
+def _searched_wide(
+    spark: SparkSession, base_dir: str, profiles: list[PR.Profile], load_day=None, lay: EN.Layers | None = None
+) -> DataFrame:
+    """The wide rows that the profiles, all of one feed, may match: price, rooms
+    and the like are tested before the listings are located."""
+    table = sale_current_table if profiles[0].feed == "sale" else rental_current_table
+    candidates = PR.open_to(table(spark, base_dir, load_day), profiles)
+    return materialize(EN.enrich(candidates, lay or layers(spark, base_dir)))
+
+
 def _profile(spark: SparkSession, base_dir: str, profile: PR.Profile, load_day=None) -> DataFrame:
-    if profile.feed == "sale":
-        wide = sale_enriched_wide(spark, base_dir, load_day)
-    else:
-        wide = rental_enriched_wide(spark, base_dir, load_day)
-    return PR.run_profile(wide, profile)
+    return PR.run_profile(_searched_wide(spark, base_dir, [profile], load_day), profile)
 
 
 def profile_sale_commuter(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
@@ -347,7 +353,7 @@ def _all_matches(wide_sale: DataFrame | None, wide_rental: DataFrame | None) ->
 
 def sale_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
     """Each for-sale profile's matches tied at its latest recency; needs no ranking."""
-    wide = sale_enriched_wide(spark, base_dir, load_day)
+    wide = _searched_wide(spark, base_dir, PR.SALE_PROFILES, load_day)
     out = None
     for p in PR.SALE_PROFILES:
         m = PR.matches(wide, p).select("mls_id", "mls_insert_dt", "price_change_dt")
@@ -357,7 +363,9 @@ def sale_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
 
 
 def rental_newest(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
-    m = PR.matches(rental_enriched_wide(spark, base_dir, load_day), PR.RENTAL).select("rfaster_id", "first_seen_dt")
+    """The rental profile's matches tied at its latest first-seen day."""
+    wide = _searched_wide(spark, base_dir, PR.RENTAL_PROFILES, load_day)
+    m = PR.matches(wide, PR.RENTAL).select("rfaster_id", "first_seen_dt")
     return PR.newest(m, PR.RENTAL).select("rfaster_id", F.col("recency").alias("first_seen_dt"))
 
 
@@ -365,7 +373,8 @@ def all_profile_matches(spark: SparkSession, base_dir: str, load_day=None) -> Da
     """Every saved search's matches with position and newest flag."""
     lay = layers(spark, base_dir)
     return _all_matches(
-        sale_enriched_wide(spark, base_dir, load_day, lay), rental_enriched_wide(spark, base_dir, load_day, lay)
+        _searched_wide(spark, base_dir, PR.SALE_PROFILES, load_day, lay),
+        _searched_wide(spark, base_dir, PR.RENTAL_PROFILES, load_day, lay),
     )
 
 
@@ -603,8 +612,8 @@ def candidate_report(spark: SparkSession, base_dir: str, load_day=None) -> DataF
     """Publish all and newest matches per profile as HTML tables."""
     root = run_folder(spark, "reports")
     lay = layers(spark, base_dir)
-    wide_sale = sale_enriched_wide(spark, base_dir, load_day, lay)
-    wide_rental = rental_enriched_wide(spark, base_dir, load_day, lay)
+    wide_sale = _searched_wide(spark, base_dir, PR.SALE_PROFILES, load_day, lay)
+    wide_rental = _searched_wide(spark, base_dir, PR.RENTAL_PROFILES, load_day, lay)
     _, sale_reports = JB.profile_outputs(wide_sale, PR.SALE_PROFILES)
     _, rental_reports = JB.profile_outputs(wide_rental, PR.RENTAL_PROFILES)
     return RP.write_reports(sale_reports + rental_reports, f"{root}/reports")

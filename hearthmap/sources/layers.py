@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import geojson_parts, parts_bbox
+from hearthmap.functions.parsing import whole_json
 
 ZONE_KEY = ["place_name", "commute_mode", "cutoff_time"]
 REJECT_COLUMNS = ["layer", "source_key", "reason"]
@@ -110,7 +111,7 @@ _SEARCH_BODY = (
 
 def store_points_with_rejects(search: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store points from place-search responses, repeats kept."""
-    body = F.from_json(F.col("body"), _SEARCH_BODY)
+    body = F.from_json(whole_json(F.col("body")), _SEARCH_BODY)
     parsed = search.select("tile_no", "body", body["results"].alias("results"))
     points = parsed.where(F.col("results").isNotNull()).select(
         "tile_no", F.posexplode("results").alias("result_no", "r")

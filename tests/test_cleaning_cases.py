@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmap.functions import parsing as P
-from hearthmap.functions.geo import sphere_distance_m
+from hearthmap.functions.geo import geojson_parts, sphere_distance_m
 from hearthmap.operators import current as CUR
-from hearthmap.operators.layers_ops import travel_requests
+from hearthmap.operators.layers_ops import saturated_tiles, travel_requests
 from hearthmap.operators.profiles import sale_order, sale_recency
 from hearthmap.operators.ranking import with_positions
+from hearthmap.sources.layers import store_points_with_rejects
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -223,3 +224,16 @@ def test_profile_views_are_registered(spark, sf0001):
     assert names == ["candidates_commuter", "candidates_compact", "candidates_large", "candidates_rental"]
     got = {r["mls_id"] for r in PR.read_profile_view(spark, "commuter").collect()}
     assert got == {r["mls_id"] for r in catalog.profile_sale_commuter(spark, sf0001).collect()}
+
+
+@pytest.mark.parametrize("after", ["x", " {}", "}", "]", ",", "} x"])
+def test_text_after_json_is_refused(spark, after):
+    body = '{"results": [{"name": "s", "geocodes": {"main": {"latitude": 1.0, "longitude": 2.0}}}]}'
+    search = spark.createDataFrame([(1, body + " \n"), (2, body + after), (3, None), (4, "")], "tile_no int, body string")
+    points, rejects = store_points_with_rejects(search)
+    assert [r["tile_no"] for r in points.collect()] == [1]
+    assert {(r["source_key"], r["reason"]) for r in rejects.collect()} == {("2", "bad_body"), ("3", "null_body"), ("4", "bad_body")}
+    assert {r["tile_no"]: r["n_results"] for r in saturated_tiles(search).collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
+    shape = '{"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}'
+    shapes = spark.createDataFrame([(shape,), (shape + after,)], "shape string")
+    assert [r[0] is None for r in shapes.select(geojson_parts(F.col("shape"))).collect()] == [False, True]
