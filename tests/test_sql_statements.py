@@ -34,5 +34,4 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_query_equals_sql(spark, request, folder, query, sql):
     base = request.getfixturevalue(folder)
-    n = assert_same_rows(query(spark, base), base, sql)
-    assert n >= 0
+    assert_same_rows(query(spark, base), base, sql)
