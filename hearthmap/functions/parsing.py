@@ -76,10 +76,10 @@ def bedroom_parts(text: Column) -> tuple[Column, Column, Column]:
     A lone integer is all above grade; any other text gives zeros; NULL gives
     three NULLs. A malformed ``"a + b"`` is rejected before this runs.
     """
-    plus = F.regexp_extract(text, r"^([0-9]+) \+ ([0-9]+)$", 0) != F.lit("")
-    a = F.regexp_extract(text, r"^([0-9]+) \+ ([0-9]+)$", 1).try_cast("int")
-    b = F.regexp_extract(text, r"^([0-9]+) \+ ([0-9]+)$", 2).try_cast("int")
-    lone = text.rlike(r"^[0-9]+$")
+    plus = F.regexp_extract(text, r"^([0-9]+) \+ ([0-9]+)\z", 0) != F.lit("")
+    a = F.regexp_extract(text, r"^([0-9]+) \+ ([0-9]+)\z", 1).try_cast("int")
+    b = F.regexp_extract(text, r"^([0-9]+) \+ ([0-9]+)\z", 2).try_cast("int")
+    lone = text.rlike(r"^[0-9]+\z")
     n = text.try_cast("int")
     above = F.when(text.isNull(), F.lit(None)).when(plus, a).when(lone, n).otherwise(F.lit(0))
     below = F.when(text.isNull(), F.lit(None)).when(plus, b).when(lone, F.lit(0)).otherwise(F.lit(0))
@@ -89,7 +89,7 @@ def bedroom_parts(text: Column) -> tuple[Column, Column, Column]:
 
 def bad_bedrooms(text: Column) -> Column:
     """Text written as ``x + y`` whose sides are not both integers."""
-    return text.contains(" + ") & ~text.rlike(r"^[0-9]+ \+ [0-9]+$")
+    return text.contains(" + ") & ~text.rlike(r"^[0-9]+ \+ [0-9]+\z")
 
 
 def size_number_text(text: Column) -> Column:
@@ -150,7 +150,7 @@ def link_last_segment(link: Column) -> Column:
 
 def bad_rental_link(link: Column) -> Column:
     seg = link_last_segment(link)
-    return ~seg.rlike(r"^[0-9_]*$") | (F.length(seg) - F.length(F.replace(seg, F.lit("_"), F.lit(""))) > 1)
+    return ~seg.rlike(r"^[0-9_]*\z") | (F.length(seg) - F.length(F.replace(seg, F.lit("_"), F.lit(""))) > 1)
 
 
 def rental_unit_id(listing_id: Column, link: Column) -> Column:
@@ -182,7 +182,7 @@ def rental_area_sqft(text: Column) -> Column:
     750900); the raw text is kept beside the value for that reason.
     """
     cleaned = F.regexp_replace(text, r"[A-Za-z ~.<>,]", "")
-    ok = ~F.lower(text).contains("plus") & cleaned.rlike(r"^[0-9]+$") & (cleaned != "0")
+    ok = ~F.lower(text).contains("plus") & cleaned.rlike(r"^[0-9]+\z") & (cleaned != "0")
     return F.when(ok, cleaned.try_cast("bigint"))
 
 
@@ -192,8 +192,8 @@ def available_date(text: Column, as_of: Column) -> Column:
     ``Immediate`` is the scrape day; a full month name and day is its next
     occurrence on or after the scrape day; anything else is NULL.
     """
-    m = F.regexp_extract(text, r"^([A-Za-z]+) ([0-9]{1,2})$", 1)
-    d = F.regexp_extract(text, r"^([A-Za-z]+) ([0-9]{1,2})$", 2).try_cast("int")
+    m = F.regexp_extract(text, r"^([A-Za-z]+) ([0-9]{1,2})\z", 1)
+    d = F.regexp_extract(text, r"^([A-Za-z]+) ([0-9]{1,2})\z", 2).try_cast("int")
     month_no = F.array_position(F.array(*[F.lit(x) for x in MONTH_NAMES]), F.lower(m)).cast("int")
     max_day = F.get(F.array(*[F.lit(x) for x in MONTH_DAYS]), month_no - 1)
     valid = (month_no > 0) & (d >= 1) & (d <= max_day)

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.functions.geo import EARTH_RADIUS_M, geojson_parts
 from hearthmap.functions.parsing import clock_ts, whole_json
 from hearthmap.operators.commute import CUTOFFS, REQUEST_MODES
 
@@ -40,13 +41,18 @@ def assign_tiles(points: DataFrame, lon: str, lat: str, west: float, east: float
     """Add ``tile_no`` of the grid tile holding each point (NULL outside the box).
 
     Tiles are numbered as in :func:`grid_tiles`; a point on an inner edge
-    belongs to the tile north and east of it.
+    belongs to the tile south or west of it.
     """
     n = steps - 1
-    row = F.floor((F.lit(north) - F.col(lat)) / F.lit((north - south) / n))
-    col = F.floor((F.lit(east) - F.col(lon)) / F.lit((east - west) / n))
-    row = F.least(row, F.lit(n - 1))
-    col = F.least(col, F.lit(n - 1))
+
+    def place(top: float, size: float, at: Column) -> Column:
+        guess = F.floor((F.lit(top) - at) / F.lit(size))
+        # division may round across an edge, so compare with the edges as the tiles state them
+        guess = guess + F.when(at <= F.lit(top) - (guess + 1) * F.lit(size), 1).when(at > F.lit(top) - guess * F.lit(size), -1).otherwise(0)
+        return F.greatest(F.lit(0), F.least(guess, F.lit(n - 1)))
+
+    row = place(north, (north - south) / n, F.col(lat))
+    col = place(east, (east - west) / n, F.col(lon))
     inside = F.col(lon).between(west, east) & F.col(lat).between(south, north)
     return points.withColumn("tile_no", F.when(inside, (row * n + col).cast("int")))
 
@@ -72,6 +78,35 @@ def saturated_tiles(search: DataFrame) -> DataFrame:
     )
 
 
+def store_density_by_tile(
+    search: DataFrame, stores: DataFrame, west: float, east: float, south: float, north: float, steps: int = 20
+) -> DataFrame:
+    """Different stores located in each search tile, per square kilometre.
+
+    ``stores`` are the store points with the tile whose search returned them.
+    ``unlisted`` counts a tile's stores that only other tiles' searches
+    returned: they show what the cap on results hides. A tile that was never
+    searched has no results and is not saturated.
+    """
+    box = (west, east, south, north, steps)
+    known = stores.where("latitude is not null and longitude is not null").withColumnRenamed("tile_no", "searched_tile")
+    located = assign_tiles(known, "longitude", "latitude", *box).where("tile_no is not null")
+    per_store = located.groupBy("tile_no", "name", "latitude", "longitude").agg(
+        F.max(F.col("searched_tile").eqNullSafe(F.col("tile_no"))).alias("listed")
+    )
+    per_tile = per_store.groupBy("tile_no").agg(F.count("*").alias("stores"), F.count_if(~F.col("listed")).alias("unlisted"))
+    height = F.sin(F.radians("north")) - F.sin(F.radians("south"))
+    area = F.lit((EARTH_RADIUS_M / 1000) ** 2) * height * F.radians(F.col("east") - F.col("west"))
+    return (
+        grid_tiles(search.sparkSession, *box)
+        .withColumn("area_km2", area)
+        .join(per_tile, "tile_no", "left")
+        .join(saturated_tiles(search), "tile_no", "left")
+        .na.fill({"stores": 0, "unlisted": 0, "n_results": 0, "saturated": False})
+        .select("tile_no", "area_km2", "stores", (F.col("stores") / F.col("area_km2")).alias("stores_per_km2"), "unlisted", "n_results", "saturated")
+    )
+
+
 def clip_complete_ways(nodes: DataFrame, ways: DataFrame, west: float, east: float, south: float, north: float) -> DataFrame:
     """Ways with a node inside the box, each with all its nodes in order.
 
@@ -127,6 +162,25 @@ def travel_requests(places: DataFrame, run_date: dt.date, tz: str, modes: list[s
     )
 
 
+def travel_area_gaps(places: DataFrame, isochrones: DataFrame, run_date: dt.date, tz: str, modes: list[str]) -> DataFrame:
+    """The travel-time areas to request that are not stored in usable form, and why.
+
+    An area is usable if all its readable shapes are the same. ``reason`` is
+    ``absent`` without a stored row, ``bad_shape`` if no row has a readable
+    shape, else ``conflicting_key``.
+    """
+    readable = F.when(geojson_parts(F.col("shape")).isNotNull(), F.col("shape"))
+    stored = isochrones.groupBy("place_name", "mode", "cutoff_time").agg(F.countDistinct(readable).alias("shapes"))
+    wanted = travel_requests(places, run_date, tz, modes)
+    reason = F.when(F.col("shapes").isNull(), "absent").when(F.col("shapes") == 0, "bad_shape").otherwise("conflicting_key")
+    return (
+        wanted.join(stored, ["place_name", "mode", "cutoff_time"], "left")
+        .where("shapes is null or shapes <> 1")
+        .withColumn("reason", reason)
+        .select("place_name", "mode", "cutoff_time", "reason", "budget_seconds", "depart_date", "depart_local", "depart_utc")
+    )
+
+
 def dissolve_zones(flood_zones: DataFrame, flood_edges: DataFrame) -> DataFrame:
     """One region per flood scenario, kept as its set of parts.
 

@@ -10,12 +10,13 @@ Comparisons are three-valued SQL: a NULL in a tested column drops the row.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.operators.ranking import with_positions
@@ -227,24 +228,34 @@ def newest(ranked: DataFrame, profile: Profile) -> DataFrame:
 
 
 def view_name(profile: Profile) -> str:
-    return f"candidates_{profile.name}"
+    return f"{profile.name}_candidates"
 
 
-def register_profile_views(wide_sale: DataFrame | None, wide_rental: DataFrame | None) -> list[str]:
-    """Register every saved search as a temporary view named after it.
+def save_matches(wide: DataFrame, feed: str, root: str) -> None:
+    """Store the matches of a feed's saved searches for a new load.
 
-    A requestor's matches are then ``spark.table("candidates_<name>")``, with
-    ``position`` giving the newest-first order.
+    The load counts once its record is written, after all its matches; rows of
+    a load that was cut short are never read.
     """
-    names = []
+    spark = wide.sparkSession
+    load = uuid.uuid4().hex
     for p in SALE_PROFILES + RENTAL_PROFILES:
-        wide = wide_sale if p.feed == "sale" else wide_rental
-        if wide is None:
-            continue
-        run_profile(wide, p).createOrReplaceTempView(view_name(p))
-        names.append(view_name(p))
-    return names
+        if p.feed == feed:
+            run_profile(wide, p).withColumn("load", F.lit(load)).write.mode("append").parquet(f"{root}/{view_name(p)}")
+    record = spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("saved_at"))
+    record.write.mode("append").parquet(f"{root}/loads_{feed}")
 
 
-def read_profile_view(spark, profile_name: str) -> DataFrame:
-    return spark.table(f"candidates_{profile_name}")
+def register_profile_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every saved search as a temporary view over its stored matches.
+
+    A view such as ``commuter_candidates`` looks for the newest load whenever it
+    is read, so it needs no new registration after a load.
+    """
+    for p in SALE_PROFILES + RENTAL_PROFILES:
+        spark.sql(
+            f"""CREATE OR REPLACE TEMPORARY VIEW {view_name(p)} AS
+            SELECT position, {", ".join(_names(p))} FROM parquet.`{root}/{view_name(p)}`
+            WHERE load = (SELECT max_by(load, saved_at) FROM parquet.`{root}/loads_{p.feed}`)"""
+        )
+    return [view_name(p) for p in SALE_PROFILES + RENTAL_PROFILES]

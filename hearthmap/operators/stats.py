@@ -40,6 +40,43 @@ def page_price_ceiling(sale_feed: DataFrame) -> DataFrame:
     return g.withColumn("next_floor", (F.bround("ceiling", 0) - 1).cast("bigint"))
 
 
+def listing_lifetimes(snapshots: DataFrame, feed: str, id_col: str) -> DataFrame:
+    """When each listing of a feed came and went, and its first and last price.
+
+    Loads are the distinct days of ``snapshots``. A listing's price on a day is
+    the lowest of its rows that day. Days are settled first, so a listing with
+    many repeated rows is reduced before it is shuffled.
+    """
+    days = snapshots.groupBy(F.col(id_col).cast("string").alias("listing_id"), "scrape_dt").agg(F.min("price").cast("double").alias("price"))
+    priced = F.when(F.col("price").isNotNull(), F.col("scrape_dt"))
+    lives = days.groupBy("listing_id").agg(
+        F.min("scrape_dt").alias("first_day"),
+        F.max("scrape_dt").alias("last_day"),
+        F.count("*").alias("days_seen"),
+        F.min_by("price", priced).alias("first_price"),
+        F.max_by("price", priced).alias("last_price"),
+    )
+    # one row per day, so a window over all of them is small
+    loads = snapshots.select("scrape_dt").distinct().select(
+        "scrape_dt",
+        F.row_number().over(Window.orderBy("scrape_dt")).alias("no"),
+        F.max("scrape_dt").over(Window.partitionBy()).alias("latest"),
+    )
+    first = loads.select(F.col("scrape_dt").alias("first_day"), F.col("no").alias("first_no"))
+    last = loads.select(F.col("scrape_dt").alias("last_day"), F.col("no").alias("last_no"), "latest")
+    return lives.join(first, "first_day").join(last, "last_day").select(
+        F.lit(feed).alias("feed"),
+        "listing_id",
+        "first_day",
+        "last_day",
+        "days_seen",
+        (F.col("last_no") - F.col("first_no") + 1 - F.col("days_seen")).alias("missed_loads"),
+        (F.col("last_day") < F.col("latest")).alias("gone"),
+        "first_price",
+        "last_price",
+    )
+
+
 def late_pages(sale_feed: DataFrame, rental_feed: DataFrame, run_time: str) -> DataFrame:
     """Pages with rows landed after their day's scheduled cleaning run.
 
@@ -260,3 +297,26 @@ UNION ALL
 SELECT 'rental' AS feed, scrape_dt, listing_id, rows, variants FROM r WHERE rows >= 2
 """
 )
+
+# DuckDB SQL stating the lifetime of every listing.
+LISTING_LIFETIMES_SQL = (
+    "WITH sale AS ("
+    + SALE_DAILY_SNAPSHOTS_SQL
+    + "), rental AS ("
+    + RENTAL_DAILY_SNAPSHOTS_SQL
+    + """), d AS (
+  SELECT 'sale' AS feed, CAST(mls_id AS VARCHAR) AS listing_id, scrape_dt, CAST(min(price) AS DOUBLE) AS price FROM sale GROUP BY ALL
+  UNION ALL
+  SELECT 'rental', rfaster_id, scrape_dt, CAST(min(price) AS DOUBLE) FROM rental GROUP BY ALL
+), l AS (SELECT DISTINCT feed, scrape_dt FROM d), g AS (
+  SELECT feed, listing_id, min(scrape_dt) AS first_day, max(scrape_dt) AS last_day, count(*) AS days_seen,
+         arg_min(price, scrape_dt) FILTER (WHERE price IS NOT NULL) AS first_price,
+         arg_max(price, scrape_dt) FILTER (WHERE price IS NOT NULL) AS last_price
+  FROM d GROUP BY ALL
+)
+SELECT feed, listing_id, first_day, last_day, days_seen,
+       (SELECT count(*) FROM l WHERE l.feed = g.feed AND l.scrape_dt BETWEEN first_day AND last_day) - days_seen AS missed_loads,
+       last_day < (SELECT max(scrape_dt) FROM l WHERE l.feed = g.feed) AS gone, first_price, last_price
+FROM g
+"""
+)

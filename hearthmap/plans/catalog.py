@@ -9,6 +9,7 @@ the underlying operators take them explicitly.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -378,6 +379,21 @@ def all_profile_matches(spark: SparkSession, base_dir: str, load_day=None) -> Da
     )
 
 
+def profile_views(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
+    """Store every saved search's matches, register its view, and report what each view shows."""
+    root = run_folder(spark, "profile-views")
+    lay = layers(spark, base_dir)
+    PR.save_matches(_searched_wide(spark, base_dir, PR.SALE_PROFILES, load_day, lay), "sale", root)
+    PR.save_matches(_searched_wide(spark, base_dir, PR.RENTAL_PROFILES, load_day, lay), "rental", root)
+    shown = [
+        spark.table(name).agg(F.count("*").alias("matches"), F.min("price").cast("double").alias("lowest_price")).select(
+            F.lit(name).alias("view_name"), "*", F.array(*map(F.lit, sorted(spark.table(name).columns))).alias("column_names")
+        )
+        for name in PR.register_profile_views(spark, root)
+    ]
+    return reduce(DataFrame.unionByName, shown)
+
+
 # --- layers, tiles and the street network ----------------------------------------
 
 # The invented city's box (degrees) and the search grid the stored store
@@ -449,6 +465,38 @@ def travel_requests(spark: SparkSession, base_dir: str, run_date=None, tz: str =
     return LO.travel_requests(_t(spark, base_dir, "places"), day, tz)
 
 
+# What travel-time areas are wanted by, beside the modes that are requested daily: driving in traffic.
+TRAFFIC_MODE = "azure_car"
+
+
+def travel_area_gaps(spark: SparkSession, base_dir: str, run_date: dt.date = dt.date(2026, 6, 29), tz: str = TRAVEL_TZ) -> DataFrame:
+    """Travel-time areas that are wanted but not stored in usable form, ready to request."""
+    modes = [*C.REQUEST_MODES, TRAFFIC_MODE]
+    return LO.travel_area_gaps(_t(spark, base_dir, "places"), _t(spark, base_dir, "isochrones"), run_date, tz, modes)
+
+
+def store_density_by_tile(spark: SparkSession, base_dir: str, box: dict | None = None, steps: int = SEARCH_STEPS) -> DataFrame:
+    """Stores per search tile and square kilometre, and those that the tile's own search missed."""
+    b = box or CITY_BOX
+    return LO.store_density_by_tile(
+        _t(spark, base_dir, "store_search"), store_points(spark, base_dir), b["west"], b["east"], b["south"], b["north"], steps
+    )
+
+
+def area_scorecard(spark: SparkSession, base_dir: str, load_day=None, box: dict | None = None, steps: int = SEARCH_STEPS) -> DataFrame:
+    """Each part of the city: commute bands, flood class and nearest store at its
+    centre, and the homes for sale in it with their median price."""
+    b = box or CITY_BOX
+    edges = (b["west"], b["east"], b["south"], b["north"], steps)
+    centre = [((F.col(lo) + F.col(hi)) / 2).alias(name) for lo, hi, name in (("west", "east", "lon"), ("south", "north", "lat"))]
+    scored = EN.enrich(LO.grid_tiles(spark, *edges).select("tile_no", *centre), layers(spark, base_dir))
+    homes = LO.assign_tiles(sale_current_table(spark, base_dir, load_day), "lon", "lat", *edges).where("tile_no is not null")
+    per_tile = homes.groupBy("tile_no").agg(F.count("*").alias("listings"), F.median("price").alias("median_price"))
+    return scored.join(per_tile, "tile_no", "left").na.fill({"listings": 0}).select(
+        "tile_no", "lon", "lat", "bands", "flood_risk", "grocery_store_name", "m_to_grocery", "listings", "median_price"
+    )
+
+
 def dissolve_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each flood scenario's region: its parts, bounding box and seam and outline edge counts."""
     flood = flood_zones(spark, base_dir)
@@ -505,6 +553,12 @@ def sale_duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.sale_duplicate_counts(feed, rejects, snap)
 
 
+def listing_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When every listing of both feeds came and went, the loads it missed, and its first and last price."""
+    sale = ST.listing_lifetimes(sale_daily_snapshots(spark, base_dir), "sale", "mls_id")
+    return sale.unionByName(ST.listing_lifetimes(rental_daily_snapshots(spark, base_dir), "rental", "rfaster_id"))
+
+
 def price_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """For-sale price cuts between consecutive days a listing was seen."""
     return ST.price_drops(sale_daily_snapshots(spark, base_dir))

@@ -206,26 +206,15 @@ def test_tile_assignment_matches_tile_corners(spark):
     # made-up points: tile centres, a box corner and a point outside
     pts = [(t, (r["east"] + r["west"]) / 2, (r["north"] + r["south"]) / 2) for t, r in tiles.items()]
     pts += [(1000, -97.42, 44.11), (1001, -90.0, 44.2)]
+    # a point on an inner edge belongs to the tile south or west of it
+    pts += [(2000 + t, r["east"], r["north"]) for t, r in tiles.items()]
     df = spark.createDataFrame(pts, "id int, lon double, lat double")
     got = {r["id"]: r["tile_no"] for r in assign_tiles(df, "lon", "lat", *box).collect()}
     for t in tiles:
-        assert got[t] == t
+        assert got[t] == got[2000 + t] == t
     assert got[1000] == 360 and got[1001] is None
 
 
-def test_profile_views_are_registered(spark, sf0001):
-    from hearthmap.operators import profiles as PR
-    from hearthmap.plans import catalog
-
-    lay = catalog.layers(spark, sf0001)
-    names = PR.register_profile_views(
-        catalog.sale_enriched_wide(spark, sf0001, lay=lay), catalog.rental_enriched_wide(spark, sf0001, lay=lay)
-    )
-    assert names == ["candidates_commuter", "candidates_compact", "candidates_large", "candidates_rental"]
-    got = {r["mls_id"] for r in PR.read_profile_view(spark, "commuter").collect()}
-    assert got == {r["mls_id"] for r in catalog.profile_sale_commuter(spark, sf0001).collect()}
-
-
 @pytest.mark.parametrize("after", ["x", " {}", "}", "]", ",", "} x"])
 def test_text_after_json_is_refused(spark, after):
     body = '{"results": [{"name": "s", "geocodes": {"main": {"latitude": 1.0, "longitude": 2.0}}}]}'

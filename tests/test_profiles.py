@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmap.operators import profiles as PR
+from hearthmap.plans import catalog
 
 SALE = (
     "price double, bedrooms int, bedrooms_above int, bathrooms int, parking string, parking_spaces int, "
@@ -81,3 +82,20 @@ def test_limits_of_each_search(spark, profile, schema, match, inside, outside):
     # the rows left before locating hold every match, and none that the listing alone rules out
     left = {r["n"] for r in PR.open_to(wide.drop("flags"), [profile]).collect()}
     assert left == found | {n for n, change in enumerate(changes) if "flags" in change}
+
+
+def test_views_show_the_newest_load(spark, sf0001, tmp_path):
+    lay = catalog.layers(spark, sf0001)
+    sale = catalog.sale_enriched_wide(spark, sf0001, lay=lay)
+    rental = catalog.rental_enriched_wide(spark, sf0001, lay=lay)
+    match = sale.limit(1).select([F.lit(COMMUTER.get(c)).cast(sale.schema[c].dataType).alias(c) if c in COMMUTER and c != "flags" else c for c in sale.columns])
+    match = match.withColumn("flags", F.create_map(*[F.lit(x) for pair in NEAR.items() for x in pair]))
+    PR.save_matches(sale.limit(0), "sale", str(tmp_path))
+    PR.save_matches(rental.limit(0), "rental", str(tmp_path))
+    names = PR.register_profile_views(spark, str(tmp_path))
+    assert names == ["commuter_candidates", "compact_candidates", "large_candidates", "rental_candidates"]
+    assert [spark.table(n).count() for n in names] == [0, 0, 0, 0]
+    for price in (400000.0, 500000.0):
+        PR.save_matches(match.withColumn("price", F.lit(price)), "sale", str(tmp_path))
+        assert [r["price"] for r in spark.table("commuter_candidates").collect()] == [price]
+    assert spark.table("commuter_candidates").columns == ["position", *PR._names(PR.COMMUTER)]

@@ -20,6 +20,7 @@ CASES = [
     (catalog.scrape_days, stats.SCRAPE_DAYS_SQL),
     (catalog.sale_duplicate_counts, stats.SALE_DUPLICATE_COUNTS_SQL),
     (catalog.repeated_listing_ids, stats.REPEATED_LISTING_IDS_SQL),
+    (catalog.listing_lifetimes, stats.LISTING_LIFETIMES_SQL),
     (catalog.page_price_ceiling, stats.PAGE_PRICE_CEILING_SQL),
     (catalog.late_pages, stats.LATE_PAGES_SQL),
     (catalog.store_grid_tiles, layers_ops.STORE_GRID_TILES_SQL),
