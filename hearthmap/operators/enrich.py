@@ -57,7 +57,7 @@ def zone_lookup(zones: DataFrame) -> SP.ZoneIndex:
 
 
 def flood_lookup(flood: DataFrame) -> SP.ZoneIndex:
-    return SP.zone_index(flood, ["period", "feature_no"], shared_within=["period"])
+    return SP.zone_index(flood, ["period", "feature_no"])
 
 
 def with_inside_zones(points: DataFrame, idx: SP.ZoneIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:

@@ -1,5 +1,5 @@
 """Operations over the location layers: search tiles, street clipping,
-travel-time requests and flood regions."""
+and travel-time requests."""
 
 from __future__ import annotations
 
@@ -181,34 +181,6 @@ def travel_area_gaps(places: DataFrame, isochrones: DataFrame, run_date: dt.date
     )
 
 
-def dissolve_zones(flood_zones: DataFrame, flood_edges: DataFrame) -> DataFrame:
-    """One region per flood scenario, kept as its set of parts.
-
-    Containment in the union equals containment in some part, except on
-    seams where parts touch; seams are the edges two parts share, and the
-    region's outline is every other edge. The region is reported with its
-    parts as one GeoJSON MultiPolygon (the fixed-size flood layer bounds the
-    group), its bounding box and its seam and outline edge counts.
-    """
-    parts = flood_zones.groupBy("scenario", "period").agg(
-        F.count(F.lit(1)).alias("n_parts"),
-        F.min("min_lon").alias("min_lon"),
-        F.max("max_lon").alias("max_lon"),
-        F.min("min_lat").alias("min_lat"),
-        F.max("max_lat").alias("max_lat"),
-        F.concat(
-            F.lit('{"type":"MultiPolygon","coordinates":['),
-            F.concat_ws(",", F.sort_array(F.collect_list(F.to_json("parts").substr(F.lit(2), F.length(F.to_json("parts")) - 2)))),
-            F.lit("]}"),
-        ).alias("geometry"),
-    )
-    edges = flood_edges.dropDuplicates(["period", "ax", "ay", "bx", "by"]).groupBy("period").agg(
-        F.count(F.when(F.col("shared"), 1)).alias("seam_edges"),
-        F.count(F.when(~F.col("shared"), 1)).alias("outline_edges"),
-    )
-    return parts.join(edges, "period", "left")
-
-
 # DuckDB SQL stating the default 19 x 19 search tiles over the city box.
 STORE_GRID_TILES_SQL = """
 WITH t AS (SELECT n, n // 19 AS i, n % 19 AS j FROM range(361) r(n))

@@ -43,6 +43,10 @@ DEFAULT_BAND_DEG = 0.002
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Bytes per stored edge or store in an index row, for the size estimate.
 _EDGE_BYTES = 48
+# Length of a step off an edge, in degrees (about 0.1 mm), to see what lies beside it.
+STEP_DEG = 1e-9
+# Directions are whole numbers of this fraction of a turn, so that those of one line are equal.
+_FULL_TURN = 10_000_000
 # Store grid: cell sizes (degrees) tried in turn before the all-stores level.
 DEFAULT_STORE_CELLS = (0.01, 0.05, 0.25, 1.5)
 # Largest store table whose grid levels are broadcast: each store is replicated
@@ -61,23 +65,13 @@ class ZoneIndex:
     broadcast: bool
 
 
-def zone_edges(zones: DataFrame, key_cols: list[str], shared_within: list[str] | None = None) -> DataFrame:
-    """One row per polygon edge: key columns, part_no, ax, ay, bx, by, shared.
-
-    ``shared`` marks an edge that occurs in two or more parts with the same
-    ``shared_within`` columns (touching parts of one flood scenario); it is
-    false when ``shared_within`` is None.
-    """
+def zone_edges(zones: DataFrame, key_cols: list[str]) -> DataFrame:
+    """One row per polygon edge: key columns, part_no, ax, ay, bx, by."""
     parts = zones.select(*key_cols, F.posexplode("parts").alias("part_no", "rings"))
     rings = parts.select(*key_cols, "part_no", F.explode("rings").alias("ring"))
-    edges = rings.select(*key_cols, "part_no", F.explode(ring_edges(F.col("ring"))).alias("e")).select(
+    return rings.select(*key_cols, "part_no", F.explode(ring_edges(F.col("ring"))).alias("e")).select(
         *key_cols, "part_no", "e.ax", "e.ay", "e.bx", "e.by"
     )
-    if shared_within is None:
-        return edges.withColumn("shared", F.lit(False))
-    seg = [*shared_within, "ax", "ay", "bx", "by"]
-    counts = edges.groupBy(*seg).agg(F.countDistinct(*key_cols, "part_no").alias("n_parts"))
-    return edges.join(counts, on=seg, how="left").withColumn("shared", F.col("n_parts") >= 2).drop("n_parts")
 
 
 def build_zone_index(
@@ -90,7 +84,7 @@ def build_zone_index(
     band_lo = F.floor(F.col("ay") / band_deg)
     band_hi = F.floor(F.col("by") / band_deg)
     banded = edges.withColumn("band", F.explode(F.sequence(band_lo, band_hi)))
-    edge = F.struct("ax", "ay", "bx", "by", "shared")
+    edge = F.struct("ax", "ay", "bx", "by")
     per_part = banded.groupBy(*key_cols, "part_no", "band").agg(
         F.min(F.least("ax", "bx")).alias("minx"),
         F.max(F.greatest("ax", "bx")).alias("maxx"),
@@ -119,7 +113,6 @@ def _index_bytes(index: DataFrame) -> int:
 def zone_index(
     zones: DataFrame,
     key_cols: list[str],
-    shared_within: list[str] | None = None,
     band_deg: float = DEFAULT_BAND_DEG,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> ZoneIndex:
@@ -129,7 +122,7 @@ def zone_index(
     limit the index is rebuilt with square longitude cells so the shuffle join
     spreads over many keys, and adaptive execution splits hot cells.
     """
-    edges = zone_edges(zones, key_cols, shared_within)
+    edges = zone_edges(zones, key_cols)
     index = materialize(build_zone_index(edges, key_cols, band_deg, None))
     if _index_bytes(index) <= broadcast_bytes:
         return ZoneIndex(index, band_deg, None, True)
@@ -174,31 +167,38 @@ def with_union_membership(
     """Add one boolean column per region key: the point is inside the union of
     that region's parts.
 
-    Inside the union means strictly inside some part, or on an edge shared by
-    two touching parts without lying on any unshared (outer) edge.
+    A point on the edge of a part is inside if the parts around it leave no gap.
+    The edges that meet at the point cut its surroundings into sectors, and a
+    step into each sector must end strictly inside some part.
     """
-    looked = _lookup(points, idx, lon, lat, "_cands")
+    looked = _lookup(points, idx, lon, lat, "_cands").withColumn("_cands", _near(F.col("_cands"), F.col(lon), F.col(lat)))
     px, py = F.col(lon), F.col(lat)
-    near = _near(F.col("_cands"), px, py)
-    evals = F.transform(
-        near,
-        lambda c: F.struct(
-            c["key"][key_field].alias("k"),
-            strictly_inside(c["edges"], px, py).alias("ins"),
-            F.exists(c["edges"], lambda e: e["shared"] & on_segment(e, px, py)).alias("seam"),
-            F.exists(c["edges"], lambda e: ~e["shared"] & on_segment(e, px, py)).alias("rim"),
-        ),
-    )
-    looked = looked.withColumn("_evals", evals)
+
+    def direction(x: Column, y: Column) -> Column:
+        turns = F.round(F.atan2(y - py, x - px) / (2 * math.pi) * _FULL_TURN).cast("long")
+        return F.when((x != px) | (y != py), F.pmod(turns, F.lit(_FULL_TURN)))
+
+    def directions(part: Column) -> Column:
+        met = F.filter(part["edges"], lambda e: on_segment(e, px, py))
+        return F.flatten(F.transform(met, lambda e: F.array(direction(e["ax"], e["ay"]), direction(e["bx"], e["by"]))))
+
     for k in keys:
-        ev = F.col("_evals")
+        parts = F.filter("_cands", lambda c: c["key"][key_field] == F.lit(k))
+
+        def covered(x: Column, y: Column) -> Column:
+            return F.exists("_parts", lambda c: strictly_inside(c["edges"], x, y))
 
-        def of_k(pred):
-            return F.exists(ev, lambda v: (v["k"] == F.lit(k)) & pred(v))
+        def sector_covered(both_ends: Column) -> Column:
+            middle = both_ends * (math.pi / _FULL_TURN)
+            return covered(px + STEP_DEG * F.cos(middle), py + STEP_DEG * F.sin(middle))
 
-        inside = of_k(lambda v: v["ins"]) | (of_k(lambda v: v["seam"]) & ~of_k(lambda v: v["rim"]))
+        rays = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform("_parts", directions)))))
+        following = F.concat(F.slice("_rays", 2, F.greatest(F.size("_rays"), F.lit(1))), F.array(F.get("_rays", F.lit(0)) + _FULL_TURN))
+        sectors = F.zip_with("_rays", following, lambda a, b: a + b)
+        looked = looked.withColumn("_parts", parts).withColumn("_rays", rays)
+        inside = F.when(F.size("_rays") > 0, covered(px, py) | F.forall(sectors, sector_covered)).otherwise(covered(px, py))
         looked = looked.withColumn(f"{out_prefix}{k}", F.coalesce(inside, F.lit(False)) & px.isNotNull() & py.isNotNull())
-    return looked.drop("_cands", "_evals")
+    return looked.drop("_cands", "_parts", "_rays")
 
 
 # --- nearest store -----------------------------------------------------------

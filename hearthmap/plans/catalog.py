@@ -18,6 +18,7 @@ from hearthmap.operators import commute as C
 from hearthmap.operators import current as CUR
 from hearthmap.operators import enrich as EN
 from hearthmap.operators import profiles as PR
+from hearthmap.operators import regions as RG
 from hearthmap.operators import rental_clean as RC
 from hearthmap.operators import sale_clean as SC
 from hearthmap.operators.ranking import with_positions
@@ -498,10 +499,8 @@ def area_scorecard(spark: SparkSession, base_dir: str, load_day=None, box: dict
 
 
 def dissolve_zones(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each flood scenario's region: its parts, bounding box and seam and outline edge counts."""
-    flood = flood_zones(spark, base_dir)
-    edges = EN.SP.zone_edges(flood, ["period", "feature_no"], shared_within=["period"])
-    return LO.dissolve_zones(flood, edges)
+    """The merged outline of each flood scenario's parts, one row per straight piece."""
+    return RG.dissolve_zones(flood_zones(spark, base_dir), layers(spark, base_dir).flood, EN.FLOOD_PERIODS)
 
 
 # --- reports over features and feeds ---------------------------------------------

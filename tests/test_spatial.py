@@ -12,10 +12,12 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import EARTH_RADIUS_M
 from hearthmap.operators import enrich as EN
 from hearthmap.operators import spatial as SP
+from hearthmap.operators.regions import dissolve_zones
 from hearthmap.plans import catalog
 from hearthmap.sources import layers as L
 
@@ -217,24 +219,8 @@ def test_nearest_store_without_stores(spark):
 
 
 def _flood_brute(px, py, parts_by_scenario):
-    """Inside the union: strictly inside a part, or on a seam edge and on no outline edge."""
-    res = {}
-    for period, parts in parts_by_scenario.items():
-        if px is None or py is None:
-            res[period] = False
-            continue
-        edges = {}
-        for fid, part in parts:
-            for ring in part:
-                r = _ring(ring)
-                for a, b in zip(r, r[1:] + r[:1]):
-                    key = tuple(sorted([tuple(a), tuple(b)], key=lambda p: (p[1], p[0])))
-                    edges.setdefault(key, set()).add(fid)
-        inside = any(inside_part(px, py, part) for _, part in parts)
-        on_seam = any(len(f) >= 2 and _on_segment(px, py, *k[0], *k[1]) for k, f in edges.items())
-        on_rim = any(len(f) < 2 and _on_segment(px, py, *k[0], *k[1]) for k, f in edges.items())
-        res[period] = inside or (on_seam and not on_rim)
-    return res
+    """Strictly inside a part. No listing of the tables lies on an edge."""
+    return {period: px is not None and py is not None and any(inside_part(px, py, part) for _, part in parts) for period, parts in parts_by_scenario.items()}
 
 
 def _flood_classes(spark, points, flood):
@@ -289,6 +275,37 @@ def test_flood_seams_between_touching_parts(spark):
     assert got[6] == "1 in 100 flood risk"  # seam end on the outline
 
 
+def test_partly_shared_and_overlapping_edges(spark):
+    """Made-up rectangles: in the 1-in-20 map two touch along a part of an edge, one
+    is stored twice and one lies in another; in the 1-in-100 map two overlap with a
+    common line at the bottom."""
+    u = 1 / 128
+
+    def box(west, south, east, north):
+        return [[[[x * u, y * u] for x, y in ((west, south), (east, south), (east, north), (west, north), (west, south))]]]
+
+    rows = [
+        (20, 1, box(0, 0, 1, 1)), (20, 2, box(1, 0.25, 2, 2)), (20, 3, box(0, 0, 1, 1)), (20, 4, box(0.25, 0.25, 0.5, 0.5)),
+        (100, 5, box(4, 0, 5, 1)), (100, 6, box(4.5, 0, 5.5, 1)),
+    ]
+    flood = spark.createDataFrame(rows, "period int, feature_no int, parts array<array<array<array<double>>>>").withColumn("scenario", F.col("period"))
+    where = {
+        (1, 0.5): 20, (1, 0.25): None, (1, 0.125): None, (1, 1): None, (0.25, 0.25): 20, (0, 0.5): None, (0.5, 0.5): 20,
+        (4.75, 0): None, (4.75, 0.5): 100, (5, 0.5): 100, (5, 1): None, (4.5, 0.5): 100, (5.5, 0.5): None,
+    }
+    pts = spark.createDataFrame([(n, x * u, y * u) for n, (x, y) in enumerate(where)], "id int, lon double, lat double")
+    got = _flood_classes(spark, pts, flood)
+    assert {at: got[n] for n, at in enumerate(where)} == {at: _label({period: True}) for at, period in where.items()}
+
+    outline = dissolve_zones(flood, EN.flood_lookup(flood), [20, 100]).collect()
+    around = {20: 0.0, 100: 0.0}
+    for r in outline:
+        around[r["period"]] += math.hypot(r["to_lon"] - r["from_lon"], r["to_lat"] - r["from_lat"]) / u
+        on_seam = r["period"] == 20 and r["from_lon"] == r["to_lon"] == round(u, 9)
+        assert not (on_seam and 0.25 * u < (r["from_lat"] + r["to_lat"]) / 2 < u)
+    assert around == pytest.approx({20: 8.0, 100: 5.0}, abs=1e-4)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_flags_and_bands_follow_the_pairs(spark, request, folder):
     """Flags and bands, long and pivoted, are what the containment pairs say."""
@@ -329,8 +346,8 @@ def test_cell_split_index_equals_broadcast_index(spark, sf001):
 
     assert pairs(split) == pairs(small)
     flood = catalog.flood_zones(spark, sf001)
-    f_small = SP.zone_index(flood, ["period", "feature_no"], shared_within=["period"])
-    f_split = SP.zone_index(flood, ["period", "feature_no"], shared_within=["period"], broadcast_bytes=0)
+    f_small = SP.zone_index(flood, ["period", "feature_no"])
+    f_split = SP.zone_index(flood, ["period", "feature_no"], broadcast_bytes=0)
     a = {r["id"]: r["flood_risk"] for r in EN.with_flood_risk(cur, f_small).collect()}
     b = {r["id"]: r["flood_risk"] for r in EN.with_flood_risk(cur, f_split).collect()}
     assert a == b
