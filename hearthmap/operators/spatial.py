@@ -182,23 +182,31 @@ def with_union_membership(
         met = F.filter(part["edges"], lambda e: on_segment(e, px, py))
         return F.flatten(F.transform(met, lambda e: F.array(direction(e["ax"], e["ay"]), direction(e["bx"], e["by"]))))
 
-    for k in keys:
-        parts = F.filter("_cands", lambda c: c["key"][key_field] == F.lit(k))
-
-        def covered(x: Column, y: Column) -> Column:
-            return F.exists("_parts", lambda c: strictly_inside(c["edges"], x, y))
-
-        def sector_covered(both_ends: Column) -> Column:
-            middle = both_ends * (math.pi / _FULL_TURN)
-            return covered(px + STEP_DEG * F.cos(middle), py + STEP_DEG * F.sin(middle))
-
-        rays = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform("_parts", directions)))))
-        following = F.concat(F.slice("_rays", 2, F.greatest(F.size("_rays"), F.lit(1))), F.array(F.get("_rays", F.lit(0)) + _FULL_TURN))
-        sectors = F.zip_with("_rays", following, lambda a, b: a + b)
-        looked = looked.withColumn("_parts", parts).withColumn("_rays", rays)
-        inside = F.when(F.size("_rays") > 0, covered(px, py) | F.forall(sectors, sector_covered)).otherwise(covered(px, py))
-        looked = looked.withColumn(f"{out_prefix}{k}", F.coalesce(inside, F.lit(False)) & px.isNotNull() & py.isNotNull())
-    return looked.drop("_cands", "_parts", "_rays")
+    def beside(rays: Column) -> Column:
+        """The points to test: one in each sector, or the point itself if no edge meets it."""
+        following = F.concat(F.slice(rays, 2, F.greatest(F.size(rays), F.lit(1))), F.array(F.get(rays, F.lit(0)) + _FULL_TURN))
+        middles = F.zip_with(rays, following, lambda a, b: (a + b) * (math.pi / _FULL_TURN))
+        steps = F.transform(middles, lambda m: F.struct((px + STEP_DEG * F.cos(m)).alias("x"), (py + STEP_DEG * F.sin(m)).alias("y")))
+        return F.when(F.size(rays) > 0, steps).otherwise(F.array(F.struct(px.alias("x"), py.alias("y"))))
+
+    def covered(parts: str, at: Column) -> Column:
+        return F.exists(parts, lambda c: strictly_inside(c["edges"], at["x"], at["y"]))
+
+    def of_region(k) -> Column:
+        return F.filter("_cands", lambda c: c["key"][key_field] == F.lit(k))
+
+    def rays(parts: str) -> Column:
+        return F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform(parts, directions)))))
+
+    def inside(n: int) -> Column:
+        everywhere = F.forall(beside(F.col(f"_rays{n}")), lambda at: covered(f"_parts{n}", at))
+        return F.coalesce(everywhere, F.lit(False)) & px.isNotNull() & py.isNotNull()
+
+    numbered = list(enumerate(keys))
+    looked = looked.withColumns({f"_parts{n}": of_region(k) for n, k in numbered})
+    looked = looked.withColumns({f"_rays{n}": rays(f"_parts{n}") for n, _ in numbered})
+    looked = looked.withColumns({f"{out_prefix}{k}": inside(n) for n, k in numbered})
+    return looked.drop("_cands", *[f"{name}{n}" for n, _ in numbered for name in ("_parts", "_rays")])
 
 
 # --- nearest store -----------------------------------------------------------
