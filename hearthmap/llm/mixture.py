@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A word with the white space after it; a text's first word also has that before it.
+SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
+
 #: Weights of the sources in alphabetical order, repeating.
 WEIGHTS = (5, 2, 1)
 
@@ -48,11 +51,15 @@ class Mixture:
     block_words: int
 
     def pieces(self, text: bool = True) -> DataFrame:
-        """Each document cut at block borders: ``block``, ``part_start`` (in the block), ``n_words`` and the words."""
+        """Each document cut at block borders: ``block``, ``part_start`` (in the block), ``n_words`` and the words.
+
+        Words keep the white space around them, so a document's pieces in order
+        make up its text exactly.
+        """
         b, size, start = self.block_words, F.col("size"), F.col("start")
         whole = self.documents.where("size > 0")
         if text:
-            whole = whole.withColumn("_words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+            whole = whole.withColumn("_words", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)))
         first, last = F.expr(f"start div {b}"), F.expr(f"(start + size - 1) div {b}")
 
         def piece(block: Column) -> Column:
@@ -60,14 +67,18 @@ class Mixture:
             parts = [block.alias("block"), (low - block * b).alias("part_start"), (high - low).alias("n_words")]
             if text:
                 words = F.slice("_words", (low - start + 1).cast("int"), (high - low).cast("int"))
-                parts.append(F.array_join(words, " ").alias("words"))
+                parts.append(F.array_join(words, "").alias("words"))
             return F.struct(*parts)
 
         cut = whole.withColumn("_piece", F.explode(F.transform(F.sequence(first, last), piece)))
         return cut.select("doc_id", "source", "taken_source", "start", "size", "_piece.*")
 
     def texts(self) -> DataFrame:
-        """The mix itself: the text of each slot, in one row per document that it is made of."""
+        """The mix itself: the text of each slot, in one row per document that it is made of.
+
+        Texts keep their line breaks and indentation. Nothing is put between the
+        documents of a slot.
+        """
         return self.slots.join(self.pieces(), ["taken_source", "block"]).select(
             "shard", "slot", "part_start", "source", "doc_id", F.col("words").alias("text"), "n_words"
         )

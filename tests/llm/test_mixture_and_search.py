@@ -27,13 +27,23 @@ def test_mix_meets_its_targets(spark, sf001):
     assert (abs(by_source["taken"] - by_source["target"]) <= 0.02 * by_source["target"]).all()
     assert by_source["target"].sum() == pytest.approx(by_source["size"].sum())
     texts = mix.texts().toPandas()
-    assert (texts["text"].str.split(r"[\x20\x09-\x0D]+", regex=True).str.len() == texts["n_words"]).all()
+    assert (texts["text"].str.count(r"[^\x20\x09-\x0D]+") == texts["n_words"]).all()
     taken = rows.set_index("doc_id")["taken"]
     assert texts.groupby("doc_id")["n_words"].sum().to_dict() == taken[taken > 0].to_dict()
     again = mix_sources(docs.repartition(5)).taken().toPandas().set_index("doc_id")["taken"]
     assert again.to_dict() == taken.to_dict()
 
 
+def test_mix_keeps_white_space(spark):
+    docs = {1: "\n  def f(x):\n\tif x:\n\t\treturn  1\n\n", 2: "one\r\ntwo", 3: " a\x0bb\xa0c \n"}
+    mix = mix_sources(spark.createDataFrame([(n, t, "a") for n, t in docs.items()], "doc_id long, text string, source string"), block_words=2)
+    pieces = sorted(mix.pieces().collect(), key=lambda r: (r["doc_id"], r["block"]))
+    assert {n: "".join(r["words"] for r in pieces if r["doc_id"] == n) for n in docs} == docs
+    whole = {r["words"] for r in pieces}
+    taken = {r["text"] for r in mix.texts().collect()}
+    assert taken == whole and any("\n" in t for t in taken)
+
+
 def test_full_sources_pass_their_excess_on(spark):
     """Sources a to d weigh 5, 2, 1, 5; a is tiny and stops at three times its size."""
     sizes = {"a": 100, "b": 3000, "c": 3000, None: 3000}
