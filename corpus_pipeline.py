@@ -37,9 +37,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, the first with the smallest id, of each group of near duplicates.
+
+    Ids may repeat or be NULL, so rows are told apart by a key of their own. It is
+    written with them, as a second computation could number them differently.
+    """
+    folder = run_folder(spark, "near-duplicates")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row").alias("doc_id")
+    groups = near_duplicates(rows.select(key, "text"), shingle=3, max_bits=2)
+    kept = groups.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from hearthmap.llm import decontaminate, simhash
 from hearthmap.llm.components import connected_components
 from tests.llm.rows import ODD_DOCS, no_docs, odd_docs
@@ -95,6 +96,16 @@ def test_groups_of_odd_documents(spark):
     assert simhash.near_duplicates(no_docs(spark), shingle=3).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows and rows without id are dropped too; an id shared with a duplicate is no reason to drop a text."""
+    kept = corpus_pipeline.one_of_each_group(spark, odd_docs(spark), "")
+    assert kept.columns == odd_docs(spark).columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6, 7]
+    rows = [(1, "the same text twice over"), (2, "the same text twice over"), (2, "quite another one with its own words"), (None, "no id and no copy")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_leaks_equal_exact_containment(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     items = spark.read.parquet(f"{sf001}/benchmark.parquet")
