@@ -5,7 +5,8 @@ there. Whole-document MinHash can't see a short item in a long text, so items
 are partitioned by size, and each size class searches windows of matching
 length. A window and an item share a signature value with a chance that no
 longer depends on the document's length. Documents that share any value with an
-item are verified by exact shingle containment.
+item are verified by exact shingle containment. The shortest items have too few
+signature values for that: all their shingles are looked up in the whole document.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ BINS = 128
 #: Shingles of the smallest windows' halves; larger classes double it.
 BLOCK = 16
 
+#: Items of fewer shingles are a class of their own, found by any of their shingles:
+#: smaller hashes in the same bins can hide all of their few signature values.
+FEW_SHINGLES = 8
+EVERY_SHINGLE = -1
+
 #: Characters of items searched for in one pass over the documents. The items
 #: and their signatures are sent to every executor, so this bounds their size
 #: (about 100 MB); a larger benchmark takes several passes.
@@ -56,6 +62,8 @@ def shingle_hashes(words: list[str]) -> np.ndarray:
 
 def size_class(shingles: int) -> int:
     """How often to double ``BLOCK`` so that a window's half holds the item, with a quarter to spare for edits."""
+    if shingles < FEW_SHINGLES:
+        return EVERY_SHINGLE
     return max(0, int(np.ceil(np.log2(max(1, 1.25 * shingles) / BLOCK))))
 
 
@@ -78,10 +86,12 @@ class Items:
         keys: dict[int, list[tuple[int, int]]] = {}
         for n, w in enumerate(words):
             if hashes := shingle_hashes(w).tolist():
+                k = size_class(len(hashes))
                 smallest: dict[int, int] = {}
                 for h in hashes:
                     smallest[h >> 57] = min(h, smallest.get(h >> 57, h))
-                keys.setdefault(size_class(len(hashes)), []).extend((h, n) for h in smallest.values())
+                values = set(hashes) if k == EVERY_SHINGLE else smallest.values()
+                keys.setdefault(k, []).extend((h, n) for h in values)
         self.classes = {}
         for k, pairs in sorted(keys.items()):
             pairs.sort()
@@ -96,19 +106,22 @@ class Items:
         return ((values * np.uint64(0xD6E8FEB86659FD93)) >> self.shift).astype(np.int64)
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
-        """Items that share a signature value with some window of the document."""
+        """Items that share a signature value with some window of the document, or any shingle if they are short."""
         found: set[int] = set()
-        longest = BLOCK << max(self.classes, default=0)
+        longest = BLOCK << max([0, *self.classes])
         step = max(SPAN, 4 * longest)
         for at in range(0, len(hashes), step):
             signature, doubled = block_signatures(hashes[at : at + step + 2 * longest]), 0
             for k, (values, items) in self.classes.items():
-                for _ in range(k - doubled):
-                    if len(signature) % 2:
-                        signature = np.vstack([signature, np.full((1, BINS), np.iinfo(np.uint64).max)])
-                    signature = np.minimum(signature[::2], signature[1::2])
-                doubled = k
-                windows = np.minimum(signature[:-1], signature[1:]) if len(signature) > 1 else signature
+                if k == EVERY_SHINGLE:
+                    windows = hashes[at : at + step]
+                else:
+                    for _ in range(k - doubled):
+                        if len(signature) % 2:
+                            signature = np.vstack([signature, np.full((1, BINS), np.iinfo(np.uint64).max)])
+                        signature = np.minimum(signature[::2], signature[1::2])
+                    doubled = k
+                    windows = np.minimum(signature[:-1], signature[1:]) if len(signature) > 1 else signature
                 likely = windows[self.seen[k][self._slot(windows)]]
                 if len(likely):
                     low, high = np.searchsorted(values, likely), np.searchsorted(values, likely, "right")

@@ -125,6 +125,14 @@ def test_leaks_equal_exact_containment(spark, sf001):
     assert expected and found == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("n_words", [5, 6, 8, 11, 12])
+def test_short_items_are_found_in_long_texts(n_words):
+    rng = random.Random(n_words)
+    texts = [[str(rng.randrange(10**6)) for _ in range(400)] for _ in range(300)]
+    items = decontaminate.Items(list(range(300)), [" ".join(t[200 : 200 + n_words]) for t in texts])
+    assert [items.leaks(" ".join(t)) for t in texts] == [[(n, 1.0)] for n in range(300)]
+
+
 def test_leaks_of_any_size_are_found_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "ITEM_CHARACTERS", 2_000)
     rng = random.Random(2)
