@@ -11,8 +11,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A line that names a copyright holder; the line end goes with it.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\n?"
+#: Words that follow "copyright" in running text and are no holder's name.
+NO_NAME = r"(?i:and|or|(?:holder|owner|notice|law|licen[sc]e|statement|disclaimer|infringement|right)s?)\b"
+
+#: A line that states a copyright holder; the line end and addresses in angle brackets below go with it.
+#: "Copyright" must be followed by a sign, a year, a placeholder or a capitalised name, and "(c)", which
+#: also numbers paragraphs, by one of the first three: a wrapped licence has other lines that begin so.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:"
+    rf"(?i:copyright)\b[ \t,:]*(?:(?i:held )?(?i:by) )?(?:(?i:\(c\)|yyyy\b|year\b)|[©\d<\[{{]|(?!{NO_NAME})\p{{Lu}})"
+    r"|(?i:\(c\))[ \t]*(?:(?i:copyright)\b|[©\d<\[{])"
+    r"|©)[^\n]*(?:\n[ \t]*<[^<>\n]*>)*\n?"
+)
 
 #: Spellings that mean the same in a licence, after punctuation became spaces.
 EQUIVALENTS = {
@@ -30,7 +40,7 @@ EQUIVALENTS = {
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, single spaces, one spelling."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for other, usual in EQUIVALENTS.items():
         plain = F.replace(plain, F.lit(other), F.lit(usual))

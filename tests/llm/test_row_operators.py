@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import textwrap
 
 import numpy as np
 import pytest
@@ -99,6 +101,30 @@ def test_held_out_quality_is_found(spark, sf001):
     assert judged.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_wrapped_licences_are_recognised(spark):
+    """Running text is wrapped anew; lines that state a holder stay lines."""
+    known = licenses.known_licenses(spark)
+
+    def wrapped(text, width):
+        parts = re.split(r"\n\s*\n", text)
+        return "\n\n".join(p if re.search(r"copyright \(c\)", p, re.I) else textwrap.fill(p, width, break_on_hyphens=False) for p in parts)
+
+    rows = [(r["license"], w, wrapped(r["text"], w)) for r in known.collect() for w in (*range(40, 100), 10**6)]
+    found = licenses.scan(spark.createDataFrame(rows, "name string, width int, text string"), known)
+    assert found.where("license is null or license <> name").select("name", "width").collect() == []
+
+
+def test_only_lines_that_state_a_holder_are_passed_over(spark):
+    mit = licenses.known_licenses(spark).where("license = 'MIT'").first()["text"]
+    line = "Copyright (c) <year> <copyright holders>"
+    assert line in mit
+    holders = ["Copyright 2020 Some One", "copyright: © Some One", "(c) 2020 Some One", "© Some One", "Copyright Some One, Inc.", "Copyright by The Authors", "Copyright (C) 2020 Some One\n<one@example.com>"]
+    others = ["copyright notice", "Copyright Holder", "COPYRIGHT OWNERS", "(c) You must", "copyright on the work"]
+    docs = spark.createDataFrame([(h, mit.replace(line, h)) for h in holders + others], "holder string, text string")
+    found = {r["holder"]: r["license"] for r in licenses.scan(docs, licenses.known_licenses(spark)).collect()}
+    assert found == dict.fromkeys(holders, "MIT") | dict.fromkeys(others)
+
+
 def test_licences_are_recognised_in_other_spellings(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license = 'MIT'").first()["text"]
