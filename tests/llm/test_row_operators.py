@@ -107,7 +107,7 @@ def test_wrapped_licences_are_recognised(spark):
 
     def wrapped(text, width):
         parts = re.split(r"\n\s*\n", text)
-        return "\n\n".join(p if re.search(r"copyright \(c\)", p, re.I) else textwrap.fill(p, width, break_on_hyphens=False) for p in parts)
+        return "\n\n".join(p if re.search(r"copyright (\(c\)|\[yyyy\])", p, re.I) else textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False) for p in parts)
 
     rows = [(r["license"], w, wrapped(r["text"], w)) for r in known.collect() for w in (*range(40, 100), 10**6)]
     found = licenses.scan(spark.createDataFrame(rows, "name string, width int, text string"), known)
@@ -125,6 +125,24 @@ def test_only_lines_that_state_a_holder_are_passed_over(spark):
     assert found == dict.fromkeys(holders, "MIT") | dict.fromkeys(others)
 
 
+def test_common_licences_are_known_in_full(spark):
+    known = licenses.known_licenses(spark)
+    texts = {}
+    for name, text in known.collect():
+        texts.setdefault(name, text)
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    bsd, apache = texts["BSD-3-Clause"], texts["Apache-2.0"]
+    copies = [
+        ("BSD-3-Clause", bsd.replace("<year> <owner>", "2020 Some One\nAll rights reserved.")),
+        ("BSD-3-Clause", bsd.replace("name of the copyright holder", "name of Some One, Inc.").replace("COPYRIGHT HOLDER", "COPYRIGHT OWNER")),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")),
+        ("Apache-2.0", apache[: apache.index("   APPENDIX")]),
+        ("All-Rights-Reserved", "Copyright 2020 Some One\nAll rights reserved.\n"),
+    ]
+    found = licenses.scan(spark.createDataFrame(copies, "name string, text string"), known).select("name", "license").collect()
+    assert len(found) == len(copies) and all(r["name"] == r["license"] for r in found)
+
+
 def test_licences_are_recognised_in_other_spellings(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license = 'MIT'").first()["text"]
