@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from hearthmap.session import materialize
 
+
 def with_positions(
-    df: DataFrame, order: list[Column], out: str = "position", partition_by: list[str] | None = None
+    df: DataFrame, order: list[Column], out: str = "position", partition_by: list[str] | None = None, kind: str = "int"
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order``.
 
     With ``partition_by``, positions restart at 1 in every group; the groups
     share one sort (group keys first), so ranking many small groups costs one
     pass. ``order`` must be a total order within a group (break ties with a
-    unique key) for the positions to be reproducible.
+    unique key) for the positions to be reproducible. ``kind`` is the type of
+    the positions; tables of more than two billion rows need ``bigint``.
     """
     groups = partition_by or []
     sorted_rows = materialize(
@@ -43,6 +45,6 @@ def with_positions(
     keys = ["_pid", *groups]
     return (
         sorted_rows.join(F.broadcast(offsets), on=keys)
-        .withColumn(out, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int"))
+        .withColumn(out, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast(kind))
         .drop("_pid", "_mono", "_offset", "_first")
     )
