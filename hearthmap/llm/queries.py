@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.llm import language, licenses, lm_score, quality, url_filter
+from hearthmap.llm import divergence, language, licenses, lm_score, quality, url_filter
 from hearthmap.llm.decontaminate import find_leaks
 from hearthmap.llm.mixture import mix_sources
 from hearthmap.llm.nearest import nearest
@@ -102,6 +102,11 @@ def license_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return scanned.select("doc_id", "digest", "license")
 
 
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every source's words differ from those of its language and of its other sources."""
+    return divergence.audit(read_table(spark, base_dir, "documents"))
+
+
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether every page's url is allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
