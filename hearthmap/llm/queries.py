@@ -17,6 +17,7 @@ from hearthmap.llm.mixture import mix_sources
 from hearthmap.llm.nearest import nearest
 from hearthmap.llm.simhash import near_duplicates
 from hearthmap.llm.token_counts import count_tokens
+from hearthmap.llm.vector_graph import linked_vectors
 from hearthmap.session import run_folder
 
 TOKEN_LIMIT = 4096
@@ -102,6 +103,11 @@ def license_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return scanned.select("doc_id", "digest", "license")
 
 
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's links to near duplicates of its label, and its group."""
+    return linked_vectors(read_table(spark, base_dir, "embeddings"), min_cosine=0.93)
+
+
 def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far every source's words differ from those of its language and of its other sources."""
     return divergence.audit(read_table(spark, base_dir, "documents"))
