@@ -15,10 +15,13 @@ others into numbers in alphabetical order, which all later steps use.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +36,10 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 
 #: Vocabulary terms in a bucket, about.
-BUCKET_TERMS = 100_000
+BUCKET_TERMS = 20_000
+
+#: Terms of a bucket that travel together.
+LIST_TERMS = 200
 
 #: Distinct terms that a task tallies before it passes them on.
 TALLY_TERMS = 1_000_000
@@ -56,19 +62,24 @@ def terms_of(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def tally(docs: DataFrame, once_per_document: bool) -> DataFrame:
-    """Partial counts ``n`` of each ``term`` by ``lang`` and ``source``, or of the documents that have it."""
+def tally(docs: DataFrame, once_per_document: bool, as_rows: Callable[[Counter], Iterator[dict]], schema: str) -> DataFrame:
+    """Partial counts of terms by ``lang`` and ``source``, or of the documents that have them.
+
+    ``as_rows`` turns counts into columns, which ``schema`` names.
+    """
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
-        def passed_on() -> Iterator[pd.DataFrame]:
+        def passed_on() -> Iterator[pa.RecordBatch]:
             for (lang, source), terms in counts.items():
-                yield pd.DataFrame({"lang": lang, "source": source, "term": list(terms), "n": list(terms.values())})
+                for columns in as_rows(terms):
+                    size = len(next(iter(columns.values())))
+                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, size), "source": pa.repeat(source, size), **columns})
             counts.clear()
 
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
+            for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
                 terms = counts[lang, source]
                 if once_per_document:
                     terms.update(set().union(*terms_of(text)))
@@ -79,12 +90,16 @@ def tally(docs: DataFrame, once_per_document: bool) -> DataFrame:
                 yield from passed_on()
         yield from passed_on()
 
-    return docs.mapInPandas(counted, "lang string, source string, term binary, n long")
+    return docs.mapInArrow(counted, f"lang string, source string, {schema}")
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``lang``, ``term`` and ``ordinal`` of all terms in enough documents, in order of language and bytes."""
-    seen = tally(docs.withColumn("source", F.lit("")), once_per_document=True)
+
+    def as_rows(terms: Counter) -> Iterator[dict]:
+        yield {"term": pa.array(terms, pa.binary()), "n": pa.array(terms.values(), pa.int64())}
+
+    seen = tally(docs.withColumn("source", F.lit("")), True, as_rows, "term binary, n long")
     kept = seen.groupBy("lang", "term").agg(F.sum("n").alias("docs")).where(F.col("docs") >= MIN_DOCS)
     return with_positions(kept.select("lang", "term"), [F.col("lang"), F.col("term")], "ordinal", kind="bigint")
 
@@ -92,45 +107,66 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 def recount(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each ``ordinal`` of a vocabulary by ``lang`` and ``source``."""
     buckets = terms.count() // BUCKET_TERMS + 1
-    known = terms.select("lang", F.lit(None).cast("string").alias("source"), "term", F.col("ordinal").alias("n"), F.lit(False).alias("counted"))
-    rows = known.unionByName(tally(docs, once_per_document=False).withColumn("counted", F.lit(True)))
-    # a zero byte is never part of a term, so it ends the language
-    rows = rows.select(
-        F.pmod(F.xxhash64("lang", "term"), F.lit(buckets)).alias("bucket"),
-        "counted",
-        F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "term").alias("word"),
-        "lang",
-        "source",
-        "n",
-    )
-    in_order = F.when(~F.col("counted"), F.col("word"))
 
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each bucket's known words come first, in order; what was counted in the texts follows."""
-        now, words, ordinals, transducer = None, [], [], None
+    def as_rows(terms: Counter) -> Iterator[dict]:
+        """Lists of up to ``LIST_TERMS`` terms of one bucket."""
+        bucket = np.fromiter(map(crc32, terms), np.int64, len(terms)) % buckets
+        order = np.argsort(bucket, kind="stable")
+        bucket = bucket[order]
+        first = np.searchsorted(bucket, bucket)
+        cuts = np.flatnonzero((np.arange(len(bucket)) - first) % LIST_TERMS == 0)
+        offsets = pa.array([*cuts, len(bucket)], pa.int32())
+        columns = {"terms": pa.array(terms, pa.binary()), "counts": pa.array(terms.values(), pa.int64())}
+        yield {"bucket": pa.array(bucket[cuts])} | {c: pa.ListArray.from_arrays(offsets, values.take(order)) for c, values in columns.items()}
+
+    counted = tally(docs, False, as_rows, "bucket long, terms array<binary>, counts array<long>")
+    known = terms.select("lang", F.pmod(F.crc32("term"), F.lit(buckets)).alias("bucket"), F.array("term").alias("terms"), "ordinal")
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each language and bucket come its terms, in order, then the counts of each source."""
+        place, words, ordinals, transducer = None, [], [], None
+        source, totals = None, None
+
+        def total() -> Iterator[pa.RecordBatch]:
+            if totals is not None:
+                used = np.flatnonzero(totals)
+                names = [pa.repeat(name, len(used)) for name in (place[1], source)]
+                yield pa.record_batch([*names, pa.array(numbers[used]), pa.array(totals[used])], ["lang", "source", "ordinal", "n"])
+
         for batch in batches:
-            for (bucket, counted), part in batch.groupby(["bucket", "counted"]):
-                if bucket != now:
-                    now, words, ordinals, transducer = bucket, [], [], None
-                if not counted:
-                    words += part["word"].to_list()
-                    ordinals += part["n"].to_list()
+            keys = list(zip(*(batch[c].to_pylist() for c in ("bucket", "lang", "source")), strict=True))
+            start = 0
+            for key, rows in groupby(keys):
+                part = batch.slice(start, size := len(list(rows)))
+                start += size
+                if key != (*(place or (None, None)), source):
+                    yield from total()
+                    totals = None
+                if key[:2] != place:
+                    place, words, ordinals, transducer = key[:2], [], [], None
+                source = key[2]
+                if source is None:
+                    words += part["terms"].flatten().to_pylist()
+                    ordinals += part["ordinal"].to_pylist()
                     continue
                 if transducer is None:
-                    transducer, numbers = Transducer(words), np.array([*ordinals, -1])
-                    words, ordinals = [], []
-                part = part.assign(ordinal=numbers[transducer.ordinals(part["word"].to_list())])
-                yield part.loc[part["ordinal"] >= 0, ["lang", "source", "ordinal", "n"]]
+                    transducer, numbers = Transducer(words), np.array(ordinals, np.int64)
+                if totals is None:
+                    totals = np.zeros(len(numbers), np.int64)
+                found = transducer.ordinals(part["terms"].flatten())
+                np.add.at(totals, found[found >= 0], part["counts"].flatten().to_numpy()[found >= 0])
+        yield from total()
 
-    placed = rows.repartition("bucket").sortWithinPartitions("bucket", "counted", in_order)
-    found = placed.mapInPandas(numbered, "lang string, source string, ordinal long, n long")
-    return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
+    rows = known.unionByName(counted, allowMissingColumns=True).repartition("bucket")
+    placed = rows.sortWithinPartitions("bucket", "lang", F.col("source").asc_nulls_first(), "ordinal")
+    return placed.mapInArrow(numbered, "lang string, source string, ordinal long, n long")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
     """The share of a term that occurs ``n`` times, in billionths, smoothed by one occurrence of each term."""
-    whole = F.lit(10**9).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)")
-    return 1 + F.call_function("div", whole, (total + terms).cast("decimal(19,0)"))
+    total = total + terms
+    exact = F.call_function("div", F.lit(10**9).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)"), total.cast("decimal(19,0)"))
+    return 1 + F.when(n < 9 * 10**9, F.call_function("div", (n + 1) * 10**9, total)).otherwise(exact)
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -158,6 +194,9 @@ def audit(docs: DataFrame) -> DataFrame:
     per_lang = docs.select("lang").distinct().join(terms.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("used"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(per_lang, "lang").na.fill(0)
+    unused = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms")))
+    groups.withColumn("unused", unused).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
     return _pairs(groups, counts).unionByName(_terms(groups, counts, terms))
 
 
@@ -166,36 +205,32 @@ def _pairs(groups: DataFrame, counts: DataFrame) -> DataFrame:
 
     Most terms are missing in most sources and then have the same share, so
     terms are summed by their number of occurrences as if the other source did
-    not have them. Only terms that both have are looked at one by one.
+    not have them. Only terms that both have are looked at one by one. Shares
+    add up to a billion and at most one for each term, which keeps every sum of
+    distances below 2^63 for vocabularies of up to a billion terms.
     """
-    none = F.lit(0).cast("bigint")
-    sides = groups.where("terms > 0").withColumn("unused", _share(none, F.col("total"), F.col("terms")))
-    own = sides.select("lang", "source", F.col("unused").alias("p0"), F.col("used").alias("own_used"), "terms")
-    other = sides.select("lang", F.col("source").alias("item"), F.col("unused").alias("q0"), F.col("used").alias("other_used"))
-    pairs = own.join(other, "lang").where("source <> item")
     p0, q0, p, q = (F.col(c) for c in ("p0", "q0", "p", "q"))
-
-    shares = counts.join(sides.select("lang", "source", "total", "terms"), ["lang", "source"]).select(
-        "lang", "source", "ordinal", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p")
-    )
-    alike = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
     keys = ["lang", "source", "item"]
+    sides = groups.where("terms > 0").withColumn("p0", F.col("unused"))
+    others = sides.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"), F.col("used").alias("other_used"))
+    pairs = sides.join(others, "lang").where("source <> item").select(*keys, "terms", "used", "other_used", "p0", "q0")
 
-    def summed(rows: DataFrame, value: Column) -> DataFrame:
-        return rows.select(*keys, value.cast("decimal(38,0)").alias("value"))
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.join(sides, ["lang", "source"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
 
-    both = shares.join(shares.select("lang", "ordinal", F.col("source").alias("item"), F.col("p").alias("q")), ["lang", "ordinal"])
-    both = both.where("source <> item").groupBy(*keys, "p", "q").agg(F.count("*").alias("n")).join(pairs, keys)
-    n = F.col("n").cast("decimal(19,0)")
+    alike = shared(counts.groupBy("lang", "source", "n").agg(F.count("*").alias("times"))).select("lang", "source", "p", "times")
+    one = shared(counts).select("lang", "source", "ordinal", "p", "p0")
+    two = one.select("ordinal", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
     parts = [
-        summed(pairs, (F.col("terms") - F.col("own_used") - F.col("other_used")).cast("decimal(19,0)") * _distance(p0, q0)),
-        summed(pairs.join(alike, ["lang", "source"]), n * _distance(p, q0)),
-        summed(pairs.join(alike.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "n"), ["lang", "item"]), n * _distance(p0, q)),
-        summed(both, n * (_distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0))),
+        (pairs, (F.col("terms") - F.col("used") - F.col("other_used")) * _distance(p0, q0)),
+        (pairs.join(alike, ["lang", "source"]), F.col("times") * _distance(p, q0)),
+        (pairs.join(alike.toDF("lang", "item", "q", "times"), ["lang", "item"]), F.col("times") * _distance(p0, q)),
+        (one.join(two, "ordinal").where("source <> item"), _distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0)),
     ]
-    values = parts[0].union(parts[1]).union(parts[2]).union(parts[3]).groupBy(*keys).agg(F.sum("value").cast("bigint").alias("value"))
+    sums = [rows.groupBy(*keys).agg(F.sum(value).alias("value")) for rows, value in parts]
+    values = reduce(DataFrame.union, sums).groupBy(*keys).agg(F.sum("value").alias("value"))
     wordless = groups.where("terms = 0").select("lang", "source")
-    equal = wordless.join(wordless.withColumnRenamed("source", "item"), "lang").where("source <> item").withColumn("value", none)
+    equal = wordless.join(wordless.withColumnRenamed("source", "item"), "lang").where("source <> item").withColumn("value", F.lit(0).cast("bigint"))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return values.unionByName(equal).select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(best).alias("rank"))
 

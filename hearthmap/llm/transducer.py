@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 
 
 class Transducer:
@@ -54,11 +55,12 @@ class Transducer:
         self.final = np.array([final for final, _ in states])
         self.start = len(states) - 1
 
-    def ordinals(self, words: list[bytes]) -> np.ndarray:
+    def ordinals(self, words: pa.BinaryArray) -> np.ndarray:
         """Each word's place in the list, from 0; -1 for words that are not in it."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        text = np.frombuffer(b"".join(words), np.uint8)
-        at = np.cumsum(lengths) - lengths
+        _, offsets, text = words.buffers()
+        at = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+        at, lengths = at[:-1], np.diff(at)
+        text = np.frombuffer(text or b"", np.uint8)
         found = np.full(len(words), -1, np.int64)
         running = np.arange(len(words))
         state, place = np.full(len(words), self.start), np.zeros(len(words), np.int64)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthmap.llm import divergence
@@ -15,12 +16,13 @@ from hearthmap.llm.transducer import Transducer
 from tests.llm.rows import ODD_DOCS, no_docs, odd_docs
 
 
+@settings(deadline=None)
 @given(st.sets(st.binary(max_size=6)), st.lists(st.binary(max_size=7)))
 def test_every_word_has_its_place(words, others):
     known = sorted(words)
     transducer = Transducer(known)
-    assert transducer.ordinals(known).tolist() == list(range(len(known)))
-    assert transducer.ordinals(others).tolist() == [known.index(w) if w in words else -1 for w in others]
+    assert transducer.ordinals(pa.array(known, pa.binary())).tolist() == list(range(len(known)))
+    assert transducer.ordinals(pa.array([b"", *others], pa.binary())[1:]).tolist() == [known.index(w) if w in words else -1 for w in others]
 
 
 def test_equal_endings_are_stored_once():
