@@ -7,17 +7,20 @@ length. A window and an item share a signature value with a chance that no
 longer depends on the document's length. Documents that share any value with an
 item are verified by exact shingle containment. The shortest items have too few
 signature values for that: all their shingles are looked up in the whole document.
+An item of fewer than five words is one shingle, however short it is.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -25,6 +28,10 @@ CONTAINMENT = 0.8
 
 WORD = re.compile(r"\w+")
 
+#: Letters of scripts that put no spaces between words, each a word of its own:
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 #: Signature values of a window: one hash function, its range cut into bins.
 BINS = 128
 
@@ -46,7 +53,7 @@ SPAN = 1 << 17
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    return WORD.findall(UNSPACED.sub(r" \g<0> ", (text or "").lower()))
 
 
 def shingle_hashes(words: list[str]) -> np.ndarray:
@@ -84,7 +91,11 @@ class Items:
         self.ids = ids
         self.shingles = [frozenset(zip(*(w[k:] for k in range(SHINGLE)), strict=False)) for w in words]
         keys: dict[int, list[tuple[int, int]]] = {}
+        #: Items of fewer words than a shingle has, by their number of words.
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = {}
         for n, w in enumerate(words):
+            if 0 < len(w) < SHINGLE:
+                self.short.setdefault(len(w), {}).setdefault(tuple(w), []).append(n)
             if hashes := shingle_hashes(w).tolist():
                 k = size_class(len(hashes))
                 smallest: dict[int, int] = {}
@@ -132,45 +143,61 @@ class Items:
     def leaks(self, text: str | None) -> list[tuple[int, float]]:
         """``(item id, containment)`` of the items that the text holds."""
         words = words_of(text)
+        whole = [
+            (self.ids[n], 1.0)
+            for size, items in self.short.items()
+            for run in items.keys() & set(zip(*(words[k:] for k in range(size)), strict=False))
+            for n in items[run]
+        ]
         candidates = self.candidates(shingle_hashes(words))
         if not candidates:
-            return []
+            return sorted(whole)
         wanted = frozenset().union(*(self.shingles[n] for n in candidates))
         there = {s for s in zip(*(words[k:] for k in range(SHINGLE)), strict=False) if s in wanted}
         shares = ((self.ids[n], len(self.shingles[n] & there) / len(self.shingles[n])) for n in candidates)
-        return sorted((i, share) for i, share in shares if share >= CONTAINMENT)
+        return sorted(whole + [(i, share) for i, share in shares if share >= CONTAINMENT])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each benchmark item in each document.
 
-    Words are runs of letters, digits and underscores, in lower case. Items of
-    fewer than five words are too short to tell a leak from chance and are not
-    searched for, nor are items without text or ``item_id``. Documents without a
-    leak give no row. Repeated documents and items each count.
+    Words are runs of letters, digits and underscores, in lower case; in scripts
+    without spaces each letter is one. Items without a word or ``item_id`` are not
+    searched for. Documents without a leak give no row. Repeated documents and
+    items each count.
+    """
+    columns = [F.explode(leaks("text")).alias("leak") for leaks in _searches(docs.sparkSession, benchmark)]
+    return reduce(DataFrame.union, [docs.select("doc_id", leak).select("doc_id", "leak.*") for leak in columns])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Each row is judged by its own text, whatever its ``doc_id``. NULL and empty
+    texts hold nothing.
     """
-    spark = docs.sparkSession
+    # the number only keeps an item without an id from being passed over
+    items = benchmark.withColumn("item_id", F.lit(0))
+    return reduce(lambda rows, leaks: rows.where(F.size(leaks("text")) == 0), _searches(docs.sparkSession, items), docs)
+
+
+def _searches(spark: SparkSession, benchmark: DataFrame) -> list[Callable[[str], Column]]:
+    """Functions that list a text's leaks, each for as many items as one pass can search for."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-characters // ITEM_CHARACTERS) or 1
-    found = None
+    searches = []
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
-        leaks = _leaks_of(docs, spark.sparkContext.broadcast((rows["item_id"].tolist(), rows["text"].tolist())))
-        found = leaks if found is None else found.union(leaks)
-    return found
+        searches.append(_leaks_of(spark.sparkContext.broadcast((rows["item_id"].tolist(), rows["text"].tolist()))))
+    return searches
 
 
-def _leaks_of(docs: DataFrame, items) -> DataFrame:
+def _leaks_of(items: Broadcast) -> Callable[[str], Column]:
     @F.pandas_udf("array<struct<item_id: long, containment: double>>")
     def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         searchable = Items(*items.value)
         for texts in batches:
             yield pd.Series([[{"item_id": i, "containment": c} for i, c in searchable.leaks(t)] for t in texts])
 
-    return docs.select("doc_id", F.explode(leaks("text")).alias("leak")).select("doc_id", "leak.*")
-
-
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; those without ``doc_id`` stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return leaks

@@ -141,7 +141,7 @@ def test_leaks_of_any_size_are_found_in_several_passes(spark, monkeypatch):
     fill = [[word() for _ in range(700)] for _ in items]
     docs = [(n, " ".join(f[:333] + item + f[333:])) for (n, item), f in zip(items.items(), fill, strict=True)]
     docs += [(n + 1000, " ".join(f)) for n, f in zip(items, fill, strict=True)]
-    benchmark = [(n, " ".join(item).upper()) for n, item in items.items()] + [(1, "too short"), (2, None), (None, "no id for this one here")]
+    benchmark = [(n, " ".join(item).upper()) for n, item in items.items()] + [(1, " - "), (2, None), (None, "no id for this one here")]
     items_table = spark.createDataFrame(benchmark, "item_id long, text string")
     docs_table = spark.createDataFrame(docs, "doc_id long, text string")
     found = decontaminate.find_leaks(docs_table, items_table)
@@ -150,3 +150,23 @@ def test_leaks_of_any_size_are_found_in_several_passes(spark, monkeypatch):
     assert decontaminate.without_leaks(odd_docs(spark), items_table).count() == len(ODD_DOCS)
     assert decontaminate.find_leaks(docs_table, items_table.limit(0)).count() == 0
     assert decontaminate.find_leaks(no_docs(spark), items_table).count() == 0
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    """The Chinese sentence asks how many provinces a country has; it was made up for this test."""
+    items = [(1, "这个国家一共有多少个省份"), (2, "Zanzibar"), (3, "blue whale song"), (None, "an item without an id")]
+    docs = [
+        (1, "他问道：这个国家一共有多少个省份？没有人知道。"),
+        (1, "这个国家有很多人，省份也不少。"),
+        (None, "They sailed to Zanzibar."),
+        (None, "They sailed to Zanzibari waters and heard a blue song."),
+        (4, "The blue whale song ends."),
+        (5, "Here is an item, without an ID."),
+        (6, None),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(table, benchmark).collect()}
+    assert found == {(1, 1), (None, 2), (4, 3)}
+    kept = [tuple(r) for r in decontaminate.without_leaks(table, benchmark).collect()]
+    assert kept == [docs[1], docs[3], docs[6]]
