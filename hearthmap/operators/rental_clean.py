@@ -111,7 +111,7 @@ def reject_reason() -> Column:
         ("bad_link", P.bad_rental_link(c("link"))),
         ("bad_price", c("price").isNotNull() & ~P.is_decimal(c("price"))),
         ("bad_baths", c("baths").isNotNull() & (c("baths") != "none") & ~P.is_decimal(c("baths"))),
-        ("bad_bedrooms", bedrooms.isNotNull() & ~P.is_integer(bedrooms)),
+        ("bad_bedrooms", bedrooms.isNotNull() & P.to_int(bedrooms).isNull()),
         (
             "bad_point",
             (c("longitude").isNotNull() & ~P.is_decimal(c("longitude")))

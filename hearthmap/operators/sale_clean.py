@@ -119,7 +119,7 @@ def reject_reason(flat: DataFrame) -> Column:
         return col.isNotNull() & ~P.is_decimal(col)
 
     def bad_int(col: Column) -> Column:
-        return col.isNotNull() & ~P.is_integer(col)
+        return col.isNotNull() & P.to_int(col).isNull()
 
     checks = [
         ("null_id", c("id_text").isNull()),
@@ -131,7 +131,7 @@ def reject_reason(flat: DataFrame) -> Column:
         ("bad_longitude", bad_num(c("longitude"))),
         ("bad_latitude", bad_num(c("latitude"))),
         ("bad_stories", bad_num(c("stories"))),
-        ("bad_inserted", c("insert_ticks").isNotNull() & ~c("insert_ticks").rlike(r"^[0-9]+\z")),
+        ("bad_inserted", c("insert_ticks").isNotNull() & (~c("insert_ticks").rlike(r"^[0-9]+\z") | P.to_long(c("insert_ticks")).isNull())),
         ("bad_size", c("size_text").isNotNull() & ~P.is_decimal(P.size_number_text(c("size_text")))),
         ("bad_bedrooms", F.coalesce(P.bad_bedrooms(c("bedrooms_text")), F.lit(False))),
     ]

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,7 +100,7 @@ def _clean(feed: str, raw: DataFrame, origin: str) -> tuple[DataFrame, DataFrame
 
 def _manifest(spark: SparkSession, work_root: str) -> DataFrame:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{work_root}/manifest")
+        return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work_root}/manifest")
     except Exception as exc:  # no manifest before the first written day
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], MANIFEST_SCHEMA)
@@ -115,7 +116,9 @@ def write_day_snapshots(
     ``force`` it writes only days that have no snapshot yet; with it, every
     day with rows. Days are written with dynamic partition overwrite (a
     rerun replaces the same partitions with the same rows) and then recorded
-    in the manifest; the latest manifest entry of a day names its run.
+    in the manifest; the latest manifest entry of a day names its run. A day
+    without a single clean row is recorded with no rows, and readers pass over
+    what an earlier run may have written for it.
     """
     spark = raw.sparkSession
     instant = F.lit(run_instant.isoformat(sep=" ")).cast("timestamp_ntz")  # as text, no time zone is applied
@@ -129,8 +132,10 @@ def write_day_snapshots(
         return []
     rows = seen.where(F.col("scrape_day").isin(todo))
     snapshot, quarantine = _clean(feed, rows, origin)
+    found = Observation()
     (
-        snapshot.hint("rebalance", "scrape_dt")
+        snapshot.observe(found, F.collect_set("scrape_dt").alias("days"))
+        .hint("rebalance", "scrape_dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_dt")
@@ -143,20 +148,13 @@ def write_day_snapshots(
         .partitionBy("scrape_day")
         .parquet(f"{work_root}/quarantine/{feed}")
     )
-    counts = (
-        spark.read.parquet(f"{work_root}/snapshots/{feed}")
-        .where(F.col("scrape_dt").isin(todo))
-        .groupBy("scrape_dt")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    entries = spark.createDataFrame([(d,) for d in todo], "scrape_dt date").join(counts, "scrape_dt", "left")
-    entries.select(
-        F.lit(feed).alias("feed"),
-        "scrape_dt",
-        instant.alias("written_for"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.lit(_now()).cast("timestamp_ntz").alias("recorded_at"),
-    ).coalesce(1).write.mode("append").parquet(f"{work_root}/manifest")
+    counts = {}
+    if days := found.get["days"]:
+        written = spark.read.parquet(f"{work_root}/snapshots/{feed}").where(F.col("scrape_dt").isin(days))
+        counts = {r["scrape_dt"]: r["count"] for r in written.groupBy("scrape_dt").count().collect()}
+    entries = [(feed, day, None, counts.get(day, 0), _now()) for day in todo]
+    entries = spark.createDataFrame(entries, MANIFEST_SCHEMA).withColumn("written_for", instant)
+    entries.coalesce(1).write.parquet(f"{work_root}/manifest/{uuid.uuid4().hex}")
     return todo
 
 
@@ -179,6 +177,14 @@ def snapshot_backfill(
     return latest.select("feed", "scrape_dt", "w.written_for", "w.rows")
 
 
+def read_snapshots(spark: SparkSession, work_root: str, feed: str) -> DataFrame:
+    """A feed's day snapshots, without days that lost all their rows in a later run."""
+    entries = _manifest(spark, work_root).where(F.col("feed") == feed)
+    latest = entries.groupBy("scrape_dt").agg(F.max_by("rows", "recorded_at").alias("rows"))
+    emptied = [r["scrape_dt"] for r in latest.where("rows = 0").collect()]
+    return spark.read.parquet(f"{work_root}/snapshots/{feed}").where(~F.col("scrape_dt").isin(emptied))
+
+
 def write_repeated_ids(extra: DataFrame, path: str) -> None:
     """Keep the rows that lost to another of their id; a day written again replaces its rows."""
     extra.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scrape_dt").parquet(path)
@@ -186,7 +192,7 @@ def write_repeated_ids(extra: DataFrame, path: str) -> None:
 
 def read_snapshot_day(spark: SparkSession, work_root: str, feed: str, day: dt.date) -> DataFrame:
     """One day's snapshot; the day filter prunes to that partition's files."""
-    return spark.read.parquet(f"{work_root}/snapshots/{feed}").where(F.col("scrape_dt") == F.lit(day))
+    return read_snapshots(spark, work_root, feed).where(F.col("scrape_dt") == F.lit(day))
 
 
 # --- daily refreshes ----------------------------------------------------------------
@@ -205,7 +211,7 @@ def previous_rental_current(spark: SparkSession, work_root: str, load_day: dt.da
     last = V.latest_commit(spark, f"{work_root}/current/rental")
     if last is None:
         return None
-    loads = spark.read.parquet(f"{work_root}/snapshots/rental").where(F.col("scrape_dt") < F.lit(load_day))
+    loads = read_snapshots(spark, work_root, "rental").where(F.col("scrape_dt") < F.lit(load_day))
     prev_load = loads.agg(F.max("scrape_dt")).first()[0]
     prev = spark.read.parquet(last["path"])
     prev_day = prev.agg(F.max("scrape_dt")).first()[0]
@@ -286,7 +292,7 @@ def daily_refresh(
         if prev_df is not None:
             current = CUR.rental_conform(CUR.carry_first_seen(kept, prev_df))
         else:
-            snaps = spark.read.parquet(f"{work_root}/snapshots/rental").where(F.col("scrape_dt") <= F.lit(load_day))
+            snaps = read_snapshots(spark, work_root, "rental").where(F.col("scrape_dt") <= F.lit(load_day))
             history = CUR.first_seen_history(snaps)
             current = CUR.rental_current(snaps, load_day, history)[0]
         profiles = PR.RENTAL_PROFILES
