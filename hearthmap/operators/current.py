@@ -154,11 +154,8 @@ def point_columns(lon: Column, lat: Column) -> list[Column]:
     return [F.when(both, lon).alias("lon"), F.when(both, lat).alias("lat")]
 
 
-def sale_current(snapshots: DataFrame, load_day) -> tuple[DataFrame, DataFrame]:
-    """Conformed current for-sale table for ``load_day`` and its quarantine."""
-    day = snapshots.where(F.col("scrape_dt") == F.lit(load_day))
-    kept, extra = one_row_per_id(day, "mls_id")
-    conformed = kept.select(
+def sale_conform(kept: DataFrame) -> DataFrame:
+    return kept.select(
         *[
             F.round("stories").cast("int").alias("stories")
             if c == "stories"
@@ -170,7 +167,13 @@ def sale_current(snapshots: DataFrame, load_day) -> tuple[DataFrame, DataFrame]:
         ],
         *point_columns(F.col("longitude"), F.col("latitude")),
     )
-    return conformed, extra
+
+
+def sale_current(snapshots: DataFrame, load_day) -> tuple[DataFrame, DataFrame]:
+    """Conformed current for-sale table for ``load_day`` and its quarantine."""
+    day = snapshots.where(F.col("scrape_dt") == F.lit(load_day))
+    kept, extra = one_row_per_id(day, "mls_id")
+    return sale_conform(kept), extra
 
 
 def first_seen_history(snapshots: DataFrame) -> DataFrame:

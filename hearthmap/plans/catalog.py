@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.operators import alerts as AL
 from hearthmap.operators import commute as C
+from hearthmap.operators import comparables as CP
 from hearthmap.operators import current as CUR
 from hearthmap.operators import enrich as EN
 from hearthmap.operators import profiles as PR
@@ -395,6 +397,15 @@ def profile_views(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
     return reduce(DataFrame.unionByName, shown)
 
 
+def match_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alerts of all load days: each home once for each saved search, on the first day that it matches."""
+    root, lay = run_folder(spark, "alerts"), layers(spark, base_dir)
+    matches = AL.daily_matches(sale_daily_snapshots(spark, base_dir), "sale", lay).unionByName(
+        AL.daily_matches(rental_daily_snapshots(spark, base_dir), "rental", lay)
+    )
+    return AL.send_alerts(spark, matches, root)
+
+
 # --- layers, tiles and the street network ----------------------------------------
 
 # The invented city's box (degrees) and the search grid the stored store
@@ -563,6 +574,11 @@ def price_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.price_drops(sale_daily_snapshots(spark, base_dir))
 
 
+def price_comparables(spark: SparkSession, base_dir: str, load_day=None, radius_m: float = 2000.0) -> DataFrame:
+    """Each current for-sale listing's price per square foot against that of similar homes nearby."""
+    return CP.price_comparables(sale_current_table(spark, base_dir, load_day), radius_m)
+
+
 def rental_supply(spark: SparkSession, base_dir: str, load_day=None, recent_days: int = 7) -> DataFrame:
     """Current rental units per neighbourhood with approximate median price and share new."""
     day = load_day or _latest_scrape_day(spark, base_dir, "rental_feed")
@@ -580,7 +596,7 @@ def snapshot_for_day(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     root = run_folder(spark, "snapshots")
     feed = _t(spark, base_dir, "sale_feed")
     JB.write_day_snapshots("sale", feed, SALE_ORIGIN, root, JB.END_OF_TIME, force=False)
-    snaps = spark.read.parquet(f"{root}/snapshots/sale")
+    snaps = JB.read_snapshots(spark, root, "sale")
     d = day or CUR.latest_day(snaps, "scrape_dt")
     return JB.read_snapshot_day(spark, root, "sale", d).select(*SC.SNAPSHOT_COLUMNS)
 
