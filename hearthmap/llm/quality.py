@@ -81,14 +81,16 @@ def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray
     """Learn weights from the columns ``text`` and ``label`` (1: good, 0: bad).
 
     Rows without a text or a label are passed over. About ``training_docs``
-    documents are learned, chosen by a hash of the text. Without any labelled
-    row all weights are zero, and every text scores 0.5.
+    documents are learned, chosen by a hash of the text and, if there is one,
+    ``doc_id``, so that copies of one text are drawn one by one. Without any labelled row all weights are zero, and
+    every text scores 0.5.
     """
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
+    drawn_by = [c for c in ("doc_id", "text") if c in labelled.columns]
+    rows = labelled.select(*drawn_by, F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
     labelled_docs = rows.count()
     share = min(1.0, training_docs / max(1, labelled_docs))
     shards = -(-min(training_docs, labelled_docs) // DOCS_PER_SHARD) or 1
-    hashed = F.xxhash64("text")
+    hashed = F.xxhash64(*drawn_by)
     sample = rows.withColumn("h", hashed).where(F.pmod("h", F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
 
     def learn(shard: pd.DataFrame) -> pd.DataFrame:
