@@ -43,12 +43,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     written with them, as a second computation could number them differently.
     """
     folder = run_folder(spark, "near-duplicates")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row").alias("doc_id")
-    groups = near_duplicates(rows.select(key, "text"), shingle=3, max_bits=2)
-    kept = groups.where("doc_id._row = component_id._row").select("doc_id._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    key = F.struct(F.isnull("doc.doc_id").alias("no_id"), "doc.doc_id", "row").alias("doc_id")
+    groups = near_duplicates(rows.select(key, "doc.text"), shingle=3, max_bits=2)
+    kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
