@@ -82,8 +82,8 @@ def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray
 
     Rows without a text or a label are passed over. About ``training_docs``
     documents are learned, chosen by a hash of the text and, if there is one,
-    ``doc_id``, so that copies of one text are drawn one by one. Without any labelled row all weights are zero, and
-    every text scores 0.5.
+    ``doc_id``, so that copies of one text are drawn one by one. Without any
+    labelled row all weights are zero, and every text scores 0.5.
     """
     drawn_by = [c for c in ("doc_id", "text") if c in labelled.columns]
     rows = labelled.select(*drawn_by, F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
