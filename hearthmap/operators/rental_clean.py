@@ -7,10 +7,11 @@ the link. Repeated unit ids are resolved when the current table is built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthmap.functions import parsing as P
+from hearthmap.operators.refusals import accepted
 
 # Listing types that are not housing.
 NON_HOUSING = ["Office Space", "Parking Spot", "Storage", "Shared"]
@@ -166,10 +167,15 @@ def parse_kept(kept: DataFrame, rental_origin: str) -> DataFrame:
     )
 
 
-def rental_clean(feed: DataFrame, rental_origin: str) -> tuple[DataFrame, DataFrame]:
-    """(snapshot rows, quarantined rows); no de-duplication."""
+def rental_clean(
+    feed: DataFrame, rental_origin: str, strict: bool = False, counted: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(snapshot rows, quarantined rows); no de-duplication.
+
+    For ``strict`` and ``counted`` see :func:`accepted`; both act on the snapshot rows.
+    """
     kept = rental_keep_housing(feed).withColumn("reason", reject_reason())
-    snapshot = parse_kept(kept.where(F.col("reason").isNull()), rental_origin)
+    snapshot = parse_kept(accepted(kept, strict, counted), rental_origin)
     quarantine = kept.where(F.col("reason").isNotNull()).select("scrape_day", "page_no", "id", "link", "reason")
     return snapshot, quarantine
 

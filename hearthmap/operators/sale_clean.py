@@ -8,10 +8,11 @@ than once a day. Cleaning is a chain of column expressions followed by one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthmap.functions import parsing as P
+from hearthmap.operators.refusals import accepted
 
 VACANT_LAND = "Vacant Land"
 
@@ -185,18 +186,20 @@ def parse_flat(flat: DataFrame, sale_origin: str) -> DataFrame:
     )
 
 
-def sale_clean(feed: DataFrame, sale_origin: str) -> tuple[DataFrame, DataFrame]:
+def sale_clean(
+    feed: DataFrame, sale_origin: str, strict: bool = False, counted: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Clean raw records into (snapshot rows, quarantined rows).
 
     Snapshot rows are one per distinct cleaned record per day. Duplicates
     are removed with a hash aggregate on all columns; ``scrape_dt`` is part of
     the key, so a day never shares a group with another day and the map-side
-    partial aggregation already folds page overlaps before the shuffle.
+    partial aggregation already folds page overlaps before the shuffle. For
+    ``strict`` and ``counted`` see :func:`accepted`; both act on the snapshot rows.
     """
     flat = sale_flatten(feed, keep=["page_key"])
     flat = flat.withColumn("reason", reject_reason(flat))
-    good = flat.where(F.col("reason").isNull())
-    snapshot = parse_flat(good, sale_origin).dropDuplicates()
+    snapshot = parse_flat(accepted(flat, strict, counted), sale_origin).dropDuplicates()
     quarantine = flat.where(F.col("reason").isNotNull()).select(
         F.col("scrape_dt").alias("scrape_day"), "page_key", F.col("id_text").alias("Id"), "reason"
     )
