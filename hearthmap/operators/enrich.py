@@ -1,9 +1,8 @@
 """Enrichment: commute flags and bands, nearest store and flood class.
 
 :class:`Layers` holds the indexes built once from the location layers. A
-listing table is enriched by broadcast lookups that add columns to each row,
-so the wide table keeps exactly one row per listing and needs no join back
-on the listing id.
+listing table is enriched by lookups that add columns to each row, so the wide
+table keeps exactly one row per listing and needs no join back on the listing id.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.operators import commute as C
+from hearthmap.operators import nearest as N
 from hearthmap.operators import spatial as SP
 from hearthmap.sources import layers as L
 
@@ -44,8 +44,8 @@ class Layers:
         return flood_lookup(self.read_flood())
 
     @cached_property
-    def stores(self) -> SP.StoreIndex:
-        return SP.store_index(self.read_stores())
+    def stores(self) -> N.StoreIndex:
+        return N.store_index(self.read_stores())
 
     @cached_property
     def places(self) -> list[str]:
@@ -74,17 +74,20 @@ def with_flood_risk(points: DataFrame, idx: SP.ZoneIndex, lon: str = "lon", lat:
     return marked.withColumn("flood_risk", risk).drop("_flood_20", "_flood_100")
 
 
-def with_nearest_store(points: DataFrame, idx: SP.StoreIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    return SP.with_nearest_store(points, idx, lon, lat, "grocery_store_name", "m_to_grocery")
+def with_nearest_store(points: DataFrame, idx: N.StoreIndex, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    return N.with_nearest_store(points, idx, lon, lat, "grocery_store_name", "m_to_grocery")
 
 
 def enrich(current: DataFrame, layers: Layers) -> DataFrame:
-    """The wide table: every current row with flags, bands, store and flood class."""
+    """The wide table: every current row with flags, bands, store and flood class.
+
+    ``current`` is read twice, so one that is costly to compute should be stored first.
+    """
     cols = current.columns
-    z = with_inside_zones(current, layers.zones)
+    z = with_nearest_store(current, layers.stores)
+    z = with_inside_zones(z, layers.zones)
     z = z.withColumn("flags", C.flags_map(F.col("_inside"), layers.places)).withColumn(
         "bands", C.bands_map(F.col("_inside"), layers.places)
     ).drop("_inside")
-    z = with_nearest_store(z, layers.stores)
     z = with_flood_risk(z, layers.flood)
     return z.select(*cols, "flags", "bands", "grocery_store_name", "m_to_grocery", "flood_risk")

@@ -1,20 +1,13 @@
-"""Distributed spatial joins: point in zone, flood class, nearest store.
+"""Distributed spatial joins: point in zone and flood class.
 
 Catalyst has no spatial index, so the joins are rewritten as equi-joins on
-grid keys:
-
-* Zones are cut into latitude bands. A ray cast east from a point only meets
-  edges whose latitude span holds the point, and those edges all lie in the
-  point's band, so each band row carries just the edges of each zone part
-  that cross it. A point finds its band with one equi-join and tests only
-  those edges. Bands can also be split into longitude cells (each cell keeps
-  the band edges reaching it from the west or inside it) when an index is too
-  large to broadcast, so the shuffle join has many keys instead of few.
-* Stores are replicated into the 3 x 3 block of grid cells around their own
-  cell. A point looks up its cell and takes the nearest candidate when it is
-  closer than the edge of the block; otherwise it retries on a coarser grid,
-  and the last grid's cells are wider than the globe, so its block holds
-  every store. The answer is exact at every level.
+grid keys. Zones are cut into latitude bands. A ray cast east from a point only
+meets edges whose latitude span holds the point, and those edges all lie in the
+point's band, so each band row carries just the edges of each zone part that
+cross it. A point finds its band with one equi-join and tests only those edges.
+Bands can also be split into longitude cells (each cell keeps the band edges
+reaching it from the west or inside it) when an index is too large to
+broadcast, so the shuffle join has many keys instead of few.
 
 Every lookup keeps the point row whole and adds columns, so enriching a
 listing table costs no shuffle of the listings when the index is broadcast.
@@ -30,10 +23,8 @@ from pyspark.sql import functions as F
 
 from hearthmap.session import materialize
 from hearthmap.functions.geo import (
-    EARTH_RADIUS_M,
     on_segment,
     ring_edges,
-    sphere_distance_m,
     strictly_inside,
 )
 
@@ -41,18 +32,12 @@ from hearthmap.functions.geo import (
 DEFAULT_BAND_DEG = 0.002
 # Largest index, in estimated bytes, that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Bytes per stored edge or store in an index row, for the size estimate.
+# Bytes per stored edge in an index row, for the size estimate.
 _EDGE_BYTES = 48
 # Length of a step off an edge, in degrees (about 0.1 mm), to see what lies beside it.
 STEP_DEG = 1e-9
 # Directions are whole numbers of this fraction of a turn, so that those of one line are equal.
 _FULL_TURN = 10_000_000
-# Store grid: cell sizes (degrees) tried in turn before the all-stores level.
-DEFAULT_STORE_CELLS = (0.01, 0.05, 0.25, 1.5)
-# Largest store table whose grid levels are broadcast: each store is replicated
-# into 9 cells per level, so this bounds each broadcast at roughly
-# 9 x 150k x 48 bytes (about 65 MB). Larger ones are joined by a shuffle.
-BROADCAST_STORES = 150_000
 
 
 @dataclass
@@ -207,94 +192,3 @@ def with_union_membership(
     looked = looked.withColumns({f"_rays{n}": rays(f"_parts{n}") for n, _ in numbered})
     looked = looked.withColumns({f"{out_prefix}{k}": inside(n) for n, k in numbered})
     return looked.drop("_cands", *[f"{name}{n}" for n, _ in numbered for name in ("_parts", "_rays")])
-
-
-# --- nearest store -----------------------------------------------------------
-
-
-@dataclass
-class StoreIndex:
-    sizes: list[float]  # cell degrees per level, finest first
-    table: DataFrame  # level, cy, cx, stores
-    broadcast: bool = True
-
-
-# A last grid level with cells wider than the globe: every point's 3 x 3
-# block then holds every store, so the level needs no acceptance test.
-WHOLE_GLOBE_DEG = 1000.0
-
-
-def store_index(stores: DataFrame, cells: tuple[float, ...] = DEFAULT_STORE_CELLS) -> StoreIndex:
-    """Grid levels of replicated store lists in one table, the last level
-    holding every store.
-
-    The stores are counted first: the levels of a larger table are joined by
-    a shuffle instead of a broadcast. All levels are built by one aggregation
-    and stored once.
-    """
-    pts = materialize(
-        stores.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select(F.col("name"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-        .distinct()
-    )
-    small = pts.count() <= BROADCAST_STORES
-    sizes = [*cells, WHOLE_GLOBE_DEG]
-    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(sz).alias("size")) for i, sz in enumerate(sizes)])
-    offsets = F.sequence(F.lit(-1), F.lit(1))
-    rep = (
-        pts.withColumn("g", F.explode(levels))
-        .withColumn("dy", F.explode(offsets))
-        .withColumn("dx", F.explode(offsets))
-        .select(
-            F.col("g.level").alias("level"),
-            (F.floor(F.col("lat") / F.col("g.size")) + F.col("dy")).alias("cy"),
-            (F.floor(F.col("lon") / F.col("g.size")) + F.col("dx")).alias("cx"),
-            F.struct("lat", "lon", "name").alias("s"),
-        )
-    )
-    table = materialize(rep.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("stores")))
-    return StoreIndex(sizes, table, small)
-
-
-def _best(stores: Column, py: Column, px: Column) -> Column:
-    scored = F.transform(
-        stores,
-        lambda s: F.struct(sphere_distance_m(py, px, s["lat"], s["lon"]).alias("d"), s["name"].alias("name")),
-    )
-    return F.array_min(scored)
-
-
-def _block_radius_m(py: Column, px: Column, size: float) -> Column:
-    """Distance from the point to the edge of its 3 x 3 block of cells."""
-    r = math.pi / 180.0
-    cy, cx = F.floor(py / size), F.floor(px / size)
-    south, north = (cy - 1) * size, (cy + 2) * size
-    west, east = (cx - 1) * size, (cx + 2) * size
-    ns = F.least(py - south, north - py) * F.lit(r * EARTH_RADIUS_M)
-    ew_deg = F.least(px - west, east - px)
-    ew = F.asin(F.least(F.lit(1.0), F.sin(ew_deg * r) * F.cos(py * r))) * F.lit(EARTH_RADIUS_M)
-    return F.least(ns, ew)
-
-
-def with_nearest_store(points: DataFrame, idx: StoreIndex, lon: str, lat: str, name_out: str, dist_out: str) -> DataFrame:
-    """Add the nearest store's name and great-circle distance in metres.
-
-    Equal distances go to the smaller name; a NULL point gets NULLs. Each
-    level looks up only the points the finer levels could not settle.
-    """
-    px, py = F.col(lon), F.col(lat)
-    has_point = px.isNotNull() & py.isNotNull()
-    cur = points.withColumn("_best", F.lit(None).cast("struct<d:double,name:string>"))
-    last = len(idx.sizes) - 1
-    for i, size in enumerate(idx.sizes):
-        need = has_point & F.col("_best").isNull()
-        cy = F.when(need, F.floor(py / size))
-        cx = F.when(need, F.floor(px / size))
-        level = idx.table.where(F.col("level") == i).select(F.col("cy").alias("_cy"), F.col("cx").alias("_cx"), "stores")
-        t = F.broadcast(level) if idx.broadcast else level
-        cur = cur.withColumn("_cy", cy).withColumn("_cx", cx).join(t, on=["_cy", "_cx"], how="left")
-        cand = _best(F.col("stores"), py, px)
-        accept = F.lit(True) if i == last else cand["d"] < _block_radius_m(py, px, size)
-        cur = cur.withColumn("_best", F.when(need & F.coalesce(accept, F.lit(False)), cand).otherwise(F.col("_best")))
-        cur = cur.drop("_cy", "_cx", "stores")
-    return cur.withColumn(name_out, F.col("_best.name")).withColumn(dist_out, F.col("_best.d")).drop("_best")

@@ -234,7 +234,7 @@ def flood_risk(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
 
 def nearest_store(spark: SparkSession, base_dir: str, load_day=None) -> DataFrame:
     """Closest store and its great-circle distance for each current for-sale listing."""
-    cur = sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat")
+    cur = materialize(sale_current_table(spark, base_dir, load_day).select("mls_id", "lon", "lat"))
     return EN.with_nearest_store(cur, layers(spark, base_dir).stores).select(
         "mls_id", "grocery_store_name", "m_to_grocery"
     )
@@ -243,13 +243,13 @@ def nearest_store(spark: SparkSession, base_dir: str, load_day=None) -> DataFram
 def sale_enriched_wide(spark: SparkSession, base_dir: str, load_day=None, lay: EN.Layers | None = None) -> DataFrame:
     """The wide for-sale table: current listings with commute maps, nearest store and flood class."""
     lay = lay or layers(spark, base_dir)
-    return materialize(EN.enrich(sale_current_table(spark, base_dir, load_day), lay))
+    return materialize(EN.enrich(materialize(sale_current_table(spark, base_dir, load_day)), lay))
 
 
 def rental_enriched_wide(spark: SparkSession, base_dir: str, load_day=None, lay: EN.Layers | None = None) -> DataFrame:
     """The wide rental table: current units with commute maps, nearest store and flood class."""
     lay = lay or layers(spark, base_dir)
-    return materialize(EN.enrich(rental_current_table(spark, base_dir, load_day), lay))
+    return materialize(EN.enrich(materialize(rental_current_table(spark, base_dir, load_day)), lay))
 
 
 # --- saved searches ------------------------------------------------------------------
@@ -262,7 +262,7 @@ def _searched_wide(
     and the like are tested before the listings are located."""
     table = sale_current_table if profiles[0].feed == "sale" else rental_current_table
     candidates = PR.open_to(table(spark, base_dir, load_day), profiles)
-    return materialize(EN.enrich(candidates, lay or layers(spark, base_dir)))
+    return materialize(EN.enrich(materialize(candidates), lay or layers(spark, base_dir)))
 
 
 def _profile(spark: SparkSession, base_dir: str, profile: PR.Profile, load_day=None) -> DataFrame:

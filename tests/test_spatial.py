@@ -8,6 +8,7 @@ stores with an all-pairs scan, on real tables and on hand-made cases.
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import EARTH_RADIUS_M
 from hearthmap.operators import enrich as EN
+from hearthmap.operators import nearest
 from hearthmap.operators import spatial as SP
+from hearthmap.operators.nearest import store_index
 from hearthmap.operators.regions import dissolve_zones
 from hearthmap.plans import catalog
 from hearthmap.sources import layers as L
@@ -174,8 +177,8 @@ def _brute_nearest(points, stores):
     return out
 
 
-def _nearest(spark, points_df, stores_df):
-    idx = SP.store_index(stores_df)
+def _nearest(points_df, stores_df, fan_out=4):
+    idx = store_index(stores_df, fan_out)
     res = EN.with_nearest_store(points_df, idx).collect()
     return {r["id"]: (r["grocery_store_name"], r["m_to_grocery"]) for r in res}
 
@@ -183,7 +186,7 @@ def _nearest(spark, points_df, stores_df):
 def test_nearest_store_matches_all_pairs(spark, sf001):
     cur = catalog.sale_current_table(spark, sf001).selectExpr("mls_id AS id", "lon", "lat")
     stores = catalog.store_points(spark, sf001)
-    got = _nearest(spark, cur, stores)
+    got = _nearest(cur, stores)
     pts = [(r["id"], r["lon"], r["lat"]) for r in cur.collect()]
     st_rows = [(r["name"], r["latitude"], r["longitude"]) for r in stores.collect() if r["latitude"] is not None and r["longitude"] is not None]
     want = _brute_nearest(pts, st_rows)
@@ -205,7 +208,7 @@ def test_nearest_store_far_points_ties_and_nulls(spark):
     pts = spark.createDataFrame(
         [(1, -97.21, 44.21), (2, 0.0, 0.0), (3, None, 44.0), (4, -97.2, 44.21)], "id int, lon double, lat double"
     )
-    got = _nearest(spark, pts, stores)
+    got = _nearest(pts, stores)
     assert got[1][0] == "a store"
     assert got[2][0] == "far"
     assert got[3] == (None, None)
@@ -215,7 +218,7 @@ def test_nearest_store_far_points_ties_and_nulls(spark):
 def test_nearest_store_without_stores(spark):
     stores = spark.createDataFrame([], "name string, latitude double, longitude double")
     pts = spark.createDataFrame([(1, -97.21, 44.21)], "id int, lon double, lat double")
-    assert _nearest(spark, pts, stores) == {1: (None, None)}
+    assert _nearest(pts, stores) == {1: (None, None)}
 
 
 def _flood_brute(px, py, parts_by_scenario):
@@ -353,36 +356,48 @@ def test_cell_split_index_equals_broadcast_index(spark, sf001):
     assert a == b
 
 
-@settings(max_examples=12, deadline=None)
-@given(
-    stores=st.lists(
-        st.tuples(
-            st.sampled_from(["a", "b", "c", "d"]),
-            st.integers(min_value=-300, max_value=300),
-            st.integers(min_value=-300, max_value=300),
-        ),
-        min_size=0,
-        max_size=12,
-    ),
-    pts=st.lists(
-        st.tuples(st.integers(min_value=-3000, max_value=3000), st.integers(min_value=-3000, max_value=3000)),
-        min_size=1,
-        max_size=12,
-    ),
-)
-def test_grid_nearest_equals_all_pairs_with_fine_cells(spark, stores, pts):
-    """Fine cells force most points through the coarser levels; the answer
-    must still be the exact nearest store with ties to the smaller name."""
-    store_rows = [(n, 44.0 + y / 10000, -97.0 + x / 10000) for n, x, y in stores]
-    sdf = spark.createDataFrame(store_rows, "name string, latitude double, longitude double")
-    prow = [(i, -97.0 + x / 10000, 44.0 + y / 10000) for i, (x, y) in enumerate(pts)]
-    pdf = spark.createDataFrame(prow, "id int, lon double, lat double")
-    idx = SP.store_index(sdf, cells=(0.0005, 0.002))
-    got = {r["id"]: (r["grocery_store_name"], r["m_to_grocery"]) for r in EN.with_nearest_store(pdf, idx).collect()}
-    want = _brute_nearest(prow, [(n, la, lo) for n, la, lo in store_rows])
+def _same_nearest(got, want):
+    assert got.keys() == want.keys()
     for k, (name, d) in want.items():
         assert got[k][0] == name
-        if d is None:
-            assert got[k][1] is None
-        else:
-            assert got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
+        assert got[k][1] == (None if d is None else pytest.approx(d, rel=1e-9, abs=1e-6))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    stores=st.lists(st.tuples(st.sampled_from("abcd"), st.integers(-9, 9), st.integers(-9, 9)), max_size=40),
+    pts=st.lists(st.tuples(st.integers(-90, 90), st.integers(-90, 90)), min_size=1, max_size=12, unique=True),
+)
+def test_nearest_store_equals_all_pairs(spark, stores, pts):
+    """Few distinct places give many repeated stores and equal distances."""
+    stores = [(n, y / 10, x / 10) for n, x, y in stores]
+    points = [(i, x / 10, y / 10) for i, (x, y) in enumerate(pts)]
+    got = _nearest(
+        spark.createDataFrame(points, "id int, lon double, lat double"),
+        spark.createDataFrame(stores, "name string, latitude double, longitude double"),
+        fan_out=2,
+    )
+    _same_nearest(got, _brute_nearest(points, stores))
+
+
+def test_nearest_store_in_a_crowded_place_and_across_the_date_line(spark, monkeypatch):
+    """Made-up stores: 3,000 within a few metres, others around the globe, at 180 degrees and near the poles."""
+    rng = random.Random(5)
+    stores = [(f"crowd {n}", 44.2 + rng.random() / 10**4, -97.2 + rng.random() / 10**4) for n in range(3000)]
+    stores += [(f"far {n}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for n in range(200)]
+    stores += [("west", 10.0, 179.9), ("east", 10.0, -179.5), ("pole", 89.9, 0.0)]
+    points = [(n, rng.uniform(-180, 180), rng.uniform(-90, 90)) for n in range(150)]
+    points += [(150 + n, -97.2 + rng.random() / 10**4, 44.2 + rng.random() / 10**4) for n in range(50)]
+    points += [(200, -179.95, 10.0), (201, 180.0, 10.0), (202, 180.0, 89.95), (203, -97.2, 44.2), (204, -97.2, 44.2)]
+    points_df = spark.createDataFrame(points, "id int, lon double, lat double")
+    stores_df = spark.createDataFrame(stores, "name string, latitude double, longitude double")
+    want = _brute_nearest(points, stores)
+    assert want[200][0] == "west" and want[202][0] == "pole"
+
+    idx = store_index(stores_df)
+    assert len(idx.levels) == 3
+    for level in idx.levels:
+        assert level.select(F.max(F.size(level.columns[1]))).first()[0] <= nearest.FAN_OUT
+    _same_nearest(_nearest(points_df, stores_df, nearest.FAN_OUT), want)
+    monkeypatch.setattr(nearest, "BROADCAST_ENTRIES", 0)
+    _same_nearest(_nearest(points_df, stores_df, nearest.FAN_OUT), want)
