@@ -40,7 +40,7 @@ CHUNK_WORDS = 1 << 20
 #: Corpus words for each hash partition of the counts, which one task holds in memory.
 WORDS_PER_PARTITION = 1 << 21
 
-CHUNK = "chunk long, doc_ids array<string>, lengths binary, carried int, words binary, tokens binary, n_words long"
+CHUNK = "chunk long, rows binary, doc_ids array<string>, lengths binary, carried int, words binary, tokens binary, n_words long"
 
 
 def score(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
@@ -48,9 +48,10 @@ def score(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
 
     A pair seen in ``corpus`` (if not given: ``docs``) scores its share among
     the pairs with the same first word; any other word scores 0.4 times its
-    share of all words, and an unseen word as if seen once. Texts without a word
-    have no score and ``n_words`` 0. Rows that repeat a ``doc_id`` are scored as
-    one document.
+    share of all words, and an unseen word as if seen once. Texts without a word,
+    NULL or empty ones too, have no score and ``n_words`` 0. Every input row
+    comes back once, repeated rows and rows without a ``doc_id`` too; other
+    columns are neither read nor returned.
     """
     chunks = _chunks(docs)
     told = chunks if corpus is None else _chunks(corpus)
@@ -103,7 +104,7 @@ def score(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
             sums = np.concatenate([[0.0], np.cumsum(logs[c.carried :])])
         lengths = _unpack(c.lengths, np.int64)
         ends = np.cumsum(lengths)
-        return pd.DataFrame({"doc_id": c.doc_ids, "n_words": lengths, "logs": sums[ends] - sums[ends - lengths]})
+        return pd.DataFrame({"row": _unpack(c.rows, np.int64), "doc_id": c.doc_ids, "n_words": lengths, "logs": sums[ends] - sums[ends - lengths]})
 
     counted = (
         sent.mapInPandas(send, "part int, chunk long, asks boolean, keys binary, n binary")
@@ -111,10 +112,10 @@ def score(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
         .applyInPandas(add_up, "chunk long, part int, n binary")
     )
     scored = (
-        chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(back_off, "doc_id string, n_words long, logs double")
+        chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(back_off, "row long, doc_id string, n_words long, logs double")
     )
     return (
-        scored.groupBy("doc_id")
+        scored.groupBy("row", "doc_id")
         .agg(F.sum("n_words").alias("n_words"), F.sum("logs").alias("logs"))
         .select(
             F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
@@ -134,7 +135,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
+        chunk = seen = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("words")
             lengths = pc.fill_null(texts.value_lengths(), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -151,6 +152,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 rank = np.argsort(by_frequency)
                 row = {
                     "chunk": chunk,
+                    "rows": _pack(seen + np.flatnonzero(held)),
                     "doc_ids": ids.filter(pa.array(held)).to_pylist(),
                     "lengths": _pack(inside[held]),
                     "carried": carried,
@@ -160,10 +162,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_pylist([row], schema=arrow_chunk)
                 chunk += 1
+            seen += len(lengths)
 
     arrow_chunk = pa.schema(
         [
             ("chunk", pa.int64()),
+            ("rows", pa.binary()),
             ("doc_ids", pa.list_(pa.string())),
             ("lengths", pa.binary()),
             ("carried", pa.int32()),

@@ -111,9 +111,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     misses = texts.join(stored(), "content", "left_anti").groupBy("content").agg(F.first("text").alias("text"))
     misses.select("content", encoded_length("text").alias("n_tokens")).write.mode("append").parquet(folder)
 
-    keyed = docs.drop("n_tokens").withColumns({"n_bytes": F.octet_length(text).cast("long"), "_content": content})
-    counts = stored().withColumnRenamed("content", "_content")
-    return keyed.join(counts, "_content", "left").drop("_content")
+    key = "_content"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.drop("n_tokens").withColumns({"n_bytes": F.octet_length(text).cast("long"), key: content})
+    return keyed.join(stored().withColumnRenamed("content", key), key, "left").drop(key)
 
 
 def _adds_space_mark(processor) -> bool:

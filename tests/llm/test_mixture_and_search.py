@@ -133,8 +133,14 @@ def test_scores_of_a_text_against_another_corpus(spark):
     assert score(texts, corpus.limit(0)).first()["score"] == pytest.approx(math.log(0.4))
 
 
-def test_scores_of_odd_documents(spark):
-    rows = score(odd_docs(spark)).collect()
-    assert len(rows) == len({i for i, *_ in ODD_DOCS})
+@pytest.mark.parametrize("chunk_words", [1 << 20, 4])
+def test_scores_of_odd_documents(spark, monkeypatch, chunk_words):
+    """Each row is scored by itself, also those that share an id or have none, and texts that span chunks."""
+    monkeypatch.setattr(lm_score, "CHUNK_WORDS", chunk_words)
+    docs = odd_docs(spark).where("n_chars is null or n_chars < 1000") if chunk_words == 4 else odd_docs(spark)
+    rows = score(docs).collect()
+    sizes = Counter((i, len((t or "").split())) for i, t, *_ in ODD_DOCS if chunk_words > 4 or len(t or "") < 1000)
+    assert Counter((r["doc_id"], r["n_words"]) for r in rows) == sizes
     assert {r["doc_id"] for r in rows if r["score"] is None} == {1, 2, 3}
+    assert len({r["score"] for r in rows if r["doc_id"] in (5, None)}) == 1
     assert score(no_docs(spark)).count() == 0

@@ -59,6 +59,9 @@ def test_token_counts_are_stored_and_found_again(spark, name):
     assert sorted(again.select("n_tokens").collect())[0][0] == 0 and again.count() == len(ODD_DOCS) + 1
     assert spark.read.parquet(f"{cache}/tokenizer=*").count() == stored.count() + 1
     assert count_tokens(no_docs(spark), path, cache).count() == 0
+    clashing = odd_docs(spark).withColumns({"_content": F.lit("kept"), "n_tokens": F.lit("replaced")})
+    counted = count_tokens(clashing, path, cache)
+    assert {r["_content"] for r in counted.collect()} == {"kept"} and dict(counted.dtypes)["n_tokens"] == "bigint"
 
 
 def test_language_of_odd_texts(spark):
