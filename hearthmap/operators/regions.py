@@ -2,17 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthmap.operators.ranking import with_positions
 from hearthmap.operators.spatial import STEP_DEG, ZoneIndex, with_union_membership, zone_edges
+from hearthmap.session import materialize
 
 # Edges are compared if they meet in a square cell of this many degrees (about 220 m).
 CELL_DEG = 0.002
 
 
 def dissolve_zones(flood_zones: DataFrame, idx: ZoneIndex, periods: list[int]) -> DataFrame:
-    """The merged outline of each scenario's parts, one row per straight piece.
+    """Each scenario's parts merged into one region: its closed rings, one row per corner.
+
+    Rings are numbered by ``ring_no`` and their corners by ``corner_no``, from 1.
+    The region lies to the left of each ring, so outer rings run anticlockwise
+    and holes (``is_hole``) clockwise. A point is inside the region if it is
+    inside an odd number of its rings.
+    """
+    return _rings(outline(flood_zones, idx, periods), ["scenario", "period"])
+
+
+def _rings(pieces: DataFrame, region: list[str]) -> DataFrame:
+    """Directed pieces of closed outlines as numbered corners of their rings.
+
+    At a corner, a piece goes on in the first piece to its left, across the
+    region. A ring's length is unknown, so in each round every piece learns
+    what lies twice as far ahead: the smallest piece number there and the steps
+    to it. Once nobody learns of a smaller one, that number names the ring. This
+    takes as many rounds as the logarithm of the longest ring.
+    """
+    ends = ["from_lon", "from_lat", "to_lon", "to_lat"]
+    pieces = materialize(with_positions(pieces, [F.col(c) for c in [*region, *ends]], "piece", kind="bigint"))
+    back = F.atan2(F.col("from_lat") - F.col("to_lat"), F.col("from_lon") - F.col("to_lon"))
+    ahead = F.atan2(F.col("to_lat") - F.col("from_lat"), F.col("to_lon") - F.col("from_lon"))
+    none = F.lit(None).cast("bigint")
+    arriving = pieces.select(*region, F.col("to_lon").alias("x"), F.col("to_lat").alias("y"), back.alias("angle"), F.col("piece"), none.alias("leaves"))
+    leaving = pieces.select(*region, F.col("from_lon").alias("x"), F.col("from_lat").alias("y"), ahead.alias("angle"), none.alias("piece"), F.col("piece").alias("leaves"))
+    corner = Window.partitionBy(*region, "x", "y")
+    around = corner.orderBy("angle", F.col("leaves").isNull())
+    clockwise = F.coalesce(F.last("leaves", ignorenulls=True).over(around), F.max_by("leaves", F.when(F.col("leaves").isNotNull(), F.col("angle"))).over(corner))
+    links = arriving.union(leaving).withColumn("next", clockwise).where("piece is not null")
+
+    known = materialize(links.select("piece", "next", F.col("piece").alias("least"), F.lit(0).cast("bigint").alias("steps"), F.lit(1).cast("bigint").alias("reach")))
+    while True:
+        further = known.select(F.col("piece").alias("next"), F.col("next").alias("then"), F.col("least").alias("other"), F.col("steps").alias("more"))
+        smaller = F.col("other") < F.col("least")
+        known = materialize(
+            known.join(further, "next").select(
+                "piece",
+                F.col("then").alias("next"),
+                F.least("least", "other").alias("least"),
+                F.when(smaller, F.col("reach") + F.col("more")).otherwise(F.col("steps")).alias("steps"),
+                (F.col("reach") * 2).alias("reach"),
+                smaller.alias("learned"),
+            )
+        )
+        if known.where("learned").isEmpty():
+            break
+    placed = pieces.join(known.select("piece", "least", "steps"), "piece")
+    # the sum over a ring is its area, which is negative for one that runs clockwise
+    area = F.sum((F.col("from_lon") - F.col("to_lon")) * (F.col("from_lat") + F.col("to_lat")))
+    rings = with_positions(placed.groupBy(*region, "least").agg(F.count("*").alias("corners"), (area < 0).alias("is_hole")), [F.col("least")], "ring_no", region)
+    corner_no = F.when(F.col("steps") == 0, 1).otherwise(F.col("corners") - F.col("steps") + 1).cast("int")
+    return placed.join(rings.drop(*region), "least").select(
+        *region, "ring_no", "is_hole", corner_no.alias("corner_no"), F.col("from_lon").alias("lon"), F.col("from_lat").alias("lat")
+    )
+
+
+def outline(flood_zones: DataFrame, idx: ZoneIndex, periods: list[int]) -> DataFrame:
+    """The merged outline of each scenario's parts, one row per straight piece, with the region to its left.
 
     Every edge is cut where edges of other parts cross, touch or leave it. A
     piece belongs to the outline if the region lies on exactly one side of it.
@@ -27,7 +87,11 @@ def dissolve_zones(flood_zones: DataFrame, idx: ZoneIndex, periods: list[int]) -
         y = (F.col("ay") + F.col("by")) / 2 + sign * STEP_DEG * (F.col("bx") - F.col("ax")) / length
         pieces = with_union_membership(pieces.withColumns({"_x": x, "_y": y}), idx, "_x", "_y", "period", periods, f"_{name}_")
     one_side = [(F.col("period") == k) & (F.col(f"_left_{k}") != F.col(f"_right_{k}")) for k in periods]
-    ends = [F.round(c, 9).alias(name) for c, name in (("ax", "from_lon"), ("ay", "from_lat"), ("bx", "to_lon"), ("by", "to_lat"))]
+    on_left = F.greatest(*[(F.col("period") == k) & F.col(f"_left_{k}") for k in periods])
+    ends = [
+        F.round(F.when(on_left, F.col(start)).otherwise(F.col(end)), 9).alias(name)
+        for start, end, name in (("ax", "bx", "from_lon"), ("ay", "by", "from_lat"), ("bx", "ax", "to_lon"), ("by", "ay", "to_lat"))
+    ]
     return pieces.where(F.greatest(*one_side)).select("scenario", "period", *ends).distinct()
 
 

@@ -510,7 +510,7 @@ def area_scorecard(spark: SparkSession, base_dir: str, load_day=None, box: dict
 
 
 def dissolve_zones(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged outline of each flood scenario's parts, one row per straight piece."""
+    """Each flood scenario as one region: its closed rings, holes too, one row per corner."""
     return RG.dissolve_zones(flood_zones(spark, base_dir), layers(spark, base_dir).flood, EN.FLOOD_PERIODS)
 
 

@@ -20,7 +20,7 @@ from hearthmap.operators import enrich as EN
 from hearthmap.operators import nearest
 from hearthmap.operators import spatial as SP
 from hearthmap.operators.nearest import store_index
-from hearthmap.operators.regions import dissolve_zones
+from hearthmap.operators.regions import dissolve_zones, outline
 from hearthmap.plans import catalog
 from hearthmap.sources import layers as L
 
@@ -300,15 +300,55 @@ def test_partly_shared_and_overlapping_edges(spark):
     got = _flood_classes(spark, pts, flood)
     assert {at: got[n] for n, at in enumerate(where)} == {at: _label({period: True}) for at, period in where.items()}
 
-    outline = dissolve_zones(flood, EN.flood_lookup(flood), [20, 100]).collect()
+    pieces = outline(flood, EN.flood_lookup(flood), [20, 100]).collect()
     around = {20: 0.0, 100: 0.0}
-    for r in outline:
+    for r in pieces:
         around[r["period"]] += math.hypot(r["to_lon"] - r["from_lon"], r["to_lat"] - r["from_lat"]) / u
         on_seam = r["period"] == 20 and r["from_lon"] == r["to_lon"] == round(u, 9)
         assert not (on_seam and 0.25 * u < (r["from_lat"] + r["to_lat"]) / 2 < u)
     assert around == pytest.approx({20: 8.0, 100: 5.0}, abs=1e-4)
 
 
+def _closed_rings(rows):
+    """Corners in order by period and ring number, with what each ring is."""
+    rings = {}
+    for r in sorted(rows, key=lambda r: r["corner_no"]):
+        rings.setdefault((r["period"], r["ring_no"], r["is_hole"]), []).append((r["lon"], r["lat"]))
+    assert sum(r["corner_no"] == 1 for r in rows) == len(rings)
+    return rings
+
+
+def test_rings_with_holes_and_touching_corners(spark):
+    """Made-up map: a frame of four strips around a hole, and two squares that share only a corner."""
+    u = 1 / 128
+    boxes = [(0, 0, 3, 1), (0, 2, 3, 3), (0, 0, 1, 3), (2, 0, 3, 3), (5, 0, 6, 1), (6, 1, 7, 2)]
+    rows = [
+        (20, n, [[[[x * u, y * u] for x, y in ((w, s), (e, s), (e, n_), (w, n_), (w, s))]]]) for n, (w, s, e, n_) in enumerate(boxes)
+    ]
+    flood = spark.createDataFrame(rows, "period int, feature_no int, parts array<array<array<array<double>>>>").withColumn("scenario", F.col("period"))
+    rings = _closed_rings(dissolve_zones(flood, EN.flood_lookup(flood), [20, 100]).collect())
+    areas = {}
+    for (_, ring_no, is_hole), ring in rings.items():
+        area = sum((ax * by - bx * ay) / 2 for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1], strict=True)) / u**2
+        assert is_hole == (area < 0)
+        areas[ring_no] = round(area, 3)
+    assert sorted(areas) == [1, 2, 3, 4] and sorted(areas.values()) == [-1, 1, 1, 9]
+    assert dissolve_zones(flood.limit(0), EN.flood_lookup(flood), [20, 100]).count() == 0
+
+
+def test_rings_hold_the_listings_at_risk(spark, sf001):
+    """Inside an odd number of a scenario's rings means inside the region."""
+    rings = _closed_rings(catalog.dissolve_zones(spark, sf001).collect())
+    risks = {r["mls_id"]: r["flood_risk"] for r in catalog.flood_risk(spark, sf001).collect()}
+    for p in catalog.sale_current_table(spark, sf001).select("mls_id", "lon", "lat").collect():
+        inside = {}
+        if p["lon"] is not None and p["lat"] is not None:
+            for (period, *_), ring in rings.items():
+                inside[period] = inside.get(period, False) != (_winding(p["lon"], p["lat"], ring) != 0)
+        assert risks[p["mls_id"]] == _label(inside)
+    assert len(set(risks.values())) > 1
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_flags_and_bands_follow_the_pairs(spark, request, folder):
     """Flags and bands, long and pivoted, are what the containment pairs say."""
