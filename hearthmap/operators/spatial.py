@@ -66,11 +66,8 @@ def build_zone_index(
     cell_deg: float | None = None,
 ) -> DataFrame:
     """Group edges by (band, cell) into candidate part lists."""
-    band_lo = F.floor(F.col("ay") / band_deg)
-    band_hi = F.floor(F.col("by") / band_deg)
-    banded = edges.withColumn("band", F.explode(F.sequence(band_lo, band_hi)))
     edge = F.struct("ax", "ay", "bx", "by")
-    per_part = banded.groupBy(*key_cols, "part_no", "band").agg(
+    per_part = _banded(edges, band_deg).groupBy(*key_cols, "part_no", "band").agg(
         F.min(F.least("ax", "bx")).alias("minx"),
         F.max(F.greatest("ax", "bx")).alias("maxx"),
         F.collect_list(edge).alias("edges"),
@@ -88,11 +85,15 @@ def build_zone_index(
     return per_cell.groupBy("band", "cell").agg(F.collect_list(cand).alias("cands"))
 
 
-def _index_bytes(index: DataFrame) -> int:
-    row = index.select(
-        F.sum(F.aggregate("cands", F.lit(0).cast("bigint"), lambda a, c: a + F.size(c["edges"]) + 4)).alias("n")
-    ).first()
-    return int(row["n"] or 0) * _EDGE_BYTES
+def _banded(edges: DataFrame, band_deg: float) -> DataFrame:
+    """Each edge once for every band that it crosses."""
+    return edges.withColumn("band", F.explode(F.sequence(F.floor(F.col("ay") / band_deg), F.floor(F.col("by") / band_deg))))
+
+
+def _index_bytes(edges: DataFrame, key_cols: list[str], band_deg: float) -> int:
+    """Size of the band index over ``edges``, from counts alone."""
+    per_part = _banded(edges, band_deg).groupBy(*key_cols, "part_no", "band").agg(F.count("*").alias("n"))
+    return (per_part.agg(F.sum(F.col("n") + 4)).first()[0] or 0) * _EDGE_BYTES
 
 
 def zone_index(
@@ -101,19 +102,16 @@ def zone_index(
     band_deg: float = DEFAULT_BAND_DEG,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> ZoneIndex:
-    """Build the band index, broadcasting it only when its measured size allows.
+    """Build the band index, broadcasting it only when its size allows.
 
-    The size is measured on the built index (a small aggregate). Beyond the
-    limit the index is rebuilt with square longitude cells so the shuffle join
-    spreads over many keys, and adaptive execution splits hot cells.
+    The size is counted before any edges are gathered. Beyond the limit the
+    bands are split into longitude cells, so that no row holds a whole band and
+    the shuffle join spreads over many keys; adaptive execution splits hot cells.
     """
-    edges = zone_edges(zones, key_cols)
-    index = materialize(build_zone_index(edges, key_cols, band_deg, None))
-    if _index_bytes(index) <= broadcast_bytes:
-        return ZoneIndex(index, band_deg, None, True)
-    cell_deg = band_deg * 4
-    cells = materialize(build_zone_index(edges, key_cols, band_deg, cell_deg))
-    return ZoneIndex(cells, band_deg, cell_deg, False)
+    edges = materialize(zone_edges(zones, key_cols))
+    small = _index_bytes(edges, key_cols, band_deg) <= broadcast_bytes
+    cell_deg = None if small else band_deg * 4
+    return ZoneIndex(materialize(build_zone_index(edges, key_cols, band_deg, cell_deg)), band_deg, cell_deg, small)
 
 
 def _lookup(points: DataFrame, idx: ZoneIndex, lon: str, lat: str, out: str) -> DataFrame:
