@@ -48,10 +48,6 @@ def _key_text(place: Column, mode: Column, cutoff: Column) -> Column:
     return F.concat_ws("\u0001", place, mode, cutoff.cast("string"))
 
 
-def inside_key_texts(inside: Column) -> Column:
-    return F.transform(inside, lambda z: _key_text(z["place_name"], z["commute_mode"], z["cutoff_time"]))
-
-
 def flag_keys(places: list[str]) -> list[tuple[str, str, int]]:
     return [(p, m, c) for p in places for m in COMMUTE_MODES for c in CUTOFFS]
 

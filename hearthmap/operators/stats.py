@@ -6,7 +6,6 @@ aggregation runs map-side, so each shuffle carries one row per key and task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -224,10 +223,6 @@ def rental_supply(day_snapshot: DataFrame, current: DataFrame, recent_days: int
     )
 
 
-def day_partition(df: DataFrame, day: dt.date, col: str = "scrape_dt") -> DataFrame:
-    return df.where(F.col(col) == F.lit(day))
-
-
 # DuckDB SQL stating pages and records per feed and scrape day.
 SCRAPE_DAYS_SQL = """
 SELECT 'sale' AS feed, scrape_day, count(DISTINCT page_key) AS pages, count(*) AS records
