@@ -44,10 +44,6 @@ def place_names(places: DataFrame) -> list[str]:
     return sorted(r["place_name"] for r in names.collect())
 
 
-def _key_text(place: Column, mode: Column, cutoff: Column) -> Column:
-    return F.concat_ws("\u0001", place, mode, cutoff.cast("string"))
-
-
 def flag_keys(places: list[str]) -> list[tuple[str, str, int]]:
     return [(p, m, c) for p in places for m in COMMUTE_MODES for c in CUTOFFS]
 

@@ -6,7 +6,6 @@ aggregation runs map-side, so each shuffle carries one row per key and task.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
