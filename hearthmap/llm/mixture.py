@@ -79,7 +79,8 @@ class Mixture:
         Texts keep their line breaks and indentation. Nothing is put between the
         documents of a slot.
         """
-        return self.slots.join(self.pieces(), ["taken_source", "block"]).select(
+        # Spark takes both sides for small, as it counts the rows that explode makes as one; neither fits a broadcast
+        return self.slots.hint("merge").join(self.pieces(), ["taken_source", "block"]).select(
             "shard", "slot", "part_start", "source", "doc_id", F.col("words").alias("text"), "n_words"
         )
 
@@ -187,13 +188,13 @@ def _slots(spark, sources: DataFrame, seed: int) -> DataFrame:
         # each count becomes many slots, so the few counts are first dealt to as many tasks as a shuffle has
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "taken_source")
         .withColumn("place", F.explode(F.expr("sequence(first, first + n - 1)")))
-        .join(balance.select("taken_source", "due", "blocks"), "taken_source")
+        .join(F.broadcast(balance.select("taken_source", "due", "blocks")), "taken_source")
     )
     kept = places.where("place < due").select("shard", "taken_source", "place", "blocks")
-    moved = places.where("place >= due").join(excess, "taken_source")
+    moved = places.where("place >= due").join(F.broadcast(excess), "taken_source")
     moved = moved.select("shard", (F.col("over_low") + F.col("place") - F.col("due")).alias("value"))
     short = _intervals(balance, "under", passed_on)
-    moved = _within(moved, short, passed_on).join(balance.select("taken_source", "blocks", "got"), "taken_source")
+    moved = _within(moved, short, passed_on).join(F.broadcast(balance.select("taken_source", "blocks", "got")), "taken_source")
     moved = moved.select("shard", "taken_source", (F.col("got") + F.col("value") - F.col("low")).alias("place"), "blocks")
 
     turn = F.expr("place div blocks")
@@ -213,9 +214,13 @@ def _intervals(rows: DataFrame, width: str, total: int) -> DataFrame:
 
 
 def _within(rows: DataFrame, intervals: DataFrame, total: int) -> DataFrame:
-    """``rows`` with the interval that holds their ``value``."""
+    """``rows`` with the interval that holds their ``value``.
+
+    There are few intervals, and often more ``rows`` than Spark expects, so the
+    intervals are named as the side to broadcast.
+    """
     celled = rows.withColumn("cell", F.expr(f"value div {total // CELLS + 1}"))
-    return celled.join(intervals, "cell").where("value >= low and value < high").drop("cell", "high")
+    return celled.join(F.broadcast(intervals), "cell").where("value >= low and value < high").drop("cell", "high")
 
 
 def _permuted(index: Column, n: Column, key: Column) -> Column:

@@ -53,6 +53,17 @@ def test_full_sources_pass_their_excess_on(spark):
     assert all(abs(r["taken"] - r["target"]) <= 10 for r in rows)
 
 
+def test_mix_broadcasts_only_rows_per_source(spark, capsys):
+    """A slot or piece of text is one row of very many, so their join must not gather either side."""
+    docs = spark.createDataFrame([(n, "w " * 500, "ab"[n % 2]) for n in range(20)], "doc_id long, text string, source string")
+    mix = mix_sources(docs)
+    for rows in [mix.texts()]:
+        assert rows.collect()
+        rows.explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "block#" in line.split("]")[0]]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_mix_of_odd_documents(spark):
     rows = mix_sources(odd_docs(spark)).taken().collect()
     assert len(rows) == len(ODD_DOCS) and all(r["taken"] <= 3 * r["size"] for r in rows)
