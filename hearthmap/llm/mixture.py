@@ -87,7 +87,7 @@ class Mixture:
     def taken(self) -> DataFrame:
         """``documents`` (without text) with ``taken``: the words the mix takes, repeats counted."""
         uses = self.slots.groupBy("taken_source", "block").agg(F.count("*").alias("uses"))
-        pieces = self.pieces(text=False).join(uses, ["taken_source", "block"])
+        pieces = self.pieces(text=False).hint("merge").join(uses, ["taken_source", "block"])
         taken = pieces.groupBy("taken_source", "start").agg(F.sum(F.col("uses") * F.col("n_words")).alias("taken"))
         # places in a source are unique but for empty documents, which stand where the next one starts
         found = self.documents.drop("text").join(taken, ["taken_source", "start"], "left")

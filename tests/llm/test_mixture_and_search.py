@@ -57,7 +57,7 @@ def test_mix_broadcasts_only_rows_per_source(spark, capsys):
     """A slot or piece of text is one row of very many, so their join must not gather either side."""
     docs = spark.createDataFrame([(n, "w " * 500, "ab"[n % 2]) for n in range(20)], "doc_id long, text string, source string")
     mix = mix_sources(docs)
-    for rows in [mix.texts()]:
+    for rows in (mix.texts(), mix.taken()):
         assert rows.collect()
         rows.explain()
         joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "block#" in line.split("]")[0]]
