@@ -237,6 +237,13 @@ def test_a_page_on_one_line_and_no_days_at_all(spark, tmp_path):
     assert PG.scan_pages(spark, str(tmp_path), "sale", days=[]).count() == 0
 
 
+def test_each_page_is_one_file_of_its_day(spark, odd, tmp_path):
+    feed = read_table(spark, odd, "rental_feed")
+    PG.land_pages(feed, "rental", str(tmp_path))
+    want = {f"scrape_day={r[0]}/page={r[1]}.json.gz" for r in feed.select("scrape_day", "page_no").distinct().collect()}
+    assert {str(f.relative_to(tmp_path / "rental")) for f in tmp_path.rglob("*") if f.is_file()} == want
+
+
 def test_store_names_that_look_like_markers_survive_csv(spark, tmp_path):
     names = [None, "", "\\N", "\\\\N", "\\", ' "a", \n b ']
     stores = spark.createDataFrame([(n, 1.0, 2.0) for n in names], "name string, latitude double, longitude double")
