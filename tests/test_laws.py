@@ -244,6 +244,13 @@ def test_each_page_is_one_file_of_its_day(spark, odd, tmp_path):
     assert {str(f.relative_to(tmp_path / "rental")) for f in tmp_path.rglob("*") if f.is_file()} == want
 
 
+def test_page_names_survive_landing(spark, odd, tmp_path):
+    names = ["00450000", "a b", "50%", "1+1", "a/b", "_x", "é"]  # made up for the test
+    row = read_table(spark, odd, "sale_feed").limit(1).drop("page_key")
+    PG.land_pages(row.withColumn("page_key", F.explode(F.array(*map(F.lit, names)))), "sale", str(tmp_path))
+    assert sorted(r["page_key"] for r in PG.scan_pages(spark, str(tmp_path), "sale").collect()) == sorted(names)
+
+
 def test_store_names_that_look_like_markers_survive_csv(spark, tmp_path):
     names = [None, "", "\\N", "\\\\N", "\\", ' "a", \n b ']
     stores = spark.createDataFrame([(n, 1.0, 2.0) for n in names], "name string, latitude double, longitude double")
