@@ -18,7 +18,6 @@ from hearthmap.operators import current as CUR
 from hearthmap.operators import rental_clean as RC
 from hearthmap.operators import sale_clean as SC
 from hearthmap.plans.jobs import write_repeated_ids
-from hearthmap.session import materialize
 from hearthmap.sources import versioned as V
 from hearthmap.sources.schemas import RENTAL_FEED, SALE_FEED
 from hearthmap.streaming.day_loads import run_day_stream
@@ -74,12 +73,9 @@ def load_rental_days(spark: SparkSession, work_root: str, days: list[dt.date]) -
     prev = spark.read.parquet(before["path"]) if before is not None else None
     kept, extra = CUR.one_row_per_id_per_day(rows, "rfaster_id", "scrape_dt")
     write_repeated_ids(extra, f"{work_root}/quarantine/rental_repeated_ids")
-    dated = materialize(CUR.carry_first_seen_over_loads(kept, prev, todo))
-    version = int(last["version"]) if last is not None else 0
-    for d in todo:
-        version += 1
-        day_rows = dated.where(F.col("scrape_dt") == F.lit(d))
-        V.write_version(CUR.rental_conform(day_rows), root, note=str(d), version=version)
+    dated = CUR.carry_first_seen_over_loads(kept, prev, todo)
+    version = int(last["version"]) + 1 if last is not None else 1
+    V.write_versions(CUR.rental_conform(dated), root, "scrape_dt", todo, version)
 
 
 def rental_first_seen_stream(
