@@ -13,6 +13,7 @@ lives in small tables beside the output instead of in keyed operator state:
 
 * ``batches``: one record per finished micro-batch (latest day seen, the
   folder holding rows of days still open);
+* ``arrived/b=N``: the rows of batch N, stored once, as a batch gives its rows anew whenever it is read;
 * ``pending/b=N``: rows of still-open days after batch N;
 * ``written``: days completed, with the batch that completed them;
 * ``late``: late rows per day and batch.
@@ -32,8 +33,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthmap.session import materialize
-
 BATCH_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -83,10 +82,6 @@ class DayLoader:
             return self.spark.createDataFrame([], self.row_schema)
         return self.spark.read.schema(self.row_schema).parquet(last["pending"])
 
-    def _written_days(self, before_batch: int) -> DataFrame:
-        w = _read(self.spark, f"{self.root}/written", WRITTEN_SCHEMA)
-        return w.where(F.col("batch_id") < before_batch).select("scrape_day").distinct()
-
     def _record(self, name: str, df: DataFrame) -> None:
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
 
@@ -98,30 +93,29 @@ class DayLoader:
             return
         spark = self.spark
         prev_max = last["max_day"] if last is not None else None
-        rows = materialize(batch.select(*[f.name for f in self.row_schema.fields]))
+        arrived_path = f"{self.root}/arrived/b={batch_id}"
+        # files are read whole, several by one task, so their rows are dealt out evenly
+        arrived = batch.select(*[f.name for f in self.row_schema.fields]).repartition(spark.sparkContext.defaultParallelism)
+        arrived.write.mode("overwrite").parquet(arrived_path)
+        rows = spark.read.schema(self.row_schema).parquet(arrived_path)
 
-        # Within the batch, day d completes when a row of a later day lands.
+        # Within the batch, day d completes when a row of a later day lands. There is one row per day.
         firsts = rows.groupBy("scrape_day").agg(F.min("landed_at").alias("first_landed"))
         later = Window.orderBy(F.col("scrape_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
         completes = firsts.select("scrape_day", F.min("first_landed").over(later).alias("completes_at"))
-        written = self._written_days(batch_id).withColumn("_done", F.lit(True))
-        marked = (
-            rows.join(F.broadcast(completes), "scrape_day", "left")
-            .join(F.broadcast(written), "scrape_day", "left")
-            .withColumn(
-                "_late",
-                F.coalesce(F.col("_done"), F.lit(False))
-                | (F.lit(prev_max).isNotNull() & (F.col("scrape_day") < F.lit(prev_max)))
-                | F.coalesce(F.col("landed_at") > F.col("completes_at"), F.lit(False)),
-            )
+        seen = completes.collect()
+        completes = spark.createDataFrame(seen, completes.schema)
+        # a day is loaded only after a later one was seen, so days loaded before are earlier than prev_max
+        marked = rows.join(F.broadcast(completes), "scrape_day", "left").withColumn(
+            "_late",
+            (F.lit(prev_max).isNotNull() & (F.col("scrape_day") < F.lit(prev_max)))
+            | F.coalesce(F.col("landed_at") > F.col("completes_at"), F.lit(False)),
         )
-        marked = materialize(marked)
         late = marked.where("_late").groupBy("scrape_day").agg(F.count(F.lit(1)).alias("late_rows"))
         on_time = marked.where(~F.col("_late")).select(*rows.columns)
 
-        open_rows = materialize(self._pending(last).unionByName(on_time))
-        batch_max = open_rows.agg(F.max("scrape_day")).first()[0]
-        new_max = max(d for d in (prev_max, batch_max) if d is not None) if (prev_max or batch_max) else None
+        open_rows = self._pending(last).unionByName(on_time)
+        new_max = max((d for d in (prev_max, *(r["scrape_day"] for r in seen)) if d is not None), default=None)
         self._complete(open_rows.where(F.col("scrape_day") < F.lit(new_max)) if new_max else None, batch_id)
 
         pending_path = f"{self.root}/pending/b={batch_id}"
