@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthmap.operators import current as CUR
 from hearthmap.operators import enrich as EN
 from hearthmap.operators import profiles as PR
+from hearthmap.session import materialize
 from hearthmap.sources import versioned as V
 
 ALERT_KEY = ["profile", "listing_id"]
@@ -26,7 +27,13 @@ def daily_matches(snapshots: DataFrame, feed: str, layers: EN.Layers) -> DataFra
         "rental": ("rfaster_id", CUR.rental_conform, PR.RENTAL_PROFILES),
     }[feed]
     listed = conform(CUR.one_row_per_id_per_day(snapshots, key, "scrape_dt")[0])
-    located = EN.enrich(PR.open_to(listed, profiles), layers)
+    # a home stays where it is from day to day, so each point is located once
+    candidates = materialize(PR.open_to(listed, profiles))
+    points = EN.enrich(materialize(candidates.select("lon", "lat").distinct()), layers)
+    features = [c for c in points.columns if c not in ("lon", "lat")]
+    points = points.select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"), *features)
+    same_point = F.col("lon").eqNullSafe(F.col("_lon")) & F.col("lat").eqNullSafe(F.col("_lat"))
+    located = materialize(candidates.join(points, same_point).drop("_lon", "_lat"))
     found = [
         PR.matches(located, p).select(
             F.lit(p.name).alias("profile"), F.col(key).cast("string").alias("listing_id"), F.col("scrape_dt").alias("alert_day"), "link", "price", "flood_risk"

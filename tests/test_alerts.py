@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmap.operators import alerts as AL
 from hearthmap.operators.alerts import send_alerts
 from hearthmap.plans import catalog
 from hearthmap.plans import jobs as JB
@@ -51,6 +52,13 @@ def test_alerts_equal_the_first_day_that_matches(spark, sf0001):
     assert new and all(today[k] == (r["link"], r["price"], r["flood_risk"]) for k, r in new.items())
 
 
+def test_homes_are_located_once_for_all_days(spark, sf0001, monkeypatch):
+    located, enrich = [], AL.EN.enrich
+    monkeypatch.setattr(AL.EN, "enrich", lambda homes, layers: located.append(homes) or enrich(homes, layers))
+    AL.daily_matches(catalog.sale_daily_snapshots(spark, sf0001), "sale", catalog.layers(spark, sf0001))
+    assert located[0].count() == located[0].select("lon", "lat").distinct().count() > 0
+
+
 def test_writers_at_once_each_get_a_version(spark, tmp_path):
     root = f"{tmp_path}/table"
     with ThreadPoolExecutor(4) as pool:
